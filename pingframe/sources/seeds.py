@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
@@ -33,16 +34,15 @@ def read_seed_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFra
 
 
 def _read_tsv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Headerless tab-separated UTF-8 text bound by position; empty fields
-    stay '' and no character is treated as a quote."""
-    return (spark.read.schema(schema)
-            .option("sep", "\t").option("header", False)
-            .option("quote", "\u0000").option("escape", "\u0000")
-            .option("nullValue", "\u0000\u0000").option("emptyValue", "")
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .option("encoding", "UTF-8")
-            .csv(path))
+    """Headerless tab-separated UTF-8 lines bound by position.
+
+    Fields are unquoted, so each line is split on tabs: empty fields stay ''
+    (a CSV reader would turn them into NULL) and missing trailing fields are
+    NULL.
+    """
+    fields = F.split(F.regexp_replace(F.col("value"), "\r$", ""), "\t", -1)
+    return spark.read.text(path).select(*[
+        F.get(fields, i).alias(f.name) for i, f in enumerate(schema.fields)])
 
 
 def read_gazetteer_cities(spark: SparkSession, path: str) -> DataFrame:
