@@ -90,26 +90,29 @@ def _reduced(samples: DataFrame, server: list[str], measures: dict[str, str]) ->
 
 
 def thresholds_from_reduced(reduced: DataFrame, server: list[str], q: float,
-                            names: dict[str, str]) -> DataFrame:
+                            names: dict[str, str], width: float) -> DataFrame:
     per_value = reduced.groupBy(*GROUP, "measure", "value").agg(
         F.sum("copies").alias("copies"))
-    return pivot_measures(percentile_from_counts(per_value, GROUP, q), GROUP, "value_at_q",
-                          names)
+    widths = {m: width for m in names}
+    return pivot_measures(percentile_from_counts(per_value, GROUP, q, widths), GROUP,
+                          "value_at_q", names)
 
 
 def latency_thresholds(samples: DataFrame, server: list[str], measures: dict[str, str],
-                       names: dict[str, str], q: float = BEST_SERVER_PERCENTILE) -> DataFrame:
+                       names: dict[str, str], q: float = BEST_SERVER_PERCENTILE,
+                       width: float = 1.0) -> DataFrame:
     """Continuous percentile q of each direction per group."""
-    return thresholds_from_reduced(_reduced(samples, server, measures), server, q, names)
+    return thresholds_from_reduced(_reduced(samples, server, measures), server, q, names,
+                                   width)
 
 
 def best_servers(samples: DataFrame, server: list[str], measures: dict[str, str],
-                 q: float = BEST_SERVER_PERCENTILE) -> DataFrame:
+                 q: float = BEST_SERVER_PERCENTILE, width: float = 1.0) -> DataFrame:
     """Distinct (group, server) with a test whose latency is > 0 and at or
     under the group's percentile in at least one direction."""
     reduced = _reduced(samples, server, measures)
     names = {m: f"_t_{m}" for m in measures}
-    thresholds = thresholds_from_reduced(reduced, server, q, names)
+    thresholds = thresholds_from_reduced(reduced, server, q, names, width)
     smallest = (reduced.where(F.col("value") > 0)
                 .groupBy(*GROUP, *server, "measure").agg(F.min("value").alias("_min")))
     smallest = pivot_measures(smallest, [*GROUP, *server], "_min",
@@ -126,6 +129,10 @@ def best_servers(samples: DataFrame, server: list[str], measures: dict[str, str]
 
 NDT_MEASURES = {"download": "download_rtt_us", "upload": "upload_rtt_us"}
 CF_MEASURES = {"download": "download_latency_ms", "upload": "upload_latency_ms"}
+# Rank buckets: 1 ms of round-trip time (1,000 distinct µs values at most),
+# and 1 ms of loaded latency.
+NDT_BUCKET_US = 1000.0
+CF_BUCKET_MS = 1.0
 
 
 def ndt_thresholds(samples: DataFrame, q: float = BEST_SERVER_PERCENTILE) -> DataFrame:
@@ -133,23 +140,23 @@ def ndt_thresholds(samples: DataFrame, q: float = BEST_SERVER_PERCENTILE) -> Dat
                             | F.col("upload_rtt_us").isNotNull())
     return latency_thresholds(present, NDT_SERVER, NDT_MEASURES,
                               {"download": "download_threshold_us",
-                               "upload": "upload_threshold_us"}, q)
+                               "upload": "upload_threshold_us"}, q, NDT_BUCKET_US)
 
 
 def cf_thresholds(samples: DataFrame, q: float = BEST_SERVER_PERCENTILE) -> DataFrame:
     return latency_thresholds(samples, CF_SERVER, CF_MEASURES,
                               {"download": "download_threshold_ms",
-                               "upload": "upload_threshold_ms"}, q)
+                               "upload": "upload_threshold_ms"}, q, CF_BUCKET_MS)
 
 
 def ndt_best_servers(samples: DataFrame, q: float = BEST_SERVER_PERCENTILE) -> DataFrame:
     present = samples.where(F.col("download_rtt_us").isNotNull()
                             | F.col("upload_rtt_us").isNotNull())
-    return best_servers(present, NDT_SERVER, NDT_MEASURES, q)
+    return best_servers(present, NDT_SERVER, NDT_MEASURES, q, NDT_BUCKET_US)
 
 
 def cf_best_servers(samples: DataFrame, q: float = BEST_SERVER_PERCENTILE) -> DataFrame:
-    return best_servers(samples, CF_SERVER, CF_MEASURES, q)
+    return best_servers(samples, CF_SERVER, CF_MEASURES, q, CF_BUCKET_MS)
 
 
 def server_churn(best: DataFrame, server: list[str], first_month: tuple[int, int],

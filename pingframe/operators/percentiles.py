@@ -7,7 +7,8 @@ of the rows. Here the rows are first reduced to (group, value, copies) with a
 map-side partial aggregate, so a group costs one row per distinct value, and
 only those rows are ranked. Latencies are whole milliseconds or microseconds,
 so their distinct values per group are bounded by the value range, not by
-the number of tests.
+the number of tests; within that, ranking works bucket by bucket (see
+`percentile_from_counts`).
 """
 
 from __future__ import annotations
@@ -29,23 +30,57 @@ def value_counts(df: DataFrame, keys: list[str], measures: dict[str, str]) -> Da
     return stacked.groupBy(*keys, "measure", "value").agg(F.count(F.lit(1)).alias("copies"))
 
 
-def percentile_from_counts(counts: DataFrame, keys: list[str], q: float) -> DataFrame:
+def _null_safe(cols: list[str], left: str, right: str):
+    cond = None
+    for c in cols:
+        term = F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}"))
+        cond = term if cond is None else cond & term
+    return cond
+
+
+def percentile_from_counts(counts: DataFrame, keys: list[str], q: float,
+                           widths: dict[str, float] | None = None) -> DataFrame:
     """(keys..., measure, value_at_q): the continuous percentile q per group.
 
     With n non-NULL values sorted, the position is (n - 1) * q; the result
     interpolates linearly between the values at its floor and ceiling, and is
     NULL when n = 0.
+
+    Ranks are computed in two levels so that no window partition holds more
+    than one bucket of distinct values: values fall in buckets of `widths`
+    [measure] (default 1.0); a window over each group's buckets gives the
+    copies before every bucket, and a window within each bucket ranks its
+    distinct values. A bucket of width w over values with d decimals holds at
+    most w * 10**d distinct values, however skewed the group.
     """
+    widths = widths or {}
     group = [*keys, "measure"]
+    width = F.lit(1.0)
+    for m, w in widths.items():
+        width = F.when(F.col("measure") == F.lit(m), F.lit(float(w))).otherwise(width)
+    no_bucket = F.lit(-(2 ** 62)).cast("bigint")
     copies = F.when(F.col("value").isNotNull(), F.col("copies")).otherwise(F.lit(0))
-    running = Window.partitionBy(*group).orderBy(F.col("value").asc_nulls_first()).rowsBetween(
+    c = counts.select(*group, "value", copies.alias("_copies"),
+                      F.coalesce(F.floor(F.col("value") / width), no_bucket).alias("_bucket"))
+
+    per_bucket = c.groupBy(*group, "_bucket").agg(F.sum("_copies").alias("_bcopies"))
+    ordered = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*group)
-    ranked = counts.select(
-        *group, "value",
-        F.sum(copies).over(running).alias("_upto"),
-        copies.alias("_copies"),
-        F.sum(copies).over(whole).alias("_n"))
+    per_bucket = per_bucket.select(
+        *group, "_bucket",
+        (F.sum("_bcopies").over(ordered) - F.col("_bcopies")).alias("_before"),
+        F.sum("_bcopies").over(Window.partitionBy(*group)).alias("_n"))
+
+    joined = c.alias("c").join(per_bucket.alias("b"),
+                               _null_safe([*group, "_bucket"], "c", "b"), "inner")
+    joined = joined.select(*[F.col(f"c.{k}").alias(k) for k in group], F.col("c._bucket"),
+                           F.col("c.value"), F.col("c._copies"), F.col("b._before"),
+                           F.col("b._n"))
+    within = Window.partitionBy(*group, "_bucket").orderBy(
+        F.col("value").asc_nulls_first()).rowsBetween(Window.unboundedPreceding,
+                                                      Window.currentRow)
+    ranked = joined.withColumn("_upto", F.col("_before") + F.sum("_copies").over(within))
+
     pos = (F.col("_n") - F.lit(1)).cast("double") * F.lit(q)
     lo_rank = F.floor(pos) + F.lit(1)
     hi_rank = F.ceil(pos) + F.lit(1)
@@ -72,7 +107,9 @@ def pivot_measures(per_measure: DataFrame, keys: list[str], value: str,
 
 
 def exact_percentiles(df: DataFrame, keys: list[str], measures: dict[str, str], q: float,
-                      names: dict[str, str]) -> DataFrame:
+                      names: dict[str, str], widths: dict[str, float] | None = None
+                      ) -> DataFrame:
     """Continuous percentile q of several columns per group, one row per group."""
     counts = value_counts(df, keys, measures)
-    return pivot_measures(percentile_from_counts(counts, keys, q), keys, "value_at_q", names)
+    return pivot_measures(percentile_from_counts(counts, keys, q, widths), keys, "value_at_q",
+                          names)

@@ -61,8 +61,9 @@ def dedup_cities(cities: DataFrame, regions: DataFrame) -> DataFrame:
           for i in range(ALTERNATE_NAMES)])
     usable = with_names.where(filled(F.col("asciiname")) & filled(F.col("country_code")))
     keys = ["name", "asciiname", "region", "country_code"]
+    number = F.col("geonameid").try_cast("bigint")
     best = F.min(F.struct(
-        F.col("geonameid").try_cast("bigint").alias("_id"), F.col("geonameid"),
+        number.isNull().alias("_unnumbered"), number.alias("_id"), F.col("geonameid"),
         *[F.col(f"name{i + 1}") for i in range(ALTERNATE_NAMES)])).alias("_m")
     return usable.groupBy(*keys).agg(best).select(
         F.col("_m.geonameid").alias("geonameid"), "name", "asciiname",

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pingframe.constants import CF_SOURCE, NDT_SOURCE
 from pingframe.operators import feeds
+from pingframe.operators.common import lookup
 from pingframe.operators.facts import narrow_metrics
 from pingframe.plans.args import as_day
 from pingframe.schemas import CF_FLAT_COLUMNS, NDT_FLAT_COLUMNS
@@ -87,7 +88,7 @@ def duplicate_uuid_audit(spark: SparkSession, root: str) -> DataFrame:
     whether the copies differ, and whether the id occurs in the other feed.
 
     Ids are counted on the key column alone; only the repeated ids' rows are
-    then compared whole.
+    then compared whole (the repeated-id list is broadcast when proven small).
     """
     landed = Landed(spark, root)
     ndt = landed.ndt_raw().withColumn("_uuid", F.col("a.UUID")).where(F.col("_uuid").isNotNull())
@@ -95,20 +96,20 @@ def duplicate_uuid_audit(spark: SparkSession, root: str) -> DataFrame:
           .where(F.col("_uuid").isNotNull()))
 
     def audit(feed: DataFrame, other: DataFrame, label: str) -> DataFrame:
-        repeated = (feed.groupBy("_uuid")
-                    .agg(F.count(F.lit(1)).alias("copies"),
-                         F.count_distinct("date").alias("landing_days"))
-                    .where(F.col("copies") > 1))
+        repeated = lookup(feed.groupBy("_uuid")
+                          .agg(F.count(F.lit(1)).alias("copies"),
+                               F.count_distinct("date").alias("landing_days"))
+                          .where(F.col("copies") > 1))
+        # All copies are equal exactly when the smallest and largest whole row
+        # agree; both are partial aggregates, so only repeated ids' rows move.
         whole = F.struct(*[F.col(c) for c in feed.columns if c != "_uuid"])
-        variants = (feed.join(repeated.select("_uuid"), "_uuid", "left_semi")
-                    .select("_uuid", whole.alias("_row")).distinct()
-                    .groupBy("_uuid").agg(F.count(F.lit(1)).alias("_variants")))
+        spread = (feed.join(repeated.select("_uuid"), "_uuid", "left_semi")
+                  .groupBy("_uuid").agg((F.min(whole) != F.max(whole)).alias("differing")))
         elsewhere = (other.select("_uuid").join(repeated.select("_uuid"), "_uuid", "left_semi")
                      .distinct().withColumn("_there", F.lit(True)))
-        return (repeated.join(variants, "_uuid", "left").join(elsewhere, "_uuid", "left")
+        return (repeated.join(spread, "_uuid", "left").join(elsewhere, "_uuid", "left")
                 .select(F.lit(label).alias("data_source"), F.col("_uuid").alias("uuid"),
-                        "copies", "landing_days",
-                        (F.col("_variants") > 1).alias("differing"),
+                        "copies", "landing_days", "differing",
                         F.coalesce(F.col("_there"), F.lit(False)).alias("in_other_feed")))
 
     return audit(ndt, cf, NDT_SOURCE).unionByName(audit(cf, ndt, CF_SOURCE))

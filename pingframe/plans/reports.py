@@ -40,6 +40,7 @@ def cohort_comparison_monthly(spark: SparkSession, root: str) -> DataFrame:
     measures = {"dl_mbps": "download_throughput_mbps", "ul_mbps": "upload_throughput_mbps",
                 "dl_ms": "download_latency_ms", "ul_ms": "upload_latency_ms"}
     counts = value_counts(facts, keys, measures)
+    # 1-unit rank buckets: at most 100,000 distinct 5-decimal values each.
     medians = pivot_measures(percentile_from_counts(counts, keys, 0.5), keys, "value_at_q", {
         "dl_mbps": "median_download_mbps", "ul_mbps": "median_upload_mbps",
         "dl_ms": "median_download_latency_ms", "ul_ms": "median_upload_latency_ms"})
