@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pingframe.constants import CF_SOURCE, NDT_SOURCE
 from pingframe.functions import blank_to_null
 from pingframe.operators.common import smallest_per_key
-from pingframe.operators.constraints import Check, split_by_checks, with_reasons
+from pingframe.operators.constraints import Check, with_reasons
 from pingframe.operators.networks import restrict_to_asns
 from pingframe.operators.places import standardize_place
 from pingframe.operators.validation import mark_valid_servers
@@ -59,23 +59,40 @@ def narrow_metrics(df: DataFrame) -> DataFrame:
                            if c in df.columns})
 
 
-def conform_flat(flat: DataFrame, asns: DataFrame | None, columns: list[str],
-                 checks: list[Check]) -> tuple[DataFrame, DataFrame]:
-    """(accepted rows with stored metric types, rows set aside with reasons):
-    blanks to NULL, restricted to the given networks, staging constraints."""
+def mark_flat(flat: DataFrame, asns: DataFrame | None, columns: list[str],
+              checks: list[Check]) -> DataFrame:
+    """Flattened rows of the given networks, blanks to NULL, with the sorted
+    `reasons` they break (empty when accepted)."""
     rows = blank_to_null(flat.select(*columns))
     if asns is not None:
         rows = restrict_to_asns(rows, "asn", asns)
-    accepted, rejected = split_by_checks(rows, checks)
+    return with_reasons(rows, checks)
+
+
+def split_marked(marked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(accepted rows in stored metric types, rejected rows with reasons)."""
+    accepted = marked.where(F.size("reasons") == 0).drop("reasons")
+    rejected = marked.where(F.size("reasons") > 0)
     return narrow_metrics(accepted), rejected
 
 
+def conform_flat(flat: DataFrame, asns: DataFrame | None, columns: list[str],
+                 checks: list[Check]) -> tuple[DataFrame, DataFrame]:
+    """(accepted rows with stored metric types, rows set aside with reasons):
+    blanks to NULL, restricted to the given networks, staging constraints."""
+    return split_marked(mark_flat(flat, asns, columns, checks))
+
+
+def dedup_staged(accepted: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per (uuid, date): the copy with the smallest other columns."""
+    order = [c for c in columns if c not in ("uuid", "date")]
+    return smallest_per_key(accepted, ["uuid", "date"], order, keep=order).select(*columns)
+
+
 def _stage(flat: DataFrame, asns: DataFrame | None, columns: list[str],
            checks: list[Check]) -> tuple[DataFrame, DataFrame]:
     accepted, rejected = conform_flat(flat, asns, columns, checks)
-    order = [c for c in columns if c not in ("uuid", "date")]
-    staged = smallest_per_key(accepted, ["uuid", "date"], order, keep=order)
-    return staged.select(*columns), rejected
+    return dedup_staged(accepted, columns), rejected
 
 
 def stage_ndt(flat: DataFrame, asns: DataFrame | None) -> tuple[DataFrame, DataFrame]:

@@ -22,10 +22,13 @@ class Flows:
     """Staged, validated and standardized rows of both feeds for some days."""
 
     def __init__(self, ctx: Context, days: DataFrame | dt.date | None = None,
-                 starlink_only: bool = False):
+                 starlink_only: bool = False, materialize: bool = False):
+        """`materialize` checkpoints each feed's marked staging rows once, so a
+        job that writes facts, rejects and counts scans the raw feed once."""
         self.ctx = ctx
         self.days = days
         self.starlink_only = starlink_only
+        self.materialize = materialize
 
     def _restrict(self, raw: DataFrame) -> DataFrame:
         if self.days is None:
@@ -45,13 +48,21 @@ class Flows:
     def cf_flat(self) -> DataFrame:
         return feeds.cf_flatten(feeds.cf_quality_filter(self._restrict(self.ctx.cf())))
 
+    def _marked(self, flat: DataFrame, columns, checks) -> DataFrame:
+        marked = facts.mark_flat(flat, self.asns, columns, checks)
+        return marked.checkpoint(eager=True) if self.materialize else marked
+
     @cached_property
     def ndt_stage(self) -> tuple[DataFrame, DataFrame]:
-        return facts.stage_ndt(self.ndt_flat(), self.asns)
+        marked = self._marked(self.ndt_flat(), facts.NDT_FLAT_COLUMNS, facts.NDT_STAGE_CHECKS)
+        accepted, rejected = facts.split_marked(marked)
+        return facts.dedup_staged(accepted, facts.NDT_FLAT_COLUMNS), rejected
 
     @cached_property
     def cf_stage(self) -> tuple[DataFrame, DataFrame]:
-        return facts.stage_cf(self.cf_flat(), self.asns)
+        marked = self._marked(self.cf_flat(), facts.CF_FLAT_COLUMNS, facts.CF_STAGE_CHECKS)
+        accepted, rejected = facts.split_marked(marked)
+        return facts.dedup_staged(accepted, facts.CF_FLAT_COLUMNS), rejected
 
     def conformed_before_dedup(self) -> DataFrame:
         """Both feeds' accepted staging rows, stacked, before deduplication."""

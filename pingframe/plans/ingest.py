@@ -69,15 +69,18 @@ def _recorded(store: wh.Warehouse, day: dt.date) -> bool:
 
 
 def load_days(ctx: Context, store: wh.Warehouse, days: DataFrame | dt.date,
-              starlink_only: bool = False) -> None:
+              starlink_only: bool = False, flows: Flows | None = None) -> None:
     """Append the new tests of the given landing days, then record the days.
 
     Facts are written before the ledger, and only ids not yet stored are
     appended, so a rerun, or a restart after a stop, ends in the same tables.
     """
-    flows = Flows(ctx, days, starlink_only)
+    flows = flows or Flows(ctx, days, starlink_only, materialize=True)
     checked = flows.checked().checkpoint(eager=True)
     store.write_rejects(wh.FACTS, checked.where(~F.col("accepted")))
+    for feed, (_, rejected) in ((NDT_SOURCE, flows.ndt_stage), (CF_SOURCE, flows.cf_stage)):
+        store.write_rejects(f"staged_{'ndt' if feed == NDT_SOURCE else 'cf'}",
+                            rejected.withColumn("data_source", F.lit(feed)))
     accepted = checked.where(F.col("accepted")).drop("accepted", "reasons")
     fresh = pick_new_facts(accepted, store.read(wh.FACTS)).checkpoint(eager=True)
     store.append_facts(fresh)
@@ -94,10 +97,11 @@ def ingest_one_day(ctx: Context, store: wh.Warehouse, day: dt.date, force: bool
     store the day's per-feed stage counts. True when the day was loaded."""
     if _recorded(store, day) and not force:
         return False
-    counts = stage_counts_frame(ctx, store.read(wh.FACTS), day, starlink_only)
+    flows = Flows(ctx, day, starlink_only, materialize=True)
+    counts = stage_counts_frame(ctx, store.read(wh.FACTS), day, starlink_only, flows)
     counts.withColumn("processed_date", F.lit(day)).write.mode("append").parquet(
         store.audit_path("stage_counts"))
-    load_days(ctx, store, day, starlink_only)
+    load_days(ctx, store, day, starlink_only, flows)
     return True
 
 
@@ -172,10 +176,10 @@ def append_new_keys(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- audit
 
 def stage_counts_frame(ctx: Context, stored: DataFrame, day: dt.date,
-                       starlink_only: bool = False) -> DataFrame:
+                       starlink_only: bool = False, flows: Flows | None = None) -> DataFrame:
     """Per feed, what one daily load stages, sets aside, removes by cohort,
     matches to a city, cannot locate, rejects at the end and inserts."""
-    flows = Flows(ctx, day, starlink_only)
+    flows = flows or Flows(ctx, day, starlink_only)
     ndt = flows.ndt_marked().withColumn("pop_known", F.lit(True))
     cf = flows.cf_marked()
     cols = ["asn", "server_valid", "city_matched", "pop_known"]
