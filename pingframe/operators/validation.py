@@ -105,6 +105,24 @@ def mark_valid_servers(tests: DataFrame, server_map: DataFrame, server_cols: lis
     return t.withColumn(flag, valid).select(*tests.columns, flag)
 
 
+def map_coverage(tests: DataFrame, server_map: DataFrame) -> DataFrame:
+    """Tests with their cohort, UTC year and month, and `coverage`: 'city' when
+    the month's map lists their client city, 'country' when it lists only the
+    country, 'none' otherwise."""
+    period = [*MAP_PERIOD, "client_country_code"]
+    cities = lookup(server_map.select(*period, "client_city").distinct()
+                    .withColumn("_city_listed", F.lit(True)))
+    countries = lookup(server_map.select(*period).distinct()
+                       .withColumn("_country_listed", F.lit(True)))
+    t = tests.withColumns({"cohort": cohort_of(F.col("asn")),
+                           "year": utc_year(F.col("test_time")),
+                           "month": utc_month(F.col("test_time"))})
+    t = t.join(cities, [*period, "client_city"], "left").join(countries, period, "left")
+    coverage = (F.when(F.col("_city_listed"), F.lit("city"))
+                .when(F.col("_country_listed"), F.lit("country")).otherwise(F.lit("none")))
+    return t.withColumn("coverage", coverage).drop("_city_listed", "_country_listed")
+
+
 def validate_servers(tests: DataFrame, server_map: DataFrame,
                      server_cols: list[str]) -> DataFrame:
     """Tests that pass their month's best-server map, unchanged."""

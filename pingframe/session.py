@@ -13,6 +13,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # MIN/MAX/COUNT without filters are answered from Parquet footers.
+    "spark.sql.parquet.aggregatePushdown": "true",
 }
 
 
