@@ -26,11 +26,13 @@ def cohort_of(asn: Column) -> Column:
 def lookup(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Prepare a lookup for joining: broadcast it when its size is proven small.
 
-    The lookup is persisted (it is usually joined more than once) and counted;
-    above `max_rows` it is returned as is, so the join shuffles instead of
-    shipping an unbounded table to every task.
+    The lookup is checkpointed to the shared checkpoint folder (it is usually
+    joined more than once; this computes it once, cuts its lineage out of the
+    plans that use it, and survives lost executors) and counted. Above
+    `max_rows` it is returned as is, so the join shuffles instead of shipping
+    an unbounded table to every task.
     """
-    df = df.persist()
+    df = df.checkpoint(eager=True)
     if df.count() <= max_rows:
         return F.broadcast(df)
     return df

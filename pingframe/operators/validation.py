@@ -62,13 +62,12 @@ def clean_cf_server_map(snapshot: DataFrame) -> DataFrame:
     return kept.distinct()
 
 
-def mark_valid_servers(tests: DataFrame, server_map: DataFrame, server_cols: list[str],
-                       flag: str = "server_valid") -> DataFrame:
-    """Add boolean `flag`: whether each test passes its month's map.
+def server_sets(server_map: DataFrame, server_cols: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The map as two lookups: per listed city, and per listed country, the set
+    of its servers.
 
-    The map is reduced to two lookups, one row per listed city and one per
-    listed country, each holding the set of its servers; both are bounded by
-    the number of listed places and servers, and broadcast when proven small.
+    Both are bounded by the number of listed places and servers, and are
+    broadcast when proven small.
     """
     server = F.struct(*[F.col(c) for c in server_cols])
     listed = server_map.select(*MAP_PERIOD, "client_city", "client_country_code",
@@ -82,6 +81,20 @@ def mark_valid_servers(tests: DataFrame, server_map: DataFrame, server_cols: lis
                         .agg(F.collect_set("_server").alias("_country_servers"))
                         .withColumnsRenamed({"cohort": "_c2", "year": "_y2", "month": "_m2",
                                              "client_country_code": "_cc2"}))
+    return by_city, by_country
+
+
+def mark_valid_servers(tests: DataFrame, server_map: DataFrame | tuple[DataFrame, DataFrame],
+                       server_cols: list[str], flag: str = "server_valid") -> DataFrame:
+    """Add boolean `flag`: whether each test passes its month's map.
+
+    `server_map` is the map itself or its `server_sets`.
+    """
+    if isinstance(server_map, tuple):
+        by_city, by_country = server_map
+    else:
+        by_city, by_country = server_sets(server_map, server_cols)
+    server = F.struct(*[F.col(c) for c in server_cols])
     t = tests.withColumns({
         "_cohort": cohort_of(F.col("asn")),
         "_year": utc_year(F.col("test_time")),
@@ -123,7 +136,7 @@ def map_coverage(tests: DataFrame, server_map: DataFrame) -> DataFrame:
     return t.withColumn("coverage", coverage).drop("_city_listed", "_country_listed")
 
 
-def validate_servers(tests: DataFrame, server_map: DataFrame,
+def validate_servers(tests: DataFrame, server_map: DataFrame | tuple[DataFrame, DataFrame],
                      server_cols: list[str]) -> DataFrame:
     """Tests that pass their month's best-server map, unchanged."""
     return (mark_valid_servers(tests, server_map, server_cols, "_valid")

@@ -138,3 +138,11 @@ class Context:
     @cached_property
     def cf_map(self) -> DataFrame:
         return validation.clean_cf_server_map(self.landed.table("cf_server_snapshot"))
+
+    @cached_property
+    def ndt_sets(self) -> tuple[DataFrame, DataFrame]:
+        return validation.server_sets(self.ndt_map, ["server_city", "server_country_code"])
+
+    @cached_property
+    def cf_sets(self) -> tuple[DataFrame, DataFrame]:
+        return validation.server_sets(self.cf_map, ["server_airport_code"])

@@ -72,19 +72,31 @@ class Flows:
                                    facts.CF_STAGE_CHECKS)
         return feeds.stack_feeds(ndt, cf).select(*FEED_FLAT_COLUMNS)
 
-    def ndt_marked(self) -> DataFrame:
-        return facts.ndt_standardized(self.ndt_stage[0], self.ctx.ndt_map,
+    @cached_property
+    def _ndt_marked(self) -> DataFrame:
+        return facts.ndt_standardized(self.ndt_stage[0], self.ctx.ndt_sets,
                                       self.ctx.client_index, self.ctx.server_index)
 
-    def cf_marked(self) -> DataFrame:
-        return facts.cf_standardized(self.cf_stage[0], self.ctx.cf_map,
+    @cached_property
+    def _cf_marked(self) -> DataFrame:
+        return facts.cf_standardized(self.cf_stage[0], self.ctx.cf_sets,
                                      self.ctx.client_index, self.ctx.airport_table)
 
+    def ndt_marked(self) -> DataFrame:
+        return self._ndt_marked
+
+    def cf_marked(self) -> DataFrame:
+        return self._cf_marked
+
     def unified(self) -> DataFrame:
         return facts.unify(self.ndt_marked(), self.cf_marked())
 
-    def checked(self) -> DataFrame:
+    @cached_property
+    def _checked(self) -> DataFrame:
         return facts.check_facts(self.unified())
 
+    def checked(self) -> DataFrame:
+        return self._checked
+
     def accepted(self) -> DataFrame:
         return self.checked().where(F.col("accepted")).drop("accepted", "reasons")

@@ -52,8 +52,8 @@ class BatchLoader:
         self.client_index = ctx.client_index
         self.server_index = ctx.server_index
         self.airports = ctx.airport_table
-        self.ndt_map = ctx.ndt_map
-        self.cf_map = ctx.cf_map
+        self.ndt_map = ctx.ndt_sets
+        self.cf_map = ctx.cf_sets
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
