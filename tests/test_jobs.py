@@ -178,3 +178,29 @@ def test_pending_dates_rules(spark, small):
     with pytest.raises(ValueError):
         ingest.pending_days(spark, ledger, dt.date(2024, 1, 2), dt.date(2024, 1, 2),
                             skip_recorded=False)
+
+
+def test_calendar_periods(spark):
+    from pingframe.functions import calendar_periods
+    ranges = spark.createDataFrame([(dt.date(2024, 1, 30), dt.date(2024, 3, 2))],
+                                   "first_day date, last_day date")
+    days = calendar_periods(ranges).count()
+    assert days == 33
+    months = [(r.year, r.month, r.month_start, r.month_end)
+              for r in calendar_periods(ranges, unit="month").orderBy("month").collect()]
+    assert months == [(2024, 1, dt.date(2024, 1, 30), dt.date(2024, 1, 31)),
+                      (2024, 2, dt.date(2024, 2, 1), dt.date(2024, 2, 29)),
+                      (2024, 3, dt.date(2024, 3, 1), dt.date(2024, 3, 2))]
+    backwards = spark.createDataFrame([(dt.date(2024, 3, 2), dt.date(2024, 1, 1))],
+                                      "first_day date, last_day date")
+    with pytest.raises(Exception):
+        calendar_periods(backwards).collect()
+
+
+def test_refresh_dimensions(spark, small):
+    ctx = Context(spark, small)
+    store = fresh_warehouse(spark, "test-dimensions")
+    tables.refresh_dimensions(ctx, store, ["asn", "cities", "airport"])
+    assert all(store.exists(t) for t in (wh.CITIES, wh.AIRPORTS, wh.ASNS))
+    with pytest.raises(ValueError):
+        tables.refresh_dimensions(ctx, store, ["roads"])
