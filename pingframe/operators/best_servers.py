@@ -86,7 +86,10 @@ def cf_latency_samples(cf: DataFrame, cohorts: DataFrame,
 
 
 def _reduced(samples: DataFrame, server: list[str], measures: dict[str, str]) -> DataFrame:
-    return value_counts(samples, [*GROUP, *server], measures)
+    """(group, server, direction, value, copies), computed once and checkpointed
+    to the shared folder: every later branch (ranks, thresholds, smallest
+    latencies) reads it, so the feed is scanned and shuffled once."""
+    return value_counts(samples, [*GROUP, *server], measures).checkpoint(eager=True)
 
 
 def thresholds_from_reduced(reduced: DataFrame, server: list[str], q: float,
@@ -109,22 +112,29 @@ def latency_thresholds(samples: DataFrame, server: list[str], measures: dict[str
 def best_servers(samples: DataFrame, server: list[str], measures: dict[str, str],
                  q: float = BEST_SERVER_PERCENTILE, width: float = 1.0) -> DataFrame:
     """Distinct (group, server) with a test whose latency is > 0 and at or
-    under the group's percentile in at least one direction."""
+    under the group's percentile in at least one direction.
+
+    Thresholds and each server's smallest positive latency both read the same
+    checkpointed reduced aggregate.
+    """
     reduced = _reduced(samples, server, measures)
     names = {m: f"_t_{m}" for m in measures}
     thresholds = thresholds_from_reduced(reduced, server, q, names, width)
-    smallest = (reduced.where(F.col("value") > 0)
-                .groupBy(*GROUP, *server, "measure").agg(F.min("value").alias("_min")))
-    smallest = pivot_measures(smallest, [*GROUP, *server], "_min",
-                              {m: f"_s_{m}" for m in measures})
+    server_known = F.lit(True)
+    for c in server:
+        server_known = server_known & F.col(c).isNotNull()
+    smallest = reduced.groupBy(*GROUP, *server, "measure").agg(
+        F.min(F.when(F.col("value") > 0, F.col("value"))).alias("_min"),
+        F.max(server_known).alias("_known"))
+    smallest = smallest.groupBy(*GROUP, *server).agg(
+        *[F.min(F.when(F.col("measure") == F.lit(m), F.col("_min"))).alias(f"_s_{m}")
+          for m in measures],
+        F.max("_known").alias("_known"))
     joined = smallest.join(thresholds, GROUP, "inner")
     qualifies = F.lit(False)
     for m in measures:
         qualifies = qualifies | F.coalesce(F.col(f"_s_{m}") <= F.col(f"_t_{m}"), F.lit(False))
-    server_known = F.lit(True)
-    for c in server:
-        server_known = server_known & F.col(c).isNotNull()
-    return joined.where(qualifies & server_known).select(*GROUP, *server)
+    return joined.where(qualifies & F.col("_known")).select(*GROUP, *server)
 
 
 NDT_MEASURES = {"download": "download_rtt_us", "upload": "upload_rtt_us"}

@@ -217,4 +217,6 @@ def stage_counts(spark: SparkSession, root: str, day: str | dt.date | None = Non
     """Audit of one daily load against the stored facts, without writing."""
     ctx = Context(spark, root)
     stored = ctx.landed.table("telemetry_store").select("uuid")
-    return stage_counts_frame(ctx, stored, as_day(day) or DEFAULT_DAY, starlink_only)
+    day = as_day(day) or DEFAULT_DAY
+    flows = Flows(ctx, day, starlink_only, materialize=True)
+    return stage_counts_frame(ctx, stored, day, starlink_only, flows)
