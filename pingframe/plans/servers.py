@@ -12,7 +12,6 @@ from pingframe.plans.args import month_range
 from pingframe.plans.context import Context
 from pingframe.plans.store import fresh_warehouse
 from pingframe.sources import warehouse as wh
-from pingframe.sources.export import write_csv
 
 DEFAULT_FIRST_MONTH = "2024-01"
 DEFAULT_LAST_MONTH = "2024-03"
@@ -103,8 +102,8 @@ def export_maps(store: wh.Warehouse) -> None:
     for name, label in ((wh.NDT_MAP, "ndt7"), (wh.CF_MAP, "cf")):
         table = store.read(name)
         for cohort in (TERRESTRIAL, STARLINK):
-            write_csv(table.where(F.col("cohort") == F.lit(cohort)).drop("cohort"),
-                      store.export_path(f"{label}_{cohort}_servers"))
+            store.export_csv(f"{label}_{cohort}_servers",
+                             table.where(F.col("cohort") == F.lit(cohort)).drop("cohort"))
 
 
 def refresh_maps(ctx: Context, store: wh.Warehouse, months: list[tuple[int, int]]) -> None:

@@ -25,12 +25,14 @@ def export_text(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write `df` as headed CSV (a folder of parts). Values are quoted when
-    needed and never trimmed; NULL is an empty field, '' is written quoted."""
-    if mode not in ("overwrite", "append"):
-        raise ValueError(f"unknown export mode {mode!r}; use 'overwrite' or 'append'")
-    (export_text(df).write.mode(mode)
+def write_csv(df: DataFrame, path: str, mode: str = "new") -> None:
+    """Write `df` as headed CSV (a folder of parts) into a new folder, or
+    append part files to an existing one (`mode` 'new' or 'append'). Values
+    are quoted when needed and never trimmed; NULL is an empty field, '' is
+    written quoted. Nothing existing is overwritten."""
+    if mode not in ("new", "append"):
+        raise ValueError(f"unknown write mode {mode!r}; use 'new' or 'append'")
+    (export_text(df).write.mode("errorifexists" if mode == "new" else "append")
      .option("header", True).option("quote", '"').option("escape", '"')
      .option("nullValue", None).option("emptyValue", '""')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)

@@ -1,15 +1,20 @@
 """Stored tables kept as Parquet folders under one warehouse root.
 
-The fact table is append-only and partitioned by the UTC day of its test
-time, sorted within files by country, network and time so that Parquet
-statistics skip row groups for country or network filters. Lookups and maps
-are small and replaced whole: the new content is computed and checkpointed
-first, so a table is overwritten only by complete data. One writer at a time
-is assumed.
+The fact table and the ledger are append-only; the fact table is partitioned
+by the UTC day of its test time and sorted within files by country, network
+and time so that Parquet statistics skip row groups for country or network
+filters. Lookups and maps are replaced whole: each replacement is written as a
+new version folder, and only once it is complete is a row naming it appended
+to a small pointer table, so readers never see a partial table and nothing
+is deleted. Exports are versioned the same way. One writer at a time is
+assumed.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
@@ -54,6 +59,9 @@ SCHEMAS = {
     CF_MAP: _MAP_CF,
 }
 
+# Tables replaced whole, through versions.
+VERSIONED = {CITIES, AIRPORTS, ASNS, COUNTRIES, NDT_MAP, CF_MAP}
+
 # Creation order of the lookups: cities before airports, whose cities are
 # standardized against them.
 TABLE_ORDER = [CITIES, AIRPORTS, ASNS, COUNTRIES, NDT_MAP, CF_MAP, FACTS, LEDGER]
@@ -67,19 +75,50 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
 
+    # ------------------------------------------------------------ versions
+    def _pointers(self, kind: str) -> str:
+        return f"{self.root}/{kind}/_current"
+
+    def _current(self, kind: str, name: str) -> str | None:
+        """The newest committed version of `name`, or None."""
+        try:
+            rows = (self.spark.read.schema("name string, version string, committed_ns bigint")
+                    .parquet(self._pointers(kind))
+                    .where(F.col("name") == F.lit(name))
+                    .orderBy(F.col("committed_ns").desc()).limit(1).collect())
+        except AnalysisException:
+            return None
+        return rows[0]["version"] if rows else None
+
+    def _commit(self, kind: str, name: str, version: str) -> None:
+        self.spark.createDataFrame([(name, version, time.time_ns())],
+                                   "name string, version string, committed_ns bigint"
+                                   ).coalesce(1).write.mode("append").parquet(
+            self._pointers(kind))
+
+    @staticmethod
+    def _new_version() -> str:
+        return f"{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+
+    # -------------------------------------------------------------- tables
     def path(self, name: str) -> str:
+        """Folder holding a table's current content."""
+        if name in VERSIONED:
+            version = self._current("tables", name)
+            if version is None:
+                raise FileNotFoundError(f"table {name} does not exist in {self.root}")
+            return f"{self.root}/tables/{name}/version={version}"
         return f"{self.root}/tables/{name}"
 
     def rejects_path(self, name: str) -> str:
         return f"{self.root}/rejects/{name}"
 
-    def export_path(self, name: str) -> str:
-        return f"{self.root}/exports/{name}"
-
     def audit_path(self, name: str) -> str:
         return f"{self.root}/audits/{name}"
 
     def exists(self, name: str) -> bool:
+        if name in VERSIONED:
+            return self._current("tables", name) is not None
         try:
             self.spark.read.parquet(self.path(name)).schema
             return True
@@ -101,19 +140,55 @@ class Warehouse:
             F.lit(name).alias("table_name"), "row_count")
 
     def replace(self, name: str, df: DataFrame) -> None:
-        """Replace a table's whole content by `df`, computed completely first.
+        """Replace a lookup's whole content by `df`.
 
-        The content is checkpointed (written to the shared checkpoint folder)
-        before the old files are overwritten, which also cuts any lineage that
-        reads the table being replaced.
+        The new version is written completely before it becomes current; the
+        old version stays readable until then, so `df` may read it.
         """
-        ready = df.select(*[f.name for f in SCHEMAS[name].fields]).checkpoint(eager=True)
-        ready.write.mode("overwrite").parquet(self.path(name))
+        if name not in VERSIONED:
+            raise ValueError(f"table {name} is append-only")
+        version = self._new_version()
+        df.select(*[f.name for f in SCHEMAS[name].fields]).write.mode("errorifexists").parquet(
+            f"{self.root}/tables/{name}/version={version}")
+        self._commit("tables", name, version)
 
     def create(self, name: str, df: DataFrame) -> None:
-        """Write a new table; an existing one is an error."""
-        df.select(*[f.name for f in SCHEMAS[name].fields]).write.mode(
-            "errorifexists").parquet(self.path(name))
+        """Write a new lookup; an existing one is an error."""
+        if self.exists(name):
+            raise FileExistsError(f"table {name} already exists in {self.root}")
+        self.replace(name, df)
+
+    # ------------------------------------------------------------- exports
+    def new_export(self, name: str) -> tuple[str, str]:
+        """(version, fresh folder) for a replacing export; commit it after."""
+        version = self._new_version()
+        return version, f"{self.root}/exports/{name}/version={version}"
+
+    def commit_export(self, name: str, version: str) -> None:
+        self._commit("exports", name, version)
+
+    def export_path(self, name: str) -> str:
+        """Folder of the current export of `name`."""
+        version = self._current("exports", name)
+        if version is None:
+            raise FileNotFoundError(f"export {name} does not exist in {self.root}")
+        return f"{self.root}/exports/{name}/version={version}"
+
+    def export_csv(self, name: str, df: DataFrame, mode: str = "replace") -> str:
+        """Export `df` as headed CSV: 'replace' writes a new version,
+        'append' adds part files to the current one. Returns its folder."""
+        from pingframe.sources.export import write_csv
+
+        if mode == "append" and self._current("exports", name) is not None:
+            path = self.export_path(name)
+            write_csv(df, path, "append")
+            return path
+        if mode not in ("replace", "append"):
+            raise ValueError(f"unknown export mode {mode!r}; use 'replace' or 'append'")
+        version, path = self.new_export(name)
+        write_csv(df, path, "new")
+        self.commit_export(name, version)
+        return path
 
     def append_facts(self, facts: DataFrame) -> None:
         """Append fact rows, partitioned by UTC test day."""

@@ -150,6 +150,8 @@ def test_export_round_trip(spark):
     path = tempfile.mkdtemp(prefix="pingframe-export-") + "/out"
     write_csv(df, path)
     write_csv(df, path, mode="append")
+    with pytest.raises(Exception):
+        write_csv(df, path)
     back = read_csv_text(spark, path, df.columns).collect()
     assert len(back) == 2
     r = back[0]
