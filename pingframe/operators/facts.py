@@ -109,14 +109,14 @@ def stage_cf(flat: DataFrame, asns: DataFrame | None) -> tuple[DataFrame, DataFr
 def mark_located(cf: DataFrame, airports: DataFrame, flag: str = "pop_known") -> DataFrame:
     """Give second-feed rows the city and country of their PoP's airport.
 
-    Adds `flag`; rows with an unknown code keep NULL server columns. The
-    airport table is bounded by the world's coded airports (about ten
-    thousand), so it is broadcast.
+    Adds `flag`; rows with an unknown code keep NULL server columns. Pass the
+    airport table through `lookup` (as the jobs do) to broadcast it once its
+    size is checked; one row per code keeps the row count.
     """
-    a = F.broadcast(airports.select(F.col("airport_code").alias("_code"),
-                                    F.col("airport_city").alias("server_city"),
-                                    F.col("country_code").alias("server_country_code"),
-                                    F.lit(True).alias(flag)))
+    a = airports.select(F.col("airport_code").alias("_code"),
+                        F.col("airport_city").alias("server_city"),
+                        F.col("country_code").alias("server_country_code"),
+                        F.lit(True).alias(flag))
     located = cf.join(a, F.col("server_airport_code") == F.col("_code"), "left")
     return located.withColumn(flag, F.coalesce(F.col(flag), F.lit(False))).drop("_code")
 

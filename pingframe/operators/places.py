@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from pingframe.functions import alternate_name, nullify_blank, split_admin_code
-from pingframe.operators.common import filled
+from pingframe.operators.common import filled, lookup
 from pingframe.operators.constraints import Check, split_by_checks
 
 ALTERNATE_NAMES = 4
@@ -37,14 +37,14 @@ def city_regions(cities: DataFrame, regions: DataFrame) -> DataFrame:
     """Each gazetteer city with the ASCII name of its first-level region.
 
     A region matches when its code 'CC.NN', split at the first dot, equals
-    (country_code, admin1_code). The region list is bounded by the world's
-    first-level divisions (a few thousand rows), so it is broadcast.
+    (country_code, admin1_code). The region list (the world's first-level
+    divisions, a few thousand rows) is broadcast once its size is checked.
     """
     country, region = split_admin_code(F.col("admin1_full_code"))
-    keyed = regions.select(country.alias("_cc"), region.alias("_a1"),
-                           F.col("admin1_ascii").alias("region"))
+    keyed = lookup(regions.select(country.alias("_cc"), region.alias("_a1"),
+                                  F.col("admin1_ascii").alias("region")))
     return cities.join(
-        F.broadcast(keyed),
+        keyed,
         (F.col("country_code") == F.col("_cc")) & (F.col("admin1_code") == F.col("_a1")),
         "left").drop("_cc", "_a1")
 

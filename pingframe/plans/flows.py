@@ -35,6 +35,7 @@ class Flows:
             return raw
         if isinstance(self.days, dt.date):
             return raw.where(F.col("date") == F.lit(self.days))
+        # One row per requested day: bounded by the length of the range.
         return raw.join(F.broadcast(self.days.select(F.col("pending_date").alias("date"))),
                         "date", "left_semi")
 

@@ -38,6 +38,7 @@ def pending_days(spark: SparkSession, ledger: DataFrame, first: dt.date, last: d
         recorded = ledger.where(F.col("processed_date") == F.lit(first)).limit(1).count()
         if recorded:
             raise ValueError(f"day {first} is already loaded")
+    # The ledger holds one row per loaded day, so it stays small.
     return days.join(F.broadcast(ledger.select(F.col("processed_date").alias("pending_date"))),
                      "pending_date", "left_anti")
 
