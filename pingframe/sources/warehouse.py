@@ -17,7 +17,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from pingframe import schemas
@@ -32,21 +32,10 @@ COUNTRIES = "countries"
 NDT_MAP = "ndt_server_map"
 CF_MAP = "cf_server_map"
 
-_MAP_NDT = StructType([StructField("cohort", schemas.StringType(), True),
-                       *[f for f in schemas._struct(
-                           ("client_city", schemas.StringType()),
-                           ("client_country_code", schemas.StringType()),
-                           ("server_city", schemas.StringType()),
-                           ("server_country_code", schemas.StringType()),
-                           ("month", schemas.IntegerType()),
-                           ("year", schemas.IntegerType())).fields]])
-_MAP_CF = StructType([StructField("cohort", schemas.StringType(), True),
-                      *[f for f in schemas._struct(
-                          ("client_city", schemas.StringType()),
-                          ("client_country_code", schemas.StringType()),
-                          ("server_airport_code", schemas.StringType()),
-                          ("month", schemas.IntegerType()),
-                          ("year", schemas.IntegerType())).fields]])
+_MAP_NDT = StructType([StructField(c, IntegerType() if c in ("month", "year") else StringType(),
+                                    True) for c in schemas.NDT_MAP_COLUMNS])
+_MAP_CF = StructType([StructField(c, IntegerType() if c in ("month", "year") else StringType(),
+                                   True) for c in schemas.CF_MAP_COLUMNS])
 
 SCHEMAS = {
     FACTS: StructType([*schemas.FACTS.fields, StructField("test_date", DateType(), True)]),

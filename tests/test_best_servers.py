@@ -1,9 +1,6 @@
 """Thresholds and best servers on hand-worked latencies."""
 
-import datetime as dt
-
 import pytest
-from pyspark.sql import functions as F
 
 from pingframe.operators import best_servers as bs
 from tests.builders import cf_frame, cf_row

@@ -3,7 +3,6 @@
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from pingframe.operators import networks, places
 from pingframe.operators.validation import clean_cf_server_map, mark_valid_servers
