@@ -67,6 +67,9 @@ ingest_list AS (
   UNION ALL
   SELECT CAST(14593 AS BIGINT) WHERE NOT EXISTS (SELECT 1 FROM ingest0)
 ),
+stage_asns AS (
+  SELECT asn FROM ingest_list
+),
 top_asns AS (
   SELECT 'terrestrial' AS list_kind, asn FROM top_terrestrial
   UNION ALL SELECT 'ingest', asn FROM ingest_list
@@ -269,7 +272,7 @@ ndt_ok AS (
     CAST(upload_jitter_ms AS DECIMAL(10,5)) AS upload_jitter_ms,
     date
   FROM (SELECT * REPLACE (NULLIF(uuid, '') AS uuid) FROM ndt_flat)
-  WHERE asn IN (SELECT asn FROM ingest_list)
+  WHERE asn IN (SELECT asn FROM stage_asns)
     AND uuid IS NOT NULL AND test_time IS NOT NULL AND NULLIF(client_country_code, '') IS NOT NULL
     AND NULLIF(server_country_code, '') IS NOT NULL AND packet_loss_rate IS NOT NULL
     AND length(uuid) <= 255 AND coalesce(length(client_city), 0) <= 255
@@ -309,7 +312,7 @@ cf_ok AS (
     CAST(upload_jitter_ms AS DECIMAL(10,5)) AS upload_jitter_ms,
     date
   FROM (SELECT * REPLACE (NULLIF(uuid, '') AS uuid) FROM cf_flat)
-  WHERE asn IN (SELECT asn FROM ingest_list)
+  WHERE asn IN (SELECT asn FROM stage_asns)
     AND uuid IS NOT NULL AND test_time IS NOT NULL AND NULLIF(client_country_code, '') IS NOT NULL
     AND NULLIF(server_airport_code, '') IS NOT NULL
     AND length(uuid) <= 255 AND coalesce(length(client_city), 0) <= 255
