@@ -18,10 +18,19 @@ SESSION_SETTINGS = {
 }
 
 
+# Settings of a new Spark context: checkpoint files of lookups that go out of
+# scope are removed by Spark itself (they were written by this application).
+CONTEXT_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
+
 def build_session(app_name: str = "pingframe", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create or reuse a session with the settings the jobs expect."""
     builder = SparkSession.builder.appName(app_name)
+    for key, value in CONTEXT_SETTINGS.items():
+        builder = builder.config(key, value)
     if master:
         builder = builder.master(master)
     for key, value in {**SESSION_SETTINGS, **(conf or {})}.items():
