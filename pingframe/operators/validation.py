@@ -62,58 +62,58 @@ def clean_cf_server_map(snapshot: DataFrame) -> DataFrame:
     return kept.distinct()
 
 
-def server_sets(server_map: DataFrame, server_cols: list[str]) -> tuple[DataFrame, DataFrame]:
-    """The map as two lookups: per listed city, and per listed country, the set
-    of its servers.
-
-    Both are bounded by the number of listed places and servers, and are
-    broadcast when proven small.
+def server_sets(server_map: DataFrame, server_cols: list[str]) -> tuple[DataFrame, ...]:
+    """The map as four lookups: listed (period, city, country), listed
+    (period, city, country, server), listed (period, country) and listed
+    (period, country, server).
+
+    Each test then meets them through hash joins, one probe per lookup, rather
+    than scanning a country's whole server list. All four are bounded by the
+    map itself and broadcast when proven small.
     """
-    server = F.struct(*[F.col(c) for c in server_cols])
-    listed = server_map.select(*MAP_PERIOD, "client_city", "client_country_code",
-                               server.alias("_server"))
-    by_city = lookup(listed.groupBy(*MAP_PERIOD, "client_city", "client_country_code")
-                     .agg(F.collect_set("_server").alias("_city_servers"))
-                     .withColumnsRenamed({"cohort": "_c1", "year": "_y1", "month": "_m1",
-                                          "client_city": "_city1",
-                                          "client_country_code": "_cc1"}))
-    by_country = lookup(listed.groupBy(*MAP_PERIOD, "client_country_code")
-                        .agg(F.collect_set("_server").alias("_country_servers"))
-                        .withColumnsRenamed({"cohort": "_c2", "year": "_y2", "month": "_m2",
-                                             "client_country_code": "_cc2"}))
-    return by_city, by_country
-
-
-def mark_valid_servers(tests: DataFrame, server_map: DataFrame | tuple[DataFrame, DataFrame],
+    period = MAP_PERIOD
+    city = ["client_city", "client_country_code"]
+    country = ["client_country_code"]
+
+    def keyed(cols: list[str], tag: str) -> DataFrame:
+        renamed = {c: f"_{tag}_{c}" for c in cols}
+        return lookup(server_map.select(*cols).distinct().withColumnsRenamed(renamed)
+                      .withColumn(f"_{tag}", F.lit(True)))
+
+    return (keyed([*period, *city], "city"), keyed([*period, *city, *server_cols], "city_server"),
+            keyed([*period, *country], "country"),
+            keyed([*period, *country, *server_cols], "country_server"))
+
+
+def mark_valid_servers(tests: DataFrame, server_map: DataFrame | tuple[DataFrame, ...],
                        server_cols: list[str], flag: str = "server_valid") -> DataFrame:
     """Add boolean `flag`: whether each test passes its month's map.
 
-    `server_map` is the map itself or its `server_sets`.
+    `server_map` is the map itself or its `server_sets`. A NULL server or city
+    matches nothing, so such tests fall to the country rule or fail it.
     """
-    if isinstance(server_map, tuple):
-        by_city, by_country = server_map
-    else:
-        by_city, by_country = server_sets(server_map, server_cols)
-    server = F.struct(*[F.col(c) for c in server_cols])
+    sets = server_map if isinstance(server_map, tuple) else server_sets(server_map, server_cols)
     t = tests.withColumns({
-        "_cohort": cohort_of(F.col("asn")),
-        "_year": utc_year(F.col("test_time")),
-        "_month": utc_month(F.col("test_time")),
+        "cohort_": cohort_of(F.col("asn")),
+        "year_": utc_year(F.col("test_time")),
+        "month_": utc_month(F.col("test_time")),
     })
-    t = t.join(by_city, (F.col("_cohort") == F.col("_c1")) & (F.col("_year") == F.col("_y1"))
-               & (F.col("_month") == F.col("_m1")) & (F.col("client_city") == F.col("_city1"))
-               & (F.col("client_country_code") == F.col("_cc1")), "left")
-    t = t.join(by_country, (F.col("_cohort") == F.col("_c2")) & (F.col("_year") == F.col("_y2"))
-               & (F.col("_month") == F.col("_m2"))
-               & (F.col("client_country_code") == F.col("_cc2")), "left")
-    server_known = F.lit(True)
-    for c in server_cols:
-        server_known = server_known & F.col(c).isNotNull()
-    in_city = F.coalesce(server_known & F.array_contains("_city_servers", server), F.lit(False))
-    in_country = F.coalesce(server_known & F.array_contains("_country_servers", server),
-                            F.lit(False))
-    valid = (F.when(F.col("_city_servers").isNotNull(), in_city)
-             .when(F.col("_country_servers").isNotNull(), in_country)
+    own = {"cohort": "cohort_", "year": "year_", "month": "month_"}
+    shapes = [
+        ("city", [*MAP_PERIOD, "client_city", "client_country_code"]),
+        ("city_server", [*MAP_PERIOD, "client_city", "client_country_code", *server_cols]),
+        ("country", [*MAP_PERIOD, "client_country_code"]),
+        ("country_server", [*MAP_PERIOD, "client_country_code", *server_cols]),
+    ]
+    for (tag, cols), table in zip(shapes, sets):
+        cond = None
+        for c in cols:
+            term = F.col(own.get(c, c)) == F.col(f"_{tag}_{c}")
+            cond = term if cond is None else cond & term
+        t = t.join(table, cond, "left")
+    hit = {tag: F.coalesce(F.col(f"_{tag}"), F.lit(False)) for tag, _ in shapes}
+    valid = (F.when(hit["city"], hit["city_server"])
+             .when(hit["country"], hit["country_server"])
              .otherwise(F.lit(True)))
     return t.withColumn(flag, valid).select(*tests.columns, flag)
 
@@ -136,7 +136,7 @@ def map_coverage(tests: DataFrame, server_map: DataFrame) -> DataFrame:
     return t.withColumn("coverage", coverage).drop("_city_listed", "_country_listed")
 
 
-def validate_servers(tests: DataFrame, server_map: DataFrame | tuple[DataFrame, DataFrame],
+def validate_servers(tests: DataFrame, server_map: DataFrame | tuple[DataFrame, ...],
                      server_cols: list[str]) -> DataFrame:
     """Tests that pass their month's best-server map, unchanged."""
     return (mark_valid_servers(tests, server_map, server_cols, "_valid")

@@ -140,9 +140,9 @@ class Context:
         return validation.clean_cf_server_map(self.landed.table("cf_server_snapshot"))
 
     @cached_property
-    def ndt_sets(self) -> tuple[DataFrame, DataFrame]:
+    def ndt_sets(self) -> tuple[DataFrame, ...]:
         return validation.server_sets(self.ndt_map, ["server_city", "server_country_code"])
 
     @cached_property
-    def cf_sets(self) -> tuple[DataFrame, DataFrame]:
+    def cf_sets(self) -> tuple[DataFrame, ...]:
         return validation.server_sets(self.cf_map, ["server_airport_code"])
