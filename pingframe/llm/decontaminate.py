@@ -89,7 +89,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", te
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id") -> DataFrame:
     """The documents that hold no benchmark passage, unchanged."""
     (found,) = free_names(docs, "found_key")
-    overlaps = find_overlaps(docs, benchmark, key).select(F.col(key).alias(found)).distinct()
+    overlaps = lookup(find_overlaps(docs, benchmark, key).select(F.col(key).alias(found)).distinct())
     return docs.join(overlaps, docs[key].eqNullSafe(overlaps[found]), "left_anti")
 
 
