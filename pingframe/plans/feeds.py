@@ -12,6 +12,7 @@ from pingframe.operators import feeds
 from pingframe.operators.common import lookup
 from pingframe.operators.facts import narrow_metrics
 from pingframe.plans.args import as_day
+from pingframe.plans.context import Context
 from pingframe.schemas import CF_FLAT_COLUMNS, NDT_FLAT_COLUMNS
 from pingframe.sources import feeds as scans
 from pingframe.sources.landed import Landed
@@ -25,8 +26,16 @@ def scan_ndt(spark: SparkSession, root: str, first: str | dt.date | None = None,
 
 def scan_cf(spark: SparkSession, root: str, first: str | dt.date | None = None,
             last: str | dt.date | None = None, by: str = "date") -> DataFrame:
-    """Second-feed leaf columns by landing day or by measurement time."""
-    return scans.scan_cf(Landed(spark, root).cf_raw(), as_day(first), as_day(last), by)
+    """Second-feed leaf columns by landing day or by measurement time.
+
+    A missing end of a range of measurement times is the first or last day on
+    which either feed landed.
+    """
+    a, b = as_day(first), as_day(last)
+    if by == "time" and (a is None or b is None):
+        lo, hi = Context(spark, root).feed_span()
+        a, b = a or lo, b or hi
+    return scans.scan_cf(Landed(spark, root).cf_raw(), a, b, by)
 
 
 def last_sample(spark: SparkSession, root: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pingframe.constants import CF_SOURCE, NDT_SOURCE, STARLINK, TERRESTRIAL
 from pingframe.functions import day_sequence
 from pingframe.operators.common import cohort_of
 from pingframe.operators.facts import pick_new_facts
-from pingframe.plans.args import as_day
+from pingframe.plans.args import as_day, past_day, past_range
 from pingframe.plans.context import Context
 from pingframe.plans.flows import Flows
 from pingframe.plans.store import fresh_warehouse
@@ -44,8 +44,9 @@ def pending_days(spark: SparkSession, ledger: DataFrame, first: dt.date, last: d
 
 
 def pending_dates(spark: SparkSession, root: str, first: str | dt.date | None = None,
-                  last: str | dt.date | None = None, skip_recorded: bool = True) -> DataFrame:
-    """Days of the requested range (default: the feeds' span) not yet loaded."""
+                  last: str | dt.date | None = None, skip_recorded: bool = False) -> DataFrame:
+    """Days of the requested range (default: the feeds' span) not yet loaded.
+    Asking for one loaded day alone is an error unless skip_recorded."""
     ctx = Context(spark, root)
     a, b = as_day(first), as_day(last)
     if a is None or b is None:
@@ -122,7 +123,7 @@ def _ingest_query(spark, root, day, force, starlink_only, label) -> DataFrame:
     ctx = Context(spark, root)
     store = fresh_warehouse(spark, label)
     seed_existing(ctx, store)
-    ingest_one_day(ctx, store, as_day(day) or DEFAULT_DAY, force, starlink_only)
+    ingest_one_day(ctx, store, past_day(day or DEFAULT_DAY), force, starlink_only)
     return store.read(wh.FACTS)
 
 
@@ -142,12 +143,14 @@ def ingest_day_starlink_only(spark: SparkSession, root: str, day: str | dt.date
 def backfill_range(spark: SparkSession, root: str, first: str | dt.date | None = None,
                    last: str | dt.date | None = None,
                    starlink_only: bool = False) -> DataFrame:
-    """Load every unprocessed day of [first, last] (default: the feeds' span)."""
+    """Load every unprocessed day of [first, last] (default: the feeds' span).
+    Only finished days can be loaded."""
     ctx = Context(spark, root)
     a, b = as_day(first), as_day(last)
     if a is None or b is None:
         lo, hi = ctx.feed_span()
         a, b = a or lo, b or hi
+    a, b = past_range(a, b)
     store = fresh_warehouse(spark, "backfill")
     seed_existing(ctx, store)
     backfill(ctx, store, a, b, starlink_only)

@@ -127,12 +127,12 @@ def stored_maps(store: wh.Warehouse) -> DataFrame:
     return ndt.unionByName(cf)
 
 
-def refresh_best_servers(spark: SparkSession, root: str, first=DEFAULT_FIRST_MONTH,
-                         last=None) -> DataFrame:
+def refresh_best_servers(spark: SparkSession, root: str, first=None, last=None) -> DataFrame:
     """Recompute and store both feeds' maps for every month of [first, last]
-    (last defaults to first when given alone) and export them."""
-    if last is None:
-        last = DEFAULT_LAST_MONTH if first == DEFAULT_FIRST_MONTH else first
+    and export them. One month given alone is the whole range."""
+    if first is None and last is None:
+        first, last = DEFAULT_FIRST_MONTH, DEFAULT_LAST_MONTH
+    first, last = first or last, last or first
     ctx = Context(spark, root)
     store = fresh_warehouse(spark, "best-servers")
     refresh_maps(ctx, store, _months(first, last))

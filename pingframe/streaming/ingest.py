@@ -35,6 +35,19 @@ def feed_stream(spark: SparkSession, path: str, schema, glob: str | None = None,
     return reader.parquet(path)
 
 
+def landed_feed(spark: SparkSession, root: str, name: str) -> tuple[str, str | None]:
+    """Where to stream a landed feed from: path and file name filter.
+
+    A feed stored as a folder (of part files or of partitions) is streamed
+    from that folder; one stored as a single file, from the folder it lies in.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/{name}.parquet")
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.getFileStatus(path).isDirectory():
+        return f"{root}/{name}.parquet", None
+    return root, f"{name}.parquet"
+
+
 def flat_stream(ndt_raw: DataFrame, cf_raw: DataFrame) -> DataFrame:
     """Both feeds filtered and flattened (stateless), in one stacked shape."""
     return feeds.stack_feeds(feeds.ndt_flatten(feeds.ndt_quality_filter(ndt_raw)),
@@ -99,9 +112,8 @@ def incremental_ingest(spark: SparkSession, root: str) -> DataFrame:
     ctx = Context(spark, root)
     store = fresh_warehouse(spark, "stream-ingest")
     seed_existing(ctx, store)
-    run_incremental_ingest(ctx, store, ctx.landed.root, ctx.landed.root,
-                           f"{store.root}/checkpoints/ingest",
-                           ndt_glob="ndt_raw.parquet", cf_glob="cf_raw.parquet")
+    (ndt, ndt_glob), (cf, cf_glob) = (landed_feed(spark, ctx.landed.root, t) for t in ("ndt_raw", "cf_raw"))
+    run_incremental_ingest(ctx, store, ndt, cf, f"{store.root}/checkpoints/ingest", ndt_glob, cf_glob)
     return store.read(wh.FACTS)
 
 
@@ -142,6 +154,6 @@ def stream_starlink_countries(spark: SparkSession, root: str) -> DataFrame:
     landed feeds stream in."""
     store = fresh_warehouse(spark, "stream-countries")
     sink = f"{store.root}/tables/streamed_countries"
-    run_starlink_countries(spark, root, root, sink, f"{store.root}/checkpoints/countries",
-                           ndt_glob="ndt_raw.parquet", cf_glob="cf_raw.parquet")
+    (ndt, ndt_glob), (cf, cf_glob) = (landed_feed(spark, root, t) for t in ("ndt_raw", "cf_raw"))
+    run_starlink_countries(spark, ndt, cf, sink, f"{store.root}/checkpoints/countries", ndt_glob, cf_glob)
     return read_country_sink(spark, sink)

@@ -31,14 +31,16 @@ def _norm(v):
         return None
     if isinstance(v, bool):
         return v
-    if isinstance(v, (decimal.Decimal, float)):
-        f = float(v)
+    if isinstance(v, decimal.Decimal):
+        return v.normalize() + 0
+    if isinstance(v, float):
+        f = v
         if math.isnan(f):
             return "NaN"
         r = round(f, 4)
         return 0.0 if r == 0 else r
     if isinstance(v, int):
-        return float(v)
+        return decimal.Decimal(v)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -67,7 +69,7 @@ def _close(a, b, tol=2e-4) -> bool:
 
 
 def diff(spark_rows, duck: list[tuple]) -> tuple[list, list]:
-    """(rows only in Spark, rows only in DuckDB), tolerant of float noise."""
+    """(rows only in Spark, rows only in DuckDB), with tolerance for doubles only."""
     a, b = normalize(spark_rows), normalize(duck)
     only_a = list((a - b).elements())
     only_b = list((b - a).elements())

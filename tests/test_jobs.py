@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pingframe.constants import CF_SOURCE, NDT_SOURCE
 from pingframe.operators.facts import check_facts, pick_new_facts
-from pingframe.plans import ingest, servers, tables
+from pingframe.plans import feeds, ingest, servers, tables
 from pingframe.plans.context import Context
 from pingframe.plans.store import fresh_warehouse
 from pingframe.schemas import FACT_COLUMNS
@@ -206,3 +206,22 @@ def test_refresh_dimensions(spark, small):
     assert all(store.exists(t) for t in (wh.CITIES, wh.AIRPORTS, wh.ASNS))
     with pytest.raises(ValueError):
         tables.refresh_dimensions(ctx, store, ["roads"])
+
+
+def test_only_finished_days_are_loaded(spark, small):
+    for job in (ingest.ingest_day, ingest.ingest_day_starlink_only, ingest.backfill_range):
+        with pytest.raises(ValueError):
+            job(spark, small, "2099-01-01")
+
+
+def test_a_loaded_day_asked_for_alone_is_an_error(spark, small):
+    loaded = Context(spark, small).landed.table("ingest_ledger").first().processed_date
+    with pytest.raises(ValueError):
+        ingest.pending_dates(spark, small, loaded, loaded)
+    assert ingest.pending_dates(spark, small, loaded, loaded, skip_recorded=True).count() == 0
+
+
+def test_scan_by_time_covers_the_landed_span(spark, small):
+    lo, hi = Context(spark, small).feed_span()
+    open_range = feeds.scan_cf(spark, small, by="time").count()
+    assert open_range == feeds.scan_cf(spark, small, lo, hi, by="time").count()

@@ -70,3 +70,15 @@ def test_country_stream_restart(spark, data_root):
     expected = {r[0] for r in ndt.select("client.Geo.CountryCode").union(
         cf.select("clientCountry")).where(F.col("CountryCode").isNotNull()).distinct().collect()}
     assert set(got) == expected
+
+
+def test_streams_read_feeds_stored_as_files_folders_and_partitions(spark, data_root):
+    source = f"{data_root}/sf0.001"
+    base = tempfile.mkdtemp(prefix="pingframe-layouts-")
+    for name in ("ndt_raw", "cf_raw"):
+        rows = spark.read.parquet(f"{source}/{name}.parquet").repartition(3)
+        rows.write.parquet(f"{base}/parts/{name}.parquet")
+        rows.write.partitionBy("date").parquet(f"{base}/dated/{name}.parquet")
+    found = [sorted(r.country_code for r in streams.stream_starlink_countries(spark, root).collect())
+             for root in (source, f"{base}/parts", f"{base}/dated")]
+    assert found[0] and found[0] == found[1] == found[2]
