@@ -84,7 +84,8 @@ def train(docs: DataFrame, key: str = "doc_id", text: str = "text"):
     ordinary = (paragraphs(sample, key, text).filter(F.col("passage").isNotNull() & ~F.col("passage").rlike(CUES))
                 .select(F.lit(0.0).alias("label"), "passage"))
     held = F.pmod(F.xxhash64("passage"), F.lit(5)) == 0
-    examples = _vectors(known.unionByName(ordinary.filter(~held))).select("label", "features").checkpoint()
+    # The sample is bounded, and every training step is a job: few tasks serve it best.
+    examples = _vectors(known.unionByName(ordinary.filter(~held))).select("label", "features").coalesce(2).checkpoint()
     model = LogisticRegression(regParam=1e-3, maxIter=50, family="multinomial").fit(examples)
     known_odds = F.array_max(F.slice(vector_to_array("probability"), 2, len(families)))
     doubt = (model.transform(_vectors(ordinary.filter(held))).agg(F.percentile_approx(known_odds, 0.999)).first()[0])
