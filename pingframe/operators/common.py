@@ -43,7 +43,7 @@ def smallest_per_key(df: DataFrame, keys: list[str], order: list[Column | str],
     """One row per key: the one whose `order` values, compared left to right
     with NULL lowest, are smallest.
 
-    Runs as a hash aggregate with map-side partial minimums, so a key with many
+    Runs as an aggregate with map-side partial minimums, so a key with many
     copies never has to be gathered in one place.
     """
     keep = keep if keep is not None else [c for c in df.columns if c not in keys]

@@ -13,7 +13,7 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # MIN/MAX/COUNT without filters are answered from Parquet footers.
+    # Only for tables read through the newer (V2) file source.
     "spark.sql.parquet.aggregatePushdown": "true",
 }
 
