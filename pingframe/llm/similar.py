@@ -25,7 +25,12 @@ from pingframe.operators.common import lookup
 SHARE = 75
 # Shingles whose frequencies one task counts, and shingles sent at a time.
 COUNTED_TOGETHER, SENT_TOGETHER = 2_000_000, 1_000_000
-# Documents compared at once are at most two blocks of this size.
+# One in so many occurrences is looked at to find the most common shingles,
+# which need so many hits there; no more than MOST_COMMON are treated as such.
+LOOKED_AT, COMMON_HITS, MOST_COMMON = 1_000, 16, 1_000_000
+# More holders than any counted shingle has.
+ALL_OVER = 1 << 40
+# Documents compared at once are about two blocks of this size.
 BLOCK = 512
 
 
@@ -49,14 +54,36 @@ def _profile(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(measure, "key long, size long, digest_a long, digest_b long")
 
 
+def _most_common(docs: DataFrame) -> np.ndarray:
+    """The shingles held by the most documents, sorted.
+
+    They are found among one in LOOKED_AT occurrences. Which ones are found
+    decides only how shingles are counted, never which documents link.
+    """
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
+            for row, tokens in shingle_sets(batch.column(1)):
+                seen = tokens[mix(tokens ^ mix(keys[row:row + 1])) % np.uint64(LOOKED_AT) == 0]
+                if len(seen):
+                    yield pa.RecordBatch.from_arrays([pa.array(seen.view(np.int64))], names=["token"])
+
+    hits = docs.mapInArrow(look, "token long").groupBy("token").agg(F.count(F.lit(1)).alias("hits"))
+    most = hits.filter(F.col("hits") >= COMMON_HITS).orderBy(F.desc("hits"), "token").limit(MOST_COMMON)
+    return np.sort(most.select("token").toPandas()["token"].to_numpy(dtype=np.int64).view(np.uint64))
+
+
 def _shared_shingles(docs: DataFrame, total: int) -> DataFrame:
     """key, size, token and holders for the shingles that several documents hold.
 
     Shingles travel packed, thousands to a row, to the task that counts their
     part of the hash space. Within a part 32 bits tell them apart; the few
-    that collide only seem more frequent than they are.
+    that collide only seem more frequent than they are. The most common ones
+    are not counted but put last, ALL_OVER; they are spread over parts of their
+    own by where they come from, so that no task gets all holders of one.
     """
     bits = max(4, int(total // COUNTED_TOGETHER).bit_length())
+    common = docs.sparkSession.sparkContext.broadcast(_most_common(docs))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, sets, held = [], [], 0
@@ -76,10 +103,15 @@ def _shared_shingles(docs: DataFrame, total: int) -> DataFrame:
         sizes = np.array([len(s) for s in sets], dtype=np.int64)
         tokens, owner = np.concatenate(sets), np.repeat(np.arange(len(sets), dtype=np.int32), sizes)
         part = (tokens >> np.uint64(64 - bits)).astype(np.int64)
+        short = (tokens >> np.uint64(32 - bits)).astype(np.uint32)
+        if len(common.value):
+            number = np.minimum(np.searchsorted(common.value, tokens), len(common.value) - 1)
+            everywhere = common.value[number] == tokens
+            short[everywhere] = number[everywhere]
+            part[everywhere] = (1 << bits) + int(mix(np.array(keys[:1], dtype=np.int64).view(np.uint64))[0] >> np.uint64(64 - bits))
         order = np.argsort(part, kind="stable")
-        tokens = (tokens >> np.uint64(32 - bits)).astype(np.uint32)[order]
-        owner = owner[order]
-        bounds = np.searchsorted(part[order], np.arange((1 << bits) + 1))
+        tokens, owner = short[order], owner[order]
+        bounds = np.searchsorted(part[order], np.arange((2 << bits) + 1))
         rows = [(p, tokens[a:b].tobytes(), owner[a:b].tobytes()) for p, (a, b) in enumerate(zip(bounds, bounds[1:])) if b > a]
         who, size = np.array(keys, dtype=np.int64).tobytes(), sizes.tobytes()
         return pa.RecordBatch.from_arrays(
@@ -94,6 +126,9 @@ def _shared_shingles(docs: DataFrame, total: int) -> DataFrame:
         owners, tokens = column("owners", np.int32), np.concatenate(column("tokens", np.uint32))
         keys = np.concatenate([k[o] for k, o in zip(column("keys", np.int64), owners)])
         sizes = np.concatenate([s[o] for s, o in zip(column("sizes", np.int64), owners)])
+        if table.column("part")[0].as_py() >= 1 << bits:
+            return pa.table({"key": keys, "size": sizes, "token": (np.int64(1 << bits) << 32) | tokens.astype(np.int64),
+                             "holders": np.full(len(keys), ALL_OVER)})
         order = np.argsort(tokens, kind="stable")
         ranked = tokens[order]
         starts = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1]))
@@ -175,9 +210,10 @@ def _verified_links(docs: DataFrame, clusters: DataFrame) -> DataFrame:
     Clusters are compared in pairs of blocks, each of which sees every pair of
     its documents and returns one link per document at most.
     """
-    place = F.row_number().over(Window.partitionBy("component").orderBy("node")) - 1
-    blocks = (clusters.withColumn("block", F.floor(place / BLOCK).cast("int"))
-              .withColumn("last", F.max("block").over(Window.partitionBy("component"))))
+    large = lookup(clusters.groupBy("component").agg(F.floor(F.count(F.lit(1)) / BLOCK).cast("int").alias("last"))
+                   .filter(F.col("last") > 0))
+    blocks = (clusters.join(large, "component", "left").withColumn("last", F.coalesce("last", F.lit(0)))
+              .withColumn("block", F.pmod(F.xxhash64("node"), F.col("last") + 1).cast("int")))
     partner = F.when(F.col("last") == 0, F.array(F.lit(0))).otherwise(
         F.array_remove(F.sequence(F.lit(0), F.col("last")), F.col("block")))
     rows = (docs.join(lookup(blocks), docs["key"] == F.col("node"))
