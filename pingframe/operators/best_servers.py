@@ -11,6 +11,8 @@ no skewed city is ever gathered as raw rows.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +33,13 @@ def _in_months(year: Column, month: Column, months: list[tuple[int, int]]) -> Co
     return idx.isin([y * 12 + m - 1 for y, m in months])
 
 
+def _month_bounds(months: list[tuple[int, int]]) -> tuple[dt.date, dt.date]:
+    """The first day of the earliest month and the day after the latest one:
+    literal bounds prune the scan, which functions of a day do not."""
+    (y, m), (end_y, end_m) = min(months), max(months)
+    return dt.date(y, m, 1), dt.date(end_y + end_m // 12, end_m % 12 + 1, 1)
+
+
 def ndt_latency_samples(ndt: DataFrame, cohorts: DataFrame,
                         months: list[tuple[int, int]]) -> DataFrame:
     """First-feed rows feeding selection: month by landing day, client city and
@@ -40,8 +49,10 @@ def ndt_latency_samples(ndt: DataFrame, cohorts: DataFrame,
     each.
     """
     throughput = F.col("a.MeanThroughputMbps")
+    first, end = _month_bounds(months)
     rows = ndt.where(
-        _in_months(F.year("date"), F.month("date"), months)
+        (F.col("date") >= F.lit(first)) & (F.col("date") < F.lit(end))
+        & _in_months(F.year("date"), F.month("date"), months)
         & filled(F.col("client.Geo.City")) & filled(F.col("client.Geo.CountryCode"))
         & throughput.isNotNull() & (throughput != F.lit(0.0)))
     joined = rows.join(cohorts.withColumnRenamed("asn", "_asn"),
@@ -70,8 +81,10 @@ def cf_latency_samples(cf: DataFrame, cohorts: DataFrame,
     last day's 00:00), client city, country and PoP given; unrounded medians
     of the loaded latencies (ms). No quality filter."""
     ts = F.col("measurementTime")
+    first, end = _month_bounds(months)
     rows = cf.where(
-        _in_months(F.year(ts), F.month(ts), months) & cf_month_window(ts)
+        (ts >= F.lit(first).cast("timestamp")) & (ts < F.lit(end).cast("timestamp"))
+        & _in_months(F.year(ts), F.month(ts), months) & cf_month_window(ts)
         & filled(F.col("clientCity")) & filled(F.col("clientCountry"))
         & filled(F.col("serverPoP")))
     joined = rows.join(cohorts.withColumnRenamed("asn", "_asn"),

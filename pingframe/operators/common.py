@@ -41,17 +41,17 @@ def lookup(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
 def smallest_per_key(df: DataFrame, keys: list[str], order: list[Column | str],
                      keep: list[str] | None = None) -> DataFrame:
     """One row per key: the one whose `order` values, compared left to right
-    with NULL lowest, are smallest.
+    with NULL lowest, are smallest. Columns named in `order` travel once.
 
     Runs as an aggregate with map-side partial minimums, so a key with many
     copies never has to be gathered in one place.
     """
     keep = keep if keep is not None else [c for c in df.columns if c not in keys]
-    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    packed = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order_cols)],
-                      F.struct(*[F.col(c) for c in keep]).alias("_row"))
+    named = {c for c in order if isinstance(c, str)}
+    packed = F.struct(*[F.col(c) if isinstance(c, str) else c.alias(f"_o{i}") for i, c in enumerate(order)],
+                      *[F.col(c) for c in keep if c not in named])
     return (df.groupBy(*keys).agg(F.min(packed).alias("_m"))
-            .select(*keys, *[F.col(f"_m._row.{c}").alias(c) for c in keep]))
+            .select(*keys, *[F.col(f"_m.{c}").alias(c) for c in keep]))
 
 
 def rank_nulls_last(partition: list[str], order: str) -> Column:

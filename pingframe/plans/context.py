@@ -17,15 +17,24 @@ from pyspark.sql import functions as F
 
 from pingframe.operators import networks, places, validation
 from pingframe.operators.common import lookup
+from pingframe.sources import warehouse as wh
 from pingframe.sources.landed import Landed
 
 
 class Context:
-    """Landed tables plus the lookups the jobs derive from them."""
+    """Landed tables plus the lookups the jobs derive from them.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With a warehouse, the lookups and maps stored in it are used as they are,
+    and only those it lacks are derived.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, store: wh.Warehouse | None = None):
         self.spark = spark
         self.landed = Landed(spark, root)
+        self.store = store
+
+    def _stored(self, name: str) -> DataFrame | None:
+        return self.store.read(name) if self.store is not None and self.store.exists(name) else None
 
     # --------------------------------------------------------------- feeds
     def ndt(self) -> DataFrame:
@@ -52,7 +61,7 @@ class Context:
 
     @cached_property
     def asn_table(self) -> DataFrame:
-        return lookup(self.asn_split[0])
+        return lookup(self._stored(wh.ASNS) or self.asn_split[0])
 
     def starlink_countries(self, first=None, last=None, include_last_day=False) -> DataFrame:
         if first is None or last is None:
@@ -67,7 +76,7 @@ class Context:
 
     @cached_property
     def countries(self) -> DataFrame:
-        return lookup(self.country_split[0])
+        return lookup(self._stored(wh.COUNTRIES) or self.country_split[0])
 
     @cached_property
     def top_asns(self) -> DataFrame:
@@ -100,7 +109,7 @@ class Context:
 
     @cached_property
     def city_table(self) -> DataFrame:
-        return lookup(self.city_split[0])
+        return lookup(self._stored(wh.CITIES) or self.city_split[0])
 
     @cached_property
     def client_index(self) -> DataFrame:
@@ -124,7 +133,7 @@ class Context:
 
     @cached_property
     def airport_table(self) -> DataFrame:
-        return lookup(self.airport_split[0])
+        return lookup(self._stored(wh.AIRPORTS) or self.airport_split[0])
 
     # ---------------------------------------------------------------- maps
     @cached_property
@@ -133,11 +142,12 @@ class Context:
 
     @cached_property
     def ndt_map(self) -> DataFrame:
-        return self.ndt_map_split[0]
+        return self._stored(wh.NDT_MAP) or self.ndt_map_split[0]
 
     @cached_property
     def cf_map(self) -> DataFrame:
-        return validation.clean_cf_server_map(self.landed.table("cf_server_snapshot"))
+        return (self._stored(wh.CF_MAP)
+                or validation.clean_cf_server_map(self.landed.table("cf_server_snapshot")))
 
     @cached_property
     def ndt_sets(self) -> tuple[DataFrame, ...]:

@@ -16,25 +16,34 @@ from pyspark.sql import functions as F
 from pingframe.operators import facts, feeds
 from pingframe.plans.context import Context
 from pingframe.schemas import FEED_FLAT_COLUMNS
+from pingframe.sources.feeds import between_days
 
 
 class Flows:
     """Staged, validated and standardized rows of both feeds for some days."""
 
     def __init__(self, ctx: Context, days: DataFrame | dt.date | None = None,
-                 starlink_only: bool = False, materialize: bool = False):
+                 starlink_only: bool = False, materialize: bool = False,
+                 span: tuple[dt.date, dt.date] | None = None, counted: bool = False):
         """`materialize` checkpoints each feed's marked staging rows once, so a
-        job that writes facts, rejects and counts scans the raw feed once."""
+        job that writes facts, rejects and counts scans the raw feed once;
+        `counted` does so with the standardized rows, for jobs that both count
+        and load them. `span` is the first and last of several days: literal
+        bounds prune the scan, which a join with the days does not."""
         self.ctx = ctx
         self.days = days
         self.starlink_only = starlink_only
         self.materialize = materialize
+        self.span = span
+        self.counted = counted
 
     def _restrict(self, raw: DataFrame) -> DataFrame:
         if self.days is None:
             return raw
         if isinstance(self.days, dt.date):
             return raw.where(F.col("date") == F.lit(self.days))
+        if self.span is not None:
+            raw = between_days(raw, *self.span)
         # One row per requested day: bounded by the length of the range.
         return raw.join(F.broadcast(self.days.select(F.col("pending_date").alias("date"))),
                         "date", "left_semi")
@@ -75,13 +84,15 @@ class Flows:
 
     @cached_property
     def _ndt_marked(self) -> DataFrame:
-        return facts.ndt_standardized(self.ndt_stage[0], self.ctx.ndt_sets,
+        rows = facts.ndt_standardized(self.ndt_stage[0], self.ctx.ndt_sets,
                                       self.ctx.client_index, self.ctx.server_index)
+        return rows.checkpoint() if self.counted else rows
 
     @cached_property
     def _cf_marked(self) -> DataFrame:
-        return facts.cf_standardized(self.cf_stage[0], self.ctx.cf_sets,
+        rows = facts.cf_standardized(self.cf_stage[0], self.ctx.cf_sets,
                                      self.ctx.client_index, self.ctx.airport_table)
+        return rows.checkpoint() if self.counted else rows
 
     def ndt_marked(self) -> DataFrame:
         return self._ndt_marked

@@ -15,7 +15,7 @@ from pingframe.operators.facts import pick_new_facts
 from pingframe.plans.args import as_day, past_day, past_range
 from pingframe.plans.context import Context
 from pingframe.plans.flows import Flows
-from pingframe.plans.store import fresh_warehouse
+from pingframe.plans.store import open_warehouse
 from pingframe.schemas import FACT_COLUMNS
 from pingframe.sources import warehouse as wh
 
@@ -58,10 +58,10 @@ def pending_dates(spark: SparkSession, root: str, first: str | dt.date | None =
 # ------------------------------------------------------------ warehouse
 
 def seed_existing(ctx: Context, store: wh.Warehouse) -> None:
-    """Adopt the landed fact table and ledger as the warehouse's stored state,
-    when it has none yet."""
+    """Adopt the landed fact table (read in place) and ledger as the warehouse's
+    stored state, when it has none yet."""
     if not store.exists(wh.FACTS):
-        store.append_facts(ctx.landed.table("telemetry_store"))
+        store.adopt_facts(ctx.landed.path("telemetry_store"))
     if not store.exists(wh.LEDGER):
         store.append_ledger(ctx.landed.table("ingest_ledger"))
 
@@ -71,18 +71,22 @@ def _recorded(store: wh.Warehouse, day: dt.date) -> bool:
 
 
 def load_days(ctx: Context, store: wh.Warehouse, days: DataFrame | dt.date,
-              starlink_only: bool = False, flows: Flows | None = None) -> None:
+              starlink_only: bool = False, flows: Flows | None = None,
+              span: tuple[dt.date, dt.date] | None = None) -> None:
     """Append the new tests of the given landing days, then record the days.
+    `span` is the first and last day, needed when there are several.
 
-    Facts are written before the ledger, and only ids not yet stored are
-    appended, so a rerun, or a restart after a stop, ends in the same tables.
+    Facts are written before the ledger, and only ids, rejects and days not yet
+    stored are appended, so a rerun, or a restart after a stop, ends in the
+    same tables.
     """
-    flows = flows or Flows(ctx, days, starlink_only, materialize=True)
+    span = span or (days, days)
+    flows = flows or Flows(ctx, days, starlink_only, materialize=True, span=span)
     checked = flows.checked().checkpoint(eager=True)
-    store.write_rejects(wh.FACTS, checked.where(~F.col("accepted")))
+    store.add_rejects(wh.FACTS, checked.where(~F.col("accepted")), "source_date", *span)
     for feed, (_, rejected) in ((NDT_SOURCE, flows.ndt_stage), (CF_SOURCE, flows.cf_stage)):
-        store.write_rejects(f"staged_{'ndt' if feed == NDT_SOURCE else 'cf'}",
-                            rejected.withColumn("data_source", F.lit(feed)))
+        store.add_rejects(f"staged_{'ndt' if feed == NDT_SOURCE else 'cf'}",
+                          rejected.withColumn("data_source", F.lit(feed)), "date", *span)
     accepted = checked.where(F.col("accepted")).drop("accepted", "reasons")
     fresh = pick_new_facts(accepted, store.read(wh.FACTS)).checkpoint(eager=True)
     store.append_facts(fresh)
@@ -90,7 +94,9 @@ def load_days(ctx: Context, store: wh.Warehouse, days: DataFrame | dt.date,
         ledger_rows = ctx.spark.range(1).select(F.lit(days).alias("processed_date"))
     else:
         ledger_rows = days.select(F.col("pending_date").alias("processed_date"))
-    store.append_ledger(ledger_rows)
+    # The ledger holds one row per loaded day, so it stays small.
+    store.append_ledger(ledger_rows.join(F.broadcast(store.read(wh.LEDGER)), "processed_date", "left_anti")
+                        .checkpoint())
 
 
 def ingest_one_day(ctx: Context, store: wh.Warehouse, day: dt.date, force: bool = False,
@@ -99,7 +105,7 @@ def ingest_one_day(ctx: Context, store: wh.Warehouse, day: dt.date, force: bool
     store the day's per-feed stage counts. True when the day was loaded."""
     if _recorded(store, day) and not force:
         return False
-    flows = Flows(ctx, day, starlink_only, materialize=True)
+    flows = Flows(ctx, day, starlink_only, materialize=True, counted=True)
     counts = stage_counts_frame(ctx, store.read(wh.FACTS), day, starlink_only, flows)
     counts.withColumn("processed_date", F.lit(day)).write.mode("append").parquet(
         store.audit_path("stage_counts"))
@@ -116,42 +122,44 @@ def backfill(ctx: Context, store: wh.Warehouse, first: dt.date, last: dt.date,
     without rows.
     """
     pending = pending_days(ctx.spark, store.read(wh.LEDGER), first, last).checkpoint(eager=True)
-    load_days(ctx, store, pending, starlink_only)
+    load_days(ctx, store, pending, starlink_only, span=(first, last))
 
 
-def _ingest_query(spark, root, day, force, starlink_only, label) -> DataFrame:
-    ctx = Context(spark, root)
-    store = fresh_warehouse(spark, label)
+def _ingest_query(spark, root, day, force, starlink_only, label, warehouse) -> DataFrame:
+    store = open_warehouse(spark, label, warehouse)
+    ctx = Context(spark, root, store)
     seed_existing(ctx, store)
     ingest_one_day(ctx, store, past_day(day or DEFAULT_DAY), force, starlink_only)
     return store.read(wh.FACTS)
 
 
 def ingest_day(spark: SparkSession, root: str, day: str | dt.date | None = None,
-               force: bool = False) -> DataFrame:
+               force: bool = False, warehouse: str | None = None) -> DataFrame:
     """Load one finished day of both feeds for the studied networks; returns
-    the fact table afterwards."""
-    return _ingest_query(spark, root, day, force, False, "ingest-day")
+    the fact table afterwards. Given a warehouse folder, the load continues
+    from the tables, lookups and maps stored there."""
+    return _ingest_query(spark, root, day, force, False, "ingest-day", warehouse)
 
 
 def ingest_day_starlink_only(spark: SparkSession, root: str, day: str | dt.date | None = None,
-                             force: bool = False) -> DataFrame:
+                             force: bool = False, warehouse: str | None = None) -> DataFrame:
     """Load one finished day of satellite-network tests only."""
-    return _ingest_query(spark, root, day, force, True, "ingest-day-starlink")
+    return _ingest_query(spark, root, day, force, True, "ingest-day-starlink", warehouse)
 
 
 def backfill_range(spark: SparkSession, root: str, first: str | dt.date | None = None,
                    last: str | dt.date | None = None,
-                   starlink_only: bool = False) -> DataFrame:
+                   starlink_only: bool = False, warehouse: str | None = None) -> DataFrame:
     """Load every unprocessed day of [first, last] (default: the feeds' span).
-    Only finished days can be loaded."""
-    ctx = Context(spark, root)
+    Only finished days can be loaded. Given a warehouse folder, the load
+    continues from the tables, lookups and maps stored there."""
+    store = open_warehouse(spark, "backfill", warehouse)
+    ctx = Context(spark, root, store)
     a, b = as_day(first), as_day(last)
     if a is None or b is None:
         lo, hi = ctx.feed_span()
         a, b = a or lo, b or hi
     a, b = past_range(a, b)
-    store = fresh_warehouse(spark, "backfill")
     seed_existing(ctx, store)
     backfill(ctx, store, a, b, starlink_only)
     return store.read(wh.FACTS)
@@ -165,7 +173,7 @@ def backfilled_facts(ctx: Context, first: dt.date | None = None,
         first, last = first or lo, last or hi
     stored = ctx.landed.table("telemetry_store").select(*FACT_COLUMNS)
     pending = pending_days(ctx.spark, ctx.landed.table("ingest_ledger"), first, last)
-    fresh = pick_new_facts(Flows(ctx, pending).accepted(), stored)
+    fresh = pick_new_facts(Flows(ctx, pending, span=(first, last)).accepted(), stored)
     return stored.unionByName(fresh)
 
 
@@ -222,5 +230,5 @@ def stage_counts(spark: SparkSession, root: str, day: str | dt.date | None = Non
     ctx = Context(spark, root)
     stored = ctx.landed.table("telemetry_store").select("uuid")
     day = as_day(day) or DEFAULT_DAY
-    flows = Flows(ctx, day, starlink_only, materialize=True)
+    flows = Flows(ctx, day, starlink_only, materialize=True, counted=True)
     return stage_counts_frame(ctx, stored, day, starlink_only, flows)

@@ -14,12 +14,6 @@ from pingframe.plans.context import Context
 from pingframe.plans.ingest import backfilled_facts
 
 
-def _stored_facts(ctx: Context) -> DataFrame:
-    """The fact table a default backfill leaves, written once to the shared
-    checkpoint folder, as a stored table would be read by several branches."""
-    return backfilled_facts(ctx).checkpoint(eager=True)
-
-
 def _periodized(facts: DataFrame) -> DataFrame:
     return facts.withColumns({
         "cohort": cohort_of(F.col("asn")),
@@ -41,11 +35,11 @@ def _null_safe_join(a: DataFrame, b: DataFrame, keys: list[str]) -> DataFrame:
 def cohort_comparison_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Satellite against terrestrial per country, month and source: tests and
     continuous medians of speed and latency."""
-    facts = _periodized(_stored_facts(Context(spark, root)))
+    facts = _periodized(backfilled_facts(Context(spark, root)))
     keys = ["client_country_code", "year", "month", "data_source", "cohort"]
     measures = {"dl_mbps": "download_throughput_mbps", "ul_mbps": "upload_throughput_mbps",
                 "dl_ms": "download_latency_ms", "ul_ms": "upload_latency_ms"}
-    counts = value_counts(facts, keys, measures)
+    counts = value_counts(facts, keys, measures).checkpoint()
     # 1-unit rank buckets: at most 100,000 distinct 5-decimal values each.
     medians = pivot_measures(percentile_from_counts(counts, keys, 0.5), keys, "value_at_q", {
         "dl_mbps": "median_download_mbps", "ul_mbps": "median_upload_mbps",
@@ -60,10 +54,10 @@ def cohort_comparison_monthly(spark: SparkSession, root: str) -> DataFrame:
 def city_server_latency_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per client city, server and month: tests, lowest and median download
     latency of the stored tests."""
-    facts = _periodized(_stored_facts(Context(spark, root)))
+    facts = _periodized(backfilled_facts(Context(spark, root)))
     keys = ["cohort", "year", "month", "client_country_code", "client_city",
             "server_country_code", "server_city"]
-    counts = value_counts(facts, keys, {"dl": "download_latency_ms"})
+    counts = value_counts(facts, keys, {"dl": "download_latency_ms"}).checkpoint()
     medians = pivot_measures(percentile_from_counts(counts, keys, 0.5), keys, "value_at_q",
                              {"dl": "median_download_latency_ms"})
     base = counts.groupBy(*keys).agg(F.sum("copies").alias("tests"),

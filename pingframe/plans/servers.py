@@ -10,7 +10,7 @@ from pingframe.functions import month_index
 from pingframe.operators import best_servers as bs
 from pingframe.plans.args import month_range
 from pingframe.plans.context import Context
-from pingframe.plans.store import fresh_warehouse
+from pingframe.plans.store import open_warehouse
 from pingframe.sources import warehouse as wh
 
 DEFAULT_FIRST_MONTH = "2024-01"
@@ -127,15 +127,19 @@ def stored_maps(store: wh.Warehouse) -> DataFrame:
     return ndt.unionByName(cf)
 
 
-def refresh_best_servers(spark: SparkSession, root: str, first=None, last=None) -> DataFrame:
-    """Recompute and store both feeds' maps for every month of [first, last]
-    and export them. One month given alone is the whole range."""
+def requested_months(first=None, last=None) -> list[tuple[int, int]]:
+    """The months of [first, last]. One month given alone is the whole range."""
     if first is None and last is None:
         first, last = DEFAULT_FIRST_MONTH, DEFAULT_LAST_MONTH
-    first, last = first or last, last or first
-    ctx = Context(spark, root)
-    store = fresh_warehouse(spark, "best-servers")
-    refresh_maps(ctx, store, _months(first, last))
+    return _months(first or last, last or first)
+
+
+def refresh_best_servers(spark: SparkSession, root: str, first=None, last=None,
+                         warehouse: str | None = None) -> DataFrame:
+    """Recompute and store both feeds' maps for every requested month and
+    export them; in the given warehouse folder, other months stay."""
+    store = open_warehouse(spark, "best-servers", warehouse)
+    refresh_maps(Context(spark, root, store), store, requested_months(first, last))
     return stored_maps(store)
 
 

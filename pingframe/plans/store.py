@@ -1,4 +1,4 @@
-"""Warehouses for job runs, below the shared checkpoint folder."""
+"""Warehouses for job runs."""
 
 from __future__ import annotations
 
@@ -9,5 +9,11 @@ from pingframe.sources.warehouse import Warehouse
 
 
 def fresh_warehouse(spark: SparkSession, label: str) -> Warehouse:
-    """An empty warehouse in a new folder of its own."""
+    """An empty warehouse in a new folder below the shared checkpoint folder."""
     return Warehouse(spark, new_run_dir(spark, label))
+
+
+def open_warehouse(spark: SparkSession, label: str, folder: str | None = None) -> Warehouse:
+    """The warehouse in `folder`, continuing from what earlier runs stored
+    there; without a folder, a fresh one."""
+    return Warehouse(spark, folder) if folder else fresh_warehouse(spark, label)

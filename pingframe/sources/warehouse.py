@@ -6,14 +6,16 @@ and time so that Parquet statistics skip row groups for country or network
 filters. Lookups and maps are replaced whole: each replacement is written as a
 new version folder, and only once it is complete is a row naming it appended
 to a small pointer table, so readers never see a partial table and nothing
-is deleted. Exports are versioned the same way. One writer at a time is
-assumed.
+is deleted. Exports are versioned the same way. A landed fact table can be the first part of
+the stored one; it is read in place. One writer at a time is assumed.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,7 +99,8 @@ class Warehouse:
             if version is None:
                 raise FileNotFoundError(f"table {name} does not exist in {self.root}")
             return f"{self.root}/tables/{name}/version={version}"
-        return f"{self.root}/tables/{name}"
+        generation = self._current("generations", name)
+        return f"{self.root}/tables/{name}-{generation}" if generation else f"{self.root}/tables/{name}"
 
     def rejects_path(self, name: str) -> str:
         return f"{self.root}/rejects/{name}"
@@ -108,17 +111,39 @@ class Warehouse:
     def exists(self, name: str) -> bool:
         if name in VERSIONED:
             return self._current("tables", name) is not None
+        return self._holds_files(self.path(name)) or (
+            name == FACTS and self._current("landed", FACTS) is not None)
+
+    def _holds_files(self, path: str) -> bool:
         try:
-            self.spark.read.parquet(self.path(name)).schema
+            self.spark.read.parquet(path).schema
             return True
         except AnalysisException:
             return False
 
     def read(self, name: str) -> DataFrame:
-        df = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
         if name == FACTS:
-            df = df.select(*schemas.FACT_COLUMNS)
-        return df
+            return self._read_facts()
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+
+    def _read_facts(self) -> DataFrame:
+        """The landed part, if any, and the appended rows."""
+        landed, appended = self._current("landed", FACTS), self.path(FACTS)
+        parts = [self.spark.read.schema(SCHEMAS[FACTS]).parquet(p).select(*schemas.FACT_COLUMNS)
+                 for p in (landed, appended) if p and self._holds_files(p)]
+        return reduce(DataFrame.unionByName, parts) if parts else self.spark.createDataFrame([], schemas.FACTS)
+
+    def adopt_facts(self, path: str) -> None:
+        """Make the fact table landed at `path` the first part of the stored one."""
+        self._commit("landed", FACTS, path)
+
+    def empty(self, name: str) -> None:
+        """Start an append-only table anew; its earlier files stay unread."""
+        self._commit("generations", name, self._new_version())
+        if name == FACTS:
+            self._commit("landed", FACTS, "")
+        else:
+            self.spark.createDataFrame([], SCHEMAS[name]).write.parquet(self.path(name))
 
     def row_count(self, name: str) -> DataFrame:
         """(table_name, row_count) of one table, 0 when it does not exist."""
@@ -196,5 +221,14 @@ class Warehouse:
     def write_rejects(self, name: str, rejected: DataFrame) -> None:
         rejected.write.mode("append").parquet(self.rejects_path(name))
 
+    def add_rejects(self, name: str, rejected: DataFrame, day: str, first: dt.date,
+                    last: dt.date) -> None:
+        """Append what landed from `first` to `last` (column `day`) and was
+        rejected, but for rows that an earlier run of these days has stored."""
+        if self._holds_files(self.rejects_path(name)):
+            stored = self.read_rejects(name).where(F.col(day).between(F.lit(first), F.lit(last)))
+            rejected = rejected.exceptAll(stored.select(*rejected.columns))
+        self.write_rejects(name, rejected)
+
     def read_rejects(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.rejects_path(name))

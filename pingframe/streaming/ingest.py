@@ -19,7 +19,7 @@ from pingframe.constants import CF_SOURCE, NDT_SOURCE, STARLINK_ASN
 from pingframe.operators import facts, feeds
 from pingframe.plans.context import Context
 from pingframe.plans.ingest import seed_existing
-from pingframe.plans.store import fresh_warehouse
+from pingframe.plans.store import open_warehouse
 from pingframe.schemas import CF_FLAT_COLUMNS, CF_RAW, FEED_FLAT_COLUMNS, NDT_FLAT_COLUMNS, NDT_RAW
 from pingframe.sources import warehouse as wh
 
@@ -106,11 +106,12 @@ def run_incremental_ingest(ctx: Context, store: wh.Warehouse, ndt_path: str, cf_
     return query
 
 
-def incremental_ingest(spark: SparkSession, root: str) -> DataFrame:
+def incremental_ingest(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Stream both landed feeds into a warehouse holding the landed facts;
-    returns the fact table after all landed data is processed."""
-    ctx = Context(spark, root)
-    store = fresh_warehouse(spark, "stream-ingest")
+    returns the fact table after all landed data is processed. Given the same
+    warehouse folder again, the stream resumes where it stopped."""
+    store = open_warehouse(spark, "stream-ingest", warehouse)
+    ctx = Context(spark, root, store)
     seed_existing(ctx, store)
     (ndt, ndt_glob), (cf, cf_glob) = (landed_feed(spark, ctx.landed.root, t) for t in ("ndt_raw", "cf_raw"))
     run_incremental_ingest(ctx, store, ndt, cf, f"{store.root}/checkpoints/ingest", ndt_glob, cf_glob)
@@ -118,28 +119,34 @@ def incremental_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def starlink_country_stream(ndt_raw: DataFrame, cf_raw: DataFrame) -> DataFrame:
-    """Countries of satellite-network tests, each emitted once.
-
-    The deduplication state holds one key per country seen, so it stays
-    bounded by the number of countries.
-    """
+    """The country of every satellite-network test."""
     a = (ndt_raw.where(F.col("client.Network.ASNumber") == F.lit(STARLINK_ASN))
          .select(F.col("client.Geo.CountryCode").alias("country_code")))
     b = (cf_raw.where(F.col("clientASN") == F.lit(STARLINK_ASN))
          .select(F.col("clientCountry").alias("country_code")))
-    return (a.unionByName(b).where(F.col("country_code").isNotNull())
-            .dropDuplicates(["country_code"]))
+    return a.unionByName(b).where(F.col("country_code").isNotNull())
 
 
 def run_starlink_countries(spark: SparkSession, ndt_path: str, cf_path: str, sink: str,
                            checkpoint: str, ndt_glob: str | None = None,
                            cf_glob: str | None = None,
                            max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Add the countries of newly landed tests to `sink`, then stop.
+
+    A batch is reduced to its distinct countries before anything is shuffled,
+    and those already stored are left out, so a replayed batch adds nothing.
+    """
+    def add_unseen(batch: DataFrame, batch_id: int) -> None:
+        known = F.broadcast(read_country_sink(batch.sparkSession, sink))
+        fresh = batch.distinct().join(known, "country_code", "left_anti").checkpoint()
+        fresh.coalesce(1).write.mode("append").parquet(sink)
+
+    spark.createDataFrame([], "country_code string").write.mode("append").parquet(sink)
     stream = starlink_country_stream(
         feed_stream(spark, ndt_path, NDT_RAW, ndt_glob, max_files_per_trigger),
         feed_stream(spark, cf_path, CF_RAW, cf_glob, max_files_per_trigger))
-    query = (stream.writeStream.format("parquet").outputMode("append")
-             .option("path", sink).option("checkpointLocation", checkpoint)
+    query = (stream.writeStream.foreachBatch(add_unseen)
+             .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
     return query
@@ -149,10 +156,10 @@ def read_country_sink(spark: SparkSession, sink: str) -> DataFrame:
     return spark.read.schema("country_code string").parquet(sink)
 
 
-def stream_starlink_countries(spark: SparkSession, root: str) -> DataFrame:
+def stream_starlink_countries(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """The set of countries with satellite-network tests, maintained as both
-    landed feeds stream in."""
-    store = fresh_warehouse(spark, "stream-countries")
+    landed feeds stream in; resumes in a warehouse folder given again."""
+    store = open_warehouse(spark, "stream-countries", warehouse)
     sink = f"{store.root}/tables/streamed_countries"
     (ndt, ndt_glob), (cf, cf_glob) = (landed_feed(spark, root, t) for t in ("ndt_raw", "cf_raw"))
     run_starlink_countries(spark, ndt, cf, sink, f"{store.root}/checkpoints/countries", ndt_glob, cf_glob)

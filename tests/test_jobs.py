@@ -79,7 +79,7 @@ def test_daily_load_rerun_adds_nothing(spark, small):
     assert facts_of(store) == first
     assert len({r[0] for r in first}) == len(first)
     ledger = [r.processed_date for r in store.read(wh.LEDGER).collect()]
-    assert ledger.count(day) == 2
+    assert ledger.count(day) == 1
     counts = spark.read.parquet(store.audit_path("stage_counts"))
     assert counts.where(F.col("processed_date") == F.lit(day)).count() == 4
 
@@ -202,10 +202,59 @@ def test_calendar_periods(spark):
 def test_refresh_dimensions(spark, small):
     ctx = Context(spark, small)
     store = fresh_warehouse(spark, "test-dimensions")
-    tables.refresh_dimensions(ctx, store, ["asn", "cities", "airport"])
+    tables.replace_dimensions(ctx, store, ["asn", "cities", "airport"])
     assert all(store.exists(t) for t in (wh.CITIES, wh.AIRPORTS, wh.ASNS))
     with pytest.raises(ValueError):
-        tables.refresh_dimensions(ctx, store, ["roads"])
+        tables.replace_dimensions(ctx, store, ["roads"])
+    rows = tables.refresh_dimensions(spark, small, ["airport"], store.root).groupBy("table_name").count().collect()
+    assert {r.table_name: r["count"] for r in rows} == {
+        t: store.read(t).count() for t in (wh.CITIES, wh.AIRPORTS, wh.ASNS)}
+
+
+def test_loads_continue_in_a_named_warehouse(spark, small):
+    folder = fresh_warehouse(spark, "test-continued").root
+    days = [dt.date(2024, 1, 15), dt.date(2024, 1, 16)]
+    first = {r.uuid for r in ingest.ingest_day(spark, small, days[0], warehouse=folder).collect()}
+    store = wh.Warehouse(spark, folder)
+
+    def state():
+        rejects = [store.read_rejects(n).count() for n in (wh.FACTS, "staged_ndt", "staged_cf")]
+        return facts_of(store), rejects, sorted(r.processed_date for r in store.read(wh.LEDGER).collect())
+
+    ingest.ingest_day(spark, small, days[1], warehouse=folder)
+    once = state()
+    assert first < {r[0] for r in once[0]} and set(days) <= set(once[2])
+    ingest.ingest_day(spark, small, days[0], force=True, warehouse=folder)
+    assert state() == once
+
+
+def test_loads_follow_refreshed_maps(spark, small):
+    folder = fresh_warehouse(spark, "test-refreshed").root
+    day = dt.date(2024, 3, 5)
+    facts = {r.uuid for r in tables.refresh_and_load(
+        spark, small, "2024-03", "2024-03", day, day, warehouse=folder).collect()}
+    store = wh.Warehouse(spark, folder)
+    assert store.read(wh.NDT_MAP).where("month = 3").count() > 0
+    unchecked = {r.uuid for r in ingest.backfill_range(spark, small, day, day).collect()}
+    # The landed maps end in February, so without a refresh nothing of March is removed.
+    assert facts <= unchecked
+    assert {r.uuid for r in spark.read.parquet(f"{small}/telemetry_store.parquet").collect()} <= facts
+
+
+def test_reset_empties_facts_and_ledger(spark, small):
+    folder = fresh_warehouse(spark, "test-reset").root
+    rows = {r.table_name: r.row_count for r in tables.bootstrap_tables(spark, small, True, folder).collect()}
+    assert rows[wh.FACTS] == rows[wh.LEDGER] == 0 and rows[wh.CITIES] > 0
+
+
+def test_month_and_day_bounds_reach_the_scan(spark, small):
+    def plan(df):
+        return df._jdf.queryExecution().executedPlan().toString()
+
+    samples = plan(servers.cf_latency_samples(spark, small, "2024-02", "2024-02"))
+    assert "GreaterThanOrEqual(measurementTime" in samples and "LessThan(measurementTime" in samples
+    samples = plan(servers.ndt_latency_samples(spark, small, "2024-02", "2024-02"))
+    assert "GreaterThanOrEqual(date" in samples and "LessThan(date" in samples
 
 
 def test_only_finished_days_are_loaded(spark, small):
