@@ -9,6 +9,9 @@ the paragraph also resembles a known notice of that family.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -40,8 +43,9 @@ NOTICES = (
     ("Proprietary", "Copyright. All rights reserved. No part of this publication may be reproduced without prior written permission."),
 )
 UNKNOWN = "unknown"
-# Every known notice holds one of these; paragraphs without any are unknown.
-CUES = r"(?i)licen[sc]e|copyright|permission|permitted|redistribut"
+# Every known notice holds one of these, in any case; paragraphs without any
+# are unknown.
+CUES = ("license", "licence", "copyright", "permission", "permitted", "redistribut")
 # Documents whose ordinary paragraphs train and calibrate the unknown class.
 FIT_DOCUMENTS = 500
 FEATURES = 1 << 14
@@ -49,6 +53,10 @@ FEATURES = 1 << 14
 RESEMBLANCE = 0.7
 
 
+def speaks_of_licensing(text: Column) -> Column:
+    return reduce(or_, [F.lower(text).contains(cue) for cue in CUES])
+
+
 def words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
 
@@ -80,8 +88,8 @@ def train(docs: DataFrame, key: str = "doc_id", text: str = "text"):
     # Each notice whole and with any one of its words left out.
     known = (tokens.withColumn("gap", F.explode(F.sequence(F.lit(-1), F.size("tokens") - 1)))
              .select("label", F.array_join(F.filter("tokens", lambda w, i: i != F.col("gap")), " ").alias("passage")))
-    sample = docs.select(key, text).orderBy(F.xxhash64(F.col(key)), key).limit(FIT_DOCUMENTS)
-    ordinary = (paragraphs(sample, key, text).filter(F.col("passage").isNotNull() & ~F.col("passage").rlike(CUES))
+    sample = docs.select(key, text).orderBy(F.xxhash64(F.col(key)), key).limit(FIT_DOCUMENTS).checkpoint()
+    ordinary = (paragraphs(sample, key, text).filter(F.col("passage").isNotNull() & ~speaks_of_licensing(F.col("passage")))
                 .select(F.lit(0.0).alias("label"), "passage"))
     held = F.pmod(F.xxhash64("passage"), F.lit(5)) == 0
     # The sample is bounded, and every training step is a job: few tasks serve it best.
@@ -101,15 +109,19 @@ def find_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     Repeated documents are reported as often as they occur.
     """
     model, families, least = train(docs, key, text)
-    told = paragraphs(docs, key, text).filter(F.col("passage").rlike(CUES))
-    judged = model.transform(_vectors(told))
-    number = F.col("prediction").cast("int")
+    told = (paragraphs(docs.filter(speaks_of_licensing(F.col(text))), key, text)
+            .filter(speaks_of_licensing(F.col("passage"))))
+    # Stored, so that the conditions below read the model's judgement instead
+    # of each working it out anew.
+    judged = (model.transform(_vectors(told))
+              .select("key", "paragraph", "passage", "words", F.col("prediction").cast("int").alias("number"),
+                      vector_to_array("probability").alias("chances")).checkpoint())
     closeness = [F.when(F.col("license") == family, F.size(F.array_intersect("words", known)) / F.size(known))
                  for family, notice in NOTICES
                  for known in [F.array_distinct(words(F.lit(notice)))]]
     found = (judged.select("key", "paragraph", "passage", "words",
-                           F.get(F.array(*[F.lit(f) for f in families]), number).alias("license"),
-                           F.get(vector_to_array("probability"), number).alias("probability"))
+                           F.get(F.array(*[F.lit(f) for f in families]), F.col("number")).alias("license"),
+                           F.get("chances", F.col("number")).alias("probability"))
              .filter((F.col("license") != UNKNOWN) & (F.col("probability") >= least))
              .withColumn("resemblance", F.greatest(*closeness)).filter(F.col("resemblance") >= RESEMBLANCE))
     return found.select(F.col("key").alias(key), "paragraph", "license", "probability", "resemblance", "passage")
