@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pingframe.functions import utc_month, utc_year
+from pingframe.functions import utc_day, utc_month, utc_year
 from pingframe.operators.common import cohort_of, lookup
 from pingframe.operators.networks import asn_country_rank as rank_networks
 from pingframe.operators.percentiles import (
@@ -99,3 +99,33 @@ def latency_quantiles_approx(spark: SparkSession, root: str,
         F.col("_dl")[1].cast("int").alias("p99_download_latency_ms"),
         F.col("_ul")[0].cast("int").alias("p50_upload_latency_ms"),
         F.col("_ul")[1].cast("int").alias("p99_upload_latency_ms"))
+
+
+def against_preceding_days(daily: DataFrame, keys: list[str], days: int) -> DataFrame:
+    """Add baseline_latency_ms, baseline_days and latency_ratio to daily medians.
+
+    daily: one row per keys and test_date with median_download_latency_ms. The
+    baseline is the median over the `days` calendar days before test_date. Days
+    without tests or without a latency do not count.
+    """
+    # A window partition holds one row per day, however many tests there are.
+    before = Window.partitionBy(*keys).orderBy(F.unix_date("test_date")).rangeBetween(-days, -1)
+    median, baseline = F.col("median_download_latency_ms"), F.col("baseline_latency_ms")
+    return (daily.withColumn("baseline_latency_ms", F.percentile(median, F.lit(0.5)).over(before))
+            .withColumn("baseline_days", F.count(median).over(before).cast("int"))
+            .withColumn("latency_ratio", F.when(baseline != 0, median / baseline)))
+
+
+def daily_latency_shift(spark: SparkSession, root: str, days: int = 28) -> DataFrame:
+    """Each country's daily median latency against its preceding `days`
+    calendar days, per source and cohort, to find outages and degraded days."""
+    facts = backfilled_facts(Context(spark, root)).withColumns({
+        "cohort": cohort_of(F.col("asn")), "test_date": utc_day(F.col("test_time"))})
+    group = ["data_source", "cohort", "client_country_code"]
+    keys = [*group, "test_date"]
+    counts = value_counts(facts, keys, {"dl": "download_latency_ms"}).checkpoint()
+    medians = pivot_measures(percentile_from_counts(counts, keys, 0.5), keys, "value_at_q",
+                             {"dl": "median_download_latency_ms"})
+    daily = _null_safe_join(counts.groupBy(*keys).agg(F.sum("copies").alias("tests")), medians, keys)
+    return against_preceding_days(daily, group, days).select(
+        *keys, "tests", "median_download_latency_ms", "baseline_latency_ms", "baseline_days", "latency_ratio")
