@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from pingframe.llm.columns import free_names, landed
 from pingframe.operators.common import lookup
 
-# Word offsets that each mask picks; gaps differ, so that any one substituted
-# word leaves some masks whole.
-MASKS = ((0, 1, 2, 4, 7, 8), (0, 2, 3, 5, 6, 8), (0, 1, 3, 6, 7, 8))
+# Word offsets that each mask picks. Whichever words of a passage (below) are
+# substituted, some mask at some position in it picks none of them.
+MASKS = ((0, 1, 2, 5, 6), (0, 1, 5, 7, 8), (0, 3, 6, 7, 8))
 SPAN = 9
 # Positions hashed in one piece of a text.
 PIECE = 8

@@ -2,11 +2,12 @@
 
 import random
 import re
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
-from pingframe.llm.decontaminate import drop_contaminated, find_overlaps
+from pingframe.llm.decontaminate import AGREEING, MASKS, SPAN, WINDOW, drop_contaminated, find_overlaps
 from pingframe.llm.fingerprints import fingerprint, likeness
 from pingframe.llm.licenses import find_licenses
 from pingframe.llm.mixing import mix_documents, source_targets
@@ -73,6 +74,20 @@ def test_benchmark_passages_are_found_despite_substitutions(spark):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {2, 3, 4, 5}
 
 
+def test_some_mask_survives_any_allowed_substitutions():
+    placed = [{start + offset for offset in mask} for mask in MASKS for start in range(WINDOW - SPAN + 1)]
+    for changed in combinations(range(WINDOW), WINDOW - AGREEING):
+        assert any(picked.isdisjoint(changed) for picked in placed), changed
+
+
+def test_passages_with_every_fourth_word_replaced_are_found(spark):
+    item = prose(12, 40)
+    altered = ["other" if i % 4 == 3 else word for i, word in enumerate(item)]
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = find_overlaps(table(spark, [" ".join(altered)]), benchmark).collect()
+    assert [(r.doc_id, r.item_id, r.agreeing_words) for r in found] == [(0, 1, 30)]
+
+
 def test_secrets_are_masked_and_numbers_left_alone(spark):
     # The credentials and card-like numbers are made up for the test.
     secret = "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b"
