@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from pingframe.llm.decontaminate import AGREEING, MASKS, SPAN, WINDOW, drop_contaminated, find_overlaps
+from pingframe.llm.decontaminate import AGREEING, MASKS, WINDOW, drop_contaminated, find_overlaps
 from pingframe.llm.fingerprints import fingerprint, likeness
 from pingframe.llm.licenses import find_licenses
 from pingframe.llm.mixing import mix_documents, source_targets
@@ -75,7 +75,7 @@ def test_benchmark_passages_are_found_despite_substitutions(spark):
 
 
 def test_some_mask_survives_any_allowed_substitutions():
-    placed = [{start + offset for offset in mask} for mask in MASKS for start in range(WINDOW - SPAN + 1)]
+    placed = [{start + offset for offset in mask} for mask in MASKS for start in range(WINDOW - mask[-1])]
     for changed in combinations(range(WINDOW), WINDOW - AGREEING):
         assert any(picked.isdisjoint(changed) for picked in placed), changed
 
@@ -88,6 +88,15 @@ def test_passages_with_every_fourth_word_replaced_are_found(spark):
     assert [(r.doc_id, r.item_id, r.agreeing_words) for r in found] == [(0, 1, 30)]
 
 
+def test_short_items_are_found_whole(spark):
+    texts = ["Well: who wrote Hamlet?", "who wrote Macbeth", "Hamlet", "so why", " ".join(prose(13, 21)) + " who wrote hamlet",
+             " ".join(prose(14, 12)), " ".join(prose(14, 11)), None]
+    benchmark = spark.createDataFrame([(1, "Who wrote Hamlet?"), (2, "Why?"), (3, texts[5]), (4, ""), (5, texts[4])],
+                                      "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.first_word, r.agreeing_words) for r in find_overlaps(table(spark, texts), benchmark).collect()}
+    assert found == {(0, 1, 1, 3), (3, 2, 1, 1), (4, 1, 21, 3), (4, 5, 0, 24), (5, 3, 0, 12)}
+
+
 def test_secrets_are_masked_and_numbers_left_alone(spark):
     # The credentials and card-like numbers are made up for the test.
     secret = "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b"
