@@ -1,6 +1,7 @@
 """Find credentials in documents, with a random forest to drop false alarms.
 
-A pattern finds long tokens that hold a digit; most such tokens are harmless.
+A pattern finds values assigned to a credential's name, also in lists, and long
+tokens that hold a digit; most such tokens are harmless.
 The forest judges each by its length, its changes between letters and digits,
 how much of it dictionary words cover, the path of its document and the words
 around it. It learns from labelled findings.
@@ -11,20 +12,33 @@ from __future__ import annotations
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pingframe.llm.columns import free_names, landed
 from pingframe.operators.common import lookup
 
-# Tokens of 16 or more characters with at least one digit.
-CANDIDATE = r"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]*[0-9])[A-Za-z0-9+/_\-]{16,}"
-# Characters of context kept on each side.
-BEFORE, AFTER = 48, 16
 # Names that credentials are given, and words that mark harmless tokens.
-CREDENTIAL = r"(?i)(token|secret|passw(or)?d|pwd|api[_\-]?key|access[_\-]?key|private[_\-]?key|credential|auth)"
+CREDENTIAL = (r"(?i)(token|secret|passw(or)?d|pwd|api[_\-]?key|access[_\-]?key|private[_\-]?key|credential"
+              r"|auth(?!or(?!i[sz])))")
 HARMLESS = r"(?i)(sha1|sha256|md5|checksum|digest|commit|uuid|phone|card|order|invoice|version|isbn)"
-ASSIGNED = r"""[=:]\s*["'`]?$"""
+ASSIGNED = r"""[=:]>?\s*((?i)(bearer|basic)\s+)?[\[({]?\s*["'`]?$"""
+# A credential's name up to its value, with a type or an authorization scheme.
+NAMED = (rf"(?:{CREDENTIAL})" r"""[\w\-]{0,30}["'`\])]{0,2}[ \t]{0,8}(?::[ \t]?[\w\[\]., |]{1,30}(?==))?[:=]{1,3}>?[ \t]{0,8}"""
+         r"(?:(?i)(?:bearer|basic)[ \t]+)?")
+# Possessive repeats need no stack, however long the value.
+QUOTED = r"""(?:"(?:[^"\\\n]|\\.)++"|'(?:[^'\\\n]|\\.)++'|`(?:[^`\\\n]|\\.)++`)"""
+ITEM = rf"(?:{QUOTED}" r"""|[^\s"'`,\[\](){}]++)"""
+LIST = rf"[\[({{]\s*+(?:{ITEM}\s*+(?:,\s*+|(?=[\])}}])))++"
+BARE = r"""[^\s"'`,;][^\s"'`]*(?<![,;:.()\[\]{}<>])"""
+ASSIGNMENT = rf"{NAMED}(?:{LIST}|{QUOTED}|{BARE})"
+# Tokens of 16 or more characters with at least one digit, and what dots join
+# to them. A longer name that ends in a credential's is not one.
+TOKEN = (r"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]*[0-9])(?=[A-Za-z0-9+/_\-]{16})" rf"(?![A-Za-z0-9+/_\-]{{0,60}}?{ASSIGNMENT})"
+         r"[A-Za-z0-9+/_\-]{16,}+(?:\.[A-Za-z0-9+/_\-]{8,}+)*+")
+CANDIDATE = rf"(?:{ASSIGNMENT}|{TOKEN})"
+# Characters of context kept on each side, and the fewest in a candidate.
+BEFORE, AFTER, LEAST = 48, 16, 5
 # Common parts of readable identifiers.
 DICTIONARY = (
     "account", "address", "admin", "alpha", "article", "author", "backup", "beta", "build", "cache", "click", "client",
@@ -45,19 +59,42 @@ FEATURES = ["length", "changes", "digit_share", "covered", "path_depth", "sample
 
 
 def find_candidates(docs: DataFrame, key: str = "doc_id", text: str = "text", path: str = "source") -> DataFrame:
-    """key, path, value, before and after of every candidate in whole texts.
+    """key, path, value, before, after, passage and masked of every candidate.
 
-    What lies between candidates is split off with the same pattern, which
-    gives each its context. Null and empty texts have no candidates.
+    before and after are the running text around a value, other candidates
+    included; all values of a list have what stands before the list. passage
+    is the value with its assignment, masked the same without the value. Null
+    and empty texts have no candidates.
     """
-    values = F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))
-    suspicious = docs.filter(F.col(text).rlike(CANDIDATE)).select(
-        F.col(key).alias("key"), F.col(path).cast("string").alias("path"), values.alias("values"),
-        F.transform(F.split(text, CANDIDATE), lambda s: F.struct(F.right(s, F.lit(BEFORE)).alias("before"),
-                                                                F.left(s, F.lit(AFTER)).alias("after"))).alias("gaps"))
-    return (suspicious.select("key", "path", "gaps", F.posexplode_outer("values").alias("at", "value"))
-            .select("key", "path", "value", F.get("gaps", F.col("at"))["before"].alias("before"),
-                    F.get("gaps", F.col("at") + 1)["after"].alias("after")))
+    around = BEFORE // LEAST + 1
+    parts = docs.filter(F.col(text).rlike(CANDIDATE)).select(
+        F.col(key).alias("key"), F.col(path).cast("string").alias("path"),
+        F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)).alias("passages"),
+        # Both ends of what lies between candidates.
+        F.transform(F.split(text, CANDIDATE), lambda s: F.struct(F.right(s, F.lit(BEFORE)).alias("end"),
+                                                                F.left(s, F.lit(AFTER)).alias("start"))).alias("gaps"))
+    parts = parts.select(
+        "key", "path", "passages", "gaps",
+        F.transform("passages", lambda p, i: F.right(F.concat(F.get("gaps", i)["end"], p), F.lit(BEFORE))).alias("earlier"),
+        F.transform("passages", lambda p, i: F.left(F.concat(p, F.get("gaps", i + 1)["start"]), F.lit(AFTER))).alias("later"))
+    placed = F.transform("passages", lambda p, i: F.struct(
+        p.alias("passage"),
+        F.concat(F.array_join(F.slice("earlier", F.greatest(i - around + 1, F.lit(1)), F.least(i, F.lit(around))), ""),
+                 F.get("gaps", i)["end"]).alias("before"),
+        F.concat(F.get("gaps", i + 1)["start"], F.array_join(F.slice("later", i + 2, AFTER // LEAST + 1), "")).alias("after")))
+    rows = (parts.select("key", "path", F.explode_outer(placed).alias("at")).select("key", "path", "at.*")
+            .withColumn("name", F.regexp_extract("passage", f"^{NAMED}", 0))
+            .withColumn("body", F.expr("substring(passage, length(name) + 1)")))
+    listed = (F.col("name") != "") & F.col("body").rlike(f"^{LIST}")
+    items = F.when(listed, F.regexp_extract_all("body", F.lit(ITEM), F.lit(0))).otherwise(F.array("body"))
+    masked = (F.when(listed, F.regexp_replace("body", ITEM, f'"{MASK}"'))
+              .otherwise(F.concat(F.col("quote"), F.lit(MASK), F.col("quote"))))
+    quote = F.regexp_extract("item", "^[\"'`]", 0)
+    return (rows.withColumn("item", F.explode_outer(items)).withColumn("quote", quote)
+            .select("key", "path", F.expr("substring(item, length(quote) + 1, length(item) - 2 * length(quote))").alias("value"),
+                    F.right(F.concat("before", "name", "quote"), F.greatest(F.lit(BEFORE), F.length("name") + 1)).alias("before"),
+                    F.left(F.concat("quote", "after"), F.lit(AFTER)).alias("after"), "passage",
+                    F.concat("name", masked).alias("masked")))
 
 
 def describe(findings: DataFrame) -> DataFrame:
@@ -93,7 +130,8 @@ def label_clear_cases(findings: DataFrame) -> DataFrame:
 
 def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, key: str = "doc_id", text: str = "text",
                  path: str = "source") -> DataFrame:
-    """Secrets in all documents: key, value, before and probability.
+    """Secrets in all documents: key, value, before, probability, passage and
+    masked (see find_candidates).
 
     labelled: reviewed findings (path, value, before, after, is_secret as 0 or
     1). Without them, the clear cases among the candidates are the labels.
@@ -114,21 +152,31 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, key: str =
                  .withColumn("chance", F.get(vector_to_array("probability"), F.lit(1)))
                  .drop("probability").withColumnRenamed("chance", "probability"))
     return (found.filter(F.col("probability") >= LEAST_PROBABILITY)
-            .select(F.col("key").alias(key), "value", "before", "probability"))
+            .select(F.col("key").alias(key), "value", "before", "probability", "passage", "masked"))
 
 
 def remove_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", path: str = "source",
                    length: str | None = None) -> DataFrame:
     """All documents, with every secret in their texts replaced by MASK.
 
+    Long tokens are replaced wherever they occur in the document, other values
+    only where they are assigned, as they may be common words.
+
     Columns and rows stay as they are, but for `length`, if named, which gets
     the new number of characters of changed texts.
     """
     owner, values = free_names(docs, "secret_owner", "secret_values")
-    found = lookup(find_secrets(docs, None, key, text, path).groupBy(F.col(key).alias(owner))
-                   .agg(F.sort_array(F.collect_set("value"), asc=False).alias(values)))
+
+    def change(old: str, new: Column) -> Column:
+        return F.struct(F.length(old).alias("size"), F.col(old).alias("old"), new.alias("new"))
+
+    changes = F.array(change("passage", F.col("masked")),
+                      F.when(F.col("value").rlike(f"^{TOKEN}$"), change("value", F.lit(MASK))))
+    # Longest first, as a passage holds its value.
+    found = lookup(find_secrets(docs, None, key, text, path).select(F.col(key).alias(owner), F.explode(changes).alias("change"))
+                   .groupBy(owner).agg(F.sort_array(F.collect_set("change"), asc=False).alias(values)))
     cleaned = F.when(F.col(values).isNull(), F.col(text)).otherwise(
-        F.aggregate(values, F.col(text), lambda done, v: F.replace(done, v, F.lit(MASK))))
+        F.aggregate(values, F.col(text), lambda done, v: F.replace(done, v["old"], v["new"])))
     joined = docs.join(found, docs[key].eqNullSafe(found[owner]), "left").withColumn(text, cleaned)
     if length is not None:
         joined = joined.withColumn(length, F.when(F.col(values).isNull(), F.col(length))

@@ -109,6 +109,21 @@ def test_secrets_are_masked_and_numbers_left_alone(spark):
     assert clean[0].text == texts[0] and clean[40].text is None
 
 
+def test_every_part_of_a_token_and_every_key_of_a_list_is_masked(spark):
+    # All credentials are made up for the test.
+    parts = ["eyJhbGciOiJIUzI1NiJ9", "eyJzdWIiOiIxMjM0NTY3ODkwIn0" * 3, "SflKxwRJSMeKKF2QT4fwpMeJf36POk6y"]
+    keys = [f"{i}f86d081884c7d659a2feaa0c55ad015a3bf4f1b" for i in range(4)]
+    listed = ", ".join(f'"{k}"' for k in keys)
+    texts = [f'token = "{".".join(parts)}"', f"api_keys: [{listed}]", f"seen {keys[0]} and {keys[1]} today",
+             *[f"order {4000123412341234 + i} was paid" for i in range(20)]]
+    docs = table(spark, texts)
+    found = {(r.doc_id, r.value) for r in find_secrets(docs).collect()}
+    assert found == {(0, ".".join(parts)), *((1, k) for k in keys)}
+    clean = {r.doc_id: r.text for r in remove_secrets(docs).collect()}
+    assert clean[0] == f'token = "{MASK}"' and clean[1] == "api_keys: [" + ", ".join([f'"{MASK}"'] * 4) + "]"
+    assert all(clean[i] == texts[i] for i in range(2, len(texts)))
+
+
 def test_licence_notices_are_named(spark):
     ordinary = "\n".join(" ".join(prose(i, 12)) for i in range(30))
     texts = [ordinary + "\nReleased under the MIT License.", "Licensed under the Apache License, Version 2.0.\n" + ordinary,
