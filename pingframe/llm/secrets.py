@@ -39,6 +39,10 @@ TOKEN = (r"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]*[0-9])(?=[A-Za-z0-9+/_\-]{16})"
 CANDIDATE = rf"(?:{ASSIGNMENT}|{TOKEN})"
 # Characters of context kept on each side, and the fewest in a candidate.
 BEFORE, AFTER, LEAST = 48, 16, 5
+# Unquoted values that are words, short numbers or references in code, and
+# settings (NAME=value), where a word is a value like any other.
+PLAIN = r"^([A-Za-z]?[a-z]*|[a-z_]+([._][a-z_]+)*|[0-9.]{1,5}|None|True|False|NULL|\$\{?\w+|\$\(.*|<.*|[{(]+\w+|[A-Za-z_][\w.]*[(\[].*)$"
+SETTING = r"(^|\s)[A-Z0-9_]+=$"
 # Common parts of readable identifiers.
 DICTIONARY = (
     "account", "address", "admin", "alpha", "article", "author", "backup", "beta", "build", "cache", "click", "client",
@@ -55,7 +59,7 @@ LEAST_PROBABILITY = 0.5
 MASK = "[secret removed]"
 
 FEATURES = ["length", "changes", "digit_share", "covered", "path_depth", "sample_path", "named", "assigned", "quoted",
-            "harmless"]
+            "harmless", "plain"]
 
 
 def find_candidates(docs: DataFrame, key: str = "doc_id", text: str = "text", path: str = "source") -> DataFrame:
@@ -112,20 +116,27 @@ def describe(findings: DataFrame) -> DataFrame:
         "assigned": before.rlike(ASSIGNED),
         "quoted": before.rlike("[\"'`]$") & F.coalesce(F.col("after").rlike("^[\"'`]"), F.lit(False)),
         "harmless": before.rlike(HARMLESS),
+        "plain": (value.rlike(PLAIN) | F.coalesce(F.col("after").rlike(r"^[(\[]"), F.lit(False)))
+                 & ~before.rlike("[\"'`]$") & ~(before.rlike(SETTING) & value.rlike("^[A-Za-z]+$")),
     }
     return findings.withColumns({k: F.coalesce(v.cast("double"), F.lit(0.0)) for k, v in numbers.items()})
 
 
 def label_clear_cases(findings: DataFrame) -> DataFrame:
-    """Label the findings whose context leaves no doubt; drop the others.
+    """Label the findings whose context leaves no doubt; drop the others."""
+    return describe(findings).withColumn("is_secret", clear_case()).filter(F.col("is_secret").isNotNull())
 
-    A value assigned to the name of a credential is a secret. One that is not
-    assigned to anything, with no such name near, is not.
+
+def clear_case() -> Column:
+    """1 or 0 for described findings whose context leaves no doubt, else null.
+
+    A value assigned to the name of a credential is a secret, unless it is a
+    plain word or code. One that is not assigned to anything, with no such
+    name near, is not.
     """
-    described = describe(findings)
-    clear = F.when((F.col("named") == 1) & (F.col("assigned") == 1) & (F.col("harmless") == 0), 1.0).when(
-        (F.col("named") == 0) & (F.col("assigned") == 0), 0.0)
-    return described.withColumn("is_secret", clear).filter(F.col("is_secret").isNotNull())
+    named, assigned = F.col("named") == 1, F.col("assigned") == 1
+    return (F.when(named & assigned & (F.col("plain") == 1), 0.0).when(named & assigned & (F.col("harmless") == 0), 1.0)
+            .when(~named & ~assigned, 0.0))
 
 
 def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, key: str = "doc_id", text: str = "text",
@@ -134,7 +145,8 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, key: str =
     masked (see find_candidates).
 
     labelled: reviewed findings (path, value, before, after, is_secret as 0 or
-    1). Without them, the clear cases among the candidates are the labels.
+    1). Without them, the clear cases among the candidates are the labels, and
+    keep them; the forest judges the others.
     With labels of one class only, the forest cannot be fitted, and the clear
     secrets are reported. A value is reported as often as it occurs.
     """
@@ -151,6 +163,8 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, key: str =
         found = (forest.transform(gather.transform(describe(candidates)))
                  .withColumn("chance", F.get(vector_to_array("probability"), F.lit(1)))
                  .drop("probability").withColumnRenamed("chance", "probability"))
+        if labelled is None:
+            found = found.withColumn("probability", F.coalesce(clear_case(), "probability"))
     return (found.filter(F.col("probability") >= LEAST_PROBABILITY)
             .select(F.col("key").alias(key), "value", "before", "probability", "passage", "masked"))
 
@@ -188,4 +202,4 @@ def documents_with_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in the landed documents, by digest rather than in clear."""
     found = find_secrets(landed(spark, folder, "documents").select("doc_id", "text", "source"))
     return found.select("doc_id", F.sha2("value", 256).alias("secret_sha256"), F.length("value").alias("secret_chars"),
-                        F.left("value", F.lit(4)).alias("starts_with"), "probability")
+                        F.left("value", F.least(F.length("value") / 4, F.lit(4)).cast("int")).alias("starts_with"), "probability")

@@ -124,6 +124,23 @@ def test_every_part_of_a_token_and_every_key_of_a_list_is_masked(spark):
     assert all(clean[i] == texts[i] for i in range(2, len(texts)))
 
 
+def test_assigned_passwords_of_any_form_are_masked(spark):
+    # All credentials are made up for the test.
+    secret = {'password = "Tr0ub4dor&3"': "Tr0ub4dor&3", 'secret_key = "QwErTyUiOpAsDfGhJkLz"': "QwErTyUiOpAsDfGhJkLz",
+              "DB_PASSWORD=hunter": "hunter", "pwd: 'a b\\'c'": "a b\\'c", 'my-api2-project-secret_key: "e"': "e",
+              "password: x9$,;!z": "x9$,;!z", 'password: str = "s3 cret"': "s3 cret", "Authorization: Bearer ab.C1": "ab.C1",
+              '{"user": "bob", "password": "long' + "x" * 20_000 + '"}': "long" + "x" * 20_000}
+    harmless = ["The secret: patience and time.", "token = get_token(user)", "author: Jane4 Doe", "max_tokens = 512", "password = None",
+                *[f"order {4000123412341234 + i} was paid" for i in range(20)]]
+    docs = table(spark, [*secret, *harmless])
+    assert {(r.doc_id, r.value) for r in find_secrets(docs).collect()} == set(enumerate(secret.values()))
+    clean = {r.doc_id: r.text for r in remove_secrets(docs).collect()}
+    for i, (text, value) in enumerate(secret.items()):
+        start = text.rindex(value)
+        assert clean[i] == text[:start] + MASK + text[start + len(value):]
+    assert [clean[len(secret) + i] for i in range(len(harmless))] == harmless
+
+
 def test_licence_notices_are_named(spark):
     ordinary = "\n".join(" ".join(prose(i, 12)) for i in range(30))
     texts = [ordinary + "\nReleased under the MIT License.", "Licensed under the Apache License, Version 2.0.\n" + ordinary,
