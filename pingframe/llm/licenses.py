@@ -1,10 +1,11 @@
 """Find licence notices in documents and name their family.
 
-A logistic regression over hashed word n-grams judges every paragraph that
-speaks of licensing. It is trained on known notices with words left out, and
+A logistic regression over hashed word n-grams judges every line that speaks of
+licensing, alone and joined with its neighbours, as notices are often wrapped. It is trained on known notices with words left out, and
 on ordinary paragraphs as the class "unknown"; how sure it must be is set so
 that held-back ordinary paragraphs stay unknown. A judgement counts only if
-the paragraph also resembles a known notice of that family.
+the passage also resembles a known notice of that family. Of overlapping
+passages, the one closest to a notice is reported.
 """
 
 from __future__ import annotations
@@ -49,8 +50,11 @@ CUES = ("license", "licence", "copyright", "permission", "permitted", "redistrib
 # Documents whose ordinary paragraphs train and calibrate the unknown class.
 FIT_DOCUMENTS = 500
 FEATURES = 1 << 14
-# Share of a notice's words that a paragraph must contain.
+# Share of a notice's words that a passage must contain.
 RESEMBLANCE = 0.7
+# Lines of up to WRAPPED characters may go on in the next line; a notice covers
+# at most LINES lines.
+WRAPPED, LINES = 100, 6
 
 
 def speaks_of_licensing(text: Column) -> Column:
@@ -73,6 +77,38 @@ def paragraphs(docs: DataFrame, key: str, text: str) -> DataFrame:
     return docs.select(F.col(key).alias("key"), F.posexplode_outer(F.split(text, "\n")).alias("paragraph", "passage"))
 
 
+def passages(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """key, row, paragraph (number of the first line), n_lines and passage.
+
+    One row per line that speaks of licensing and per run of wrapped lines
+    that does. row tells documents apart whose keys are equal.
+    """
+    def runs(lines: Column) -> Column:
+        def run(i: Column, n: int) -> Column:
+            part = F.slice(lines, i + 1, F.lit(n))
+            joined = F.array_join(part, "\n")
+            wrapped = F.forall(F.slice(part, 1, n - 1), lambda line: F.length(line) <= WRAPPED) if n > 1 else F.lit(True)
+            whole = (F.size(part) == n) & wrapped & F.forall(part, lambda line: F.trim(line) != "")
+            return F.when(whole & speaks_of_licensing(joined),
+                          F.struct(i.alias("paragraph"), F.lit(n).alias("n_lines"), joined.alias("passage")))
+
+        return F.flatten(F.transform(lines, lambda _, i: F.filter(F.array(*[run(i, n) for n in range(1, LINES + 1)]),
+                                                                  lambda found: found.isNotNull())))
+
+    split = docs.select(F.col(key).alias("key"), F.monotonically_increasing_id().alias("row"), F.split(text, "\r?\n").alias("lines"))
+    return split.select("key", "row", F.explode(runs(F.col("lines"))).alias("run")).select("key", "row", "run.*")
+
+
+def _apart(found: Column) -> Column:
+    """Of passages sorted best first, those that overlap no better one."""
+    def free(kept: Column, one: Column) -> Column:
+        return ~F.exists(kept, lambda k: (k["paragraph"] < one["paragraph"] + one["n_lines"])
+                         & (one["paragraph"] < k["paragraph"] + k["n_lines"]))
+
+    return F.aggregate(found, F.slice(found, 1, 0), lambda kept, one: F.when(free(kept, one), F.concat(kept, F.array(one)))
+                       .otherwise(kept))
+
+
 def _vectors(df: DataFrame) -> DataFrame:
     hashed = HashingTF(numFeatures=FEATURES, binary=True, inputCol="grams", outputCol="features")
     return hashed.transform(df.withColumn("words", words(F.col("passage"))).withColumn("grams", ngrams(F.col("words"))))
@@ -103,28 +139,32 @@ def train(docs: DataFrame, key: str = "doc_id", text: str = "text"):
 def find_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Licence notices in all documents.
 
-    One row per paragraph found: key, paragraph, license, probability,
-    resemblance (share of the closest notice's words) and passage. Paragraphs
+    One row per notice found: key, paragraph (number of its first line, from
+    0), license, probability, resemblance (share of the closest notice's
+    words) and passage, which may be several wrapped lines. Passages
     of the unknown class are left out; null and empty texts have none.
     Repeated documents are reported as often as they occur.
     """
     model, families, least = train(docs, key, text)
-    told = (paragraphs(docs.filter(speaks_of_licensing(F.col(text))), key, text)
-            .filter(speaks_of_licensing(F.col("passage"))))
+    told = passages(docs.filter(speaks_of_licensing(F.col(text))), key, text)
     # Stored, so that the conditions below read the model's judgement instead
     # of each working it out anew.
     judged = (model.transform(_vectors(told))
-              .select("key", "paragraph", "passage", "words", F.col("prediction").cast("int").alias("number"),
+              .select("key", "row", "paragraph", "n_lines", "passage", "words", F.col("prediction").cast("int").alias("number"),
                       vector_to_array("probability").alias("chances")).checkpoint())
     closeness = [F.when(F.col("license") == family, F.size(F.array_intersect("words", known)) / F.size(known))
                  for family, notice in NOTICES
                  for known in [F.array_distinct(words(F.lit(notice)))]]
-    found = (judged.select("key", "paragraph", "passage", "words",
+    found = (judged.select("key", "row", "paragraph", "n_lines", "passage", "words",
                            F.get(F.array(*[F.lit(f) for f in families]), F.col("number")).alias("license"),
                            F.get("chances", F.col("number")).alias("probability"))
              .filter((F.col("license") != UNKNOWN) & (F.col("probability") >= least))
              .withColumn("resemblance", F.greatest(*closeness)).filter(F.col("resemblance") >= RESEMBLANCE))
-    return found.select(F.col("key").alias(key), "paragraph", "license", "probability", "resemblance", "passage")
+    best_first = F.struct((-F.col("resemblance")).alias("distance"), "n_lines", (-F.col("probability")).alias("doubt"), "paragraph",
+                          "license", "probability", "resemblance", "passage")
+    apart = (found.groupBy("row").agg(F.first("key").alias("key"), F.sort_array(F.collect_list(best_first)).alias("found"))
+             .select("key", F.explode(_apart(F.col("found"))).alias("notice")))
+    return apart.select(F.col("key").alias(key), *[f"notice.{c}" for c in ("paragraph", "license", "probability", "resemblance", "passage")])
 
 
 def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:

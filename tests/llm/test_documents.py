@@ -2,6 +2,7 @@
 
 import random
 import re
+import textwrap
 from itertools import combinations
 
 import pytest
@@ -149,6 +150,22 @@ def test_licence_notices_are_named(spark):
     assert found == {(0, 30, "MIT"), (1, 0, "Apache")}
 
 
+def test_wrapped_notices_are_named(spark):
+    notices = {"MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+                      "documentation files (the \"Software\"), to deal in the Software without restriction",
+               "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+                      "that the following conditions are met:",
+               "GPL": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
+                      "Public License as published by the Free Software Foundation, either version 3 of the License",
+               "MPL": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL "
+                      "was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."}
+    cases = [(family, mark, width) for family in notices for mark, width in (("", 72), (" * ", 60), ("# ", 78))]
+    texts = ["\n".join(["first line", "", *[mark + line for line in textwrap.wrap(notices[family], width)], "", *prose(15, 9)])
+             for family, mark, width in cases]
+    found = [(r.doc_id, r.license) for r in find_licenses(table(spark, texts)).collect()]
+    assert sorted(found) == [(i, family) for i, (family, _, _) in enumerate(cases)]
+
+
 def test_fingerprints_estimate_similarity(spark):
     words = prose(8, 800)
     pairs = [(" ".join(words), " ".join(words)), (" ".join(words), " ".join(words[:400] + prose(9, 400))),
