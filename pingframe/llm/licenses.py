@@ -1,15 +1,18 @@
 """Find licence notices in documents and name their family.
 
 A logistic regression over hashed word n-grams judges every line that speaks of
-licensing, alone and joined with its neighbours, as notices are often wrapped. It is trained on known notices with words left out, and
-on ordinary paragraphs as the class "unknown"; how sure it must be is set so
-that held-back ordinary paragraphs stay unknown. A judgement counts only if
+licensing, alone and joined with its neighbours, as notices are often wrapped.
+It is trained on known notices with words left out, and as the class "unknown"
+on notices of other licences, on notices without their licence's name and on
+ordinary paragraphs; how sure it must be is set so that held-back notices of
+other licences stay unknown. A judgement counts only if
 the passage also resembles a known notice of that family. Of overlapping
 passages, the one closest to a notice is reported.
 """
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 from operator import or_
 
@@ -43,6 +46,45 @@ NOTICES = (
     ("CC0", "To the extent possible under law, the author has waived all copyright and related rights to this work under CC0"),
     ("Proprietary", "Copyright. All rights reserved. No part of this publication may be reproduced without prior written permission."),
 )
+# Words that tell the families apart; a notice without them names no licence.
+NAMING = frozenset("apache mit gnu affero general public lesser bsd mozilla cc cc0 creative commons attribution by sa nc sharealike "
+                   "noncommercial".split())
+# Text that speaks of licensing but belongs to no family above.
+OTHERS = (
+    "Released under the ISC License",
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
+    "This work is licensed under the GNU Affero General Public License, version 3",
+    "This work is licensed under the GNU Free Documentation License, version 1.3",
+    "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+    "This project is licensed under the terms of the Eclipse Public License.",
+    "Licensed under the European Union Public Licence, version 1.2",
+    "Distributed under the Boost Software License, Version 1.0.",
+    "This software is provided 'as-is', without any express or implied warranty. Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely",
+    "This is free and unencumbered software released into the public domain under the Unlicense.",
+    "This Font Software is licensed under the SIL Open Font License, Version 1.1.",
+    "This library is free software; you can redistribute it and/or modify it under the same terms as Perl itself, the Artistic License",
+    "The contents of this file are subject to the terms of the Common Development and Distribution License",
+    "This database is made available under the Open Database License",
+    "Licensed under CC BY-ND 4.0",
+    "Licensed under CC BY-NC-ND 4.0",
+    "Licensed under CC BY-NC-SA 4.0",
+    "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License",
+    "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
+    "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
+    "A driving license is required, and parking is permitted only with the written permission of the owner.",
+)
+# Notices of further licences, held back from training to calibrate on.
+HELD_BACK = (
+    "Released under the zlib License",
+    "This project is licensed under the terms of the Python Software Foundation license.",
+    "Licensed under the Academic Free License, Version 3.0",
+    "This work is licensed under the Microsoft Public License, version 1",
+    "This Source Code Form is subject to the terms of the Q Public License, v. 1.0.",
+    "This library is licensed under the IBM Public License, version 1.0",
+    "Use of this source code is governed by a commercial license",
+    "This work is licensed under the Open Software License, version 3",
+)
 UNKNOWN = "unknown"
 # Every known notice holds one of these, in any case; paragraphs without any
 # are unknown.
@@ -114,26 +156,36 @@ def _vectors(df: DataFrame) -> DataFrame:
     return hashed.transform(df.withColumn("words", words(F.col("passage"))).withColumn("grams", ngrams(F.col("words"))))
 
 
+def _without_a_word(notice: str) -> list[str]:
+    """The notice whole and with any one of its words left out, but for those
+    that name its licence."""
+    parts = notice.split(" ")
+    return [notice, *(" ".join(parts[:i] + parts[i + 1:]) for i, part in enumerate(parts) if not _names(part))]
+
+
+def _names(text: str) -> set[str]:
+    return NAMING.intersection(re.findall(r"[^\W_]+", text.lower()))
+
+
 def train(docs: DataFrame, key: str = "doc_id", text: str = "text"):
     """The model, the family names by class number, and the probability above
-    which at most one in a thousand held-back ordinary paragraphs would pass."""
+    which no held-back notice of another licence would pass."""
     spark = docs.sparkSession
     families = [UNKNOWN, *dict.fromkeys(family for family, _ in NOTICES)]
-    known = spark.createDataFrame([(float(families.index(f)), t) for f, t in NOTICES], "label double, notice string")
-    tokens = known.withColumn("tokens", F.split("notice", " "))
-    # Each notice whole and with any one of its words left out.
-    known = (tokens.withColumn("gap", F.explode(F.sequence(F.lit(-1), F.size("tokens") - 1)))
-             .select("label", F.array_join(F.filter("tokens", lambda w, i: i != F.col("gap")), " ").alias("passage")))
+    told = [(float(families.index(f)), passage) for f, notice in NOTICES for passage in _without_a_word(notice)]
+    told += [(0.0, passage) for notice in OTHERS for passage in _without_a_word(notice)]
+    told += [(0.0, " ".join(part for part in notice.split(" ") if not _names(part))) for _, notice in NOTICES if _names(notice)]
     sample = docs.select(key, text).orderBy(F.xxhash64(F.col(key)), key).limit(FIT_DOCUMENTS).checkpoint()
     ordinary = (paragraphs(sample, key, text).filter(F.col("passage").isNotNull() & ~speaks_of_licensing(F.col("passage")))
                 .select(F.lit(0.0).alias("label"), "passage"))
-    held = F.pmod(F.xxhash64("passage"), F.lit(5)) == 0
+    known = spark.createDataFrame(told, "label double, passage string")
     # The sample is bounded, and every training step is a job: few tasks serve it best.
-    examples = _vectors(known.unionByName(ordinary.filter(~held))).select("label", "features").coalesce(2).checkpoint()
+    examples = _vectors(known.unionByName(ordinary)).select("label", "features").coalesce(2).checkpoint()
     model = LogisticRegression(regParam=1e-3, maxIter=50, family="multinomial").fit(examples)
+    held = _vectors(spark.createDataFrame([(notice,) for notice in HELD_BACK], "passage string").coalesce(1))
     known_odds = F.array_max(F.slice(vector_to_array("probability"), 2, len(families)))
-    doubt = (model.transform(_vectors(ordinary.filter(held))).agg(F.percentile_approx(known_odds, 0.999)).first()[0])
-    return model, families, max(0.5, doubt or 0.0)
+    doubt = model.transform(held).agg(F.max(known_odds)).first()[0]
+    return model, families, max(0.5, doubt)
 
 
 def find_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -152,7 +204,9 @@ def find_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     judged = (model.transform(_vectors(told))
               .select("key", "row", "paragraph", "n_lines", "passage", "words", F.col("prediction").cast("int").alias("number"),
                       vector_to_array("probability").alias("chances")).checkpoint())
-    closeness = [F.when(F.col("license") == family, F.size(F.array_intersect("words", known)) / F.size(known))
+    closeness = [F.when((F.col("license") == family) & F.forall(F.array(*map(F.lit, sorted(_names(notice)))).cast("array<string>"),
+                                                                lambda name: F.array_contains("words", name)),
+                        F.size(F.array_intersect("words", known)) / F.size(known))
                  for family, notice in NOTICES
                  for known in [F.array_distinct(words(F.lit(notice)))]]
     found = (judged.select("key", "row", "paragraph", "n_lines", "passage", "words",

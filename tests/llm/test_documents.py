@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pingframe.llm.decontaminate import AGREEING, MASKS, WINDOW, drop_contaminated, find_overlaps
 from pingframe.llm.fingerprints import fingerprint, likeness
-from pingframe.llm.licenses import find_licenses
+from pingframe.llm.licenses import NOTICES, find_licenses
 from pingframe.llm.mixing import mix_documents, source_targets
 from pingframe.llm.quality import document_quality, score_quality
 from pingframe.llm.secrets import MASK, find_secrets, remove_secrets
@@ -166,6 +166,16 @@ def test_wrapped_notices_are_named(spark):
     assert sorted(found) == [(i, family) for i, (family, _, _) in enumerate(cases)]
 
 
+def test_other_licences_are_not_given_a_family(spark):
+    other = ["Released under the ISC License", "Released under the Foo License.",
+             "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General "
+             "Public License as published by the Free Software Foundation, either version 3",
+             "This project is licensed under the terms of the Ruby license.", "Licensed under the Educational Community License, Version 2.0"]
+    texts = other + [notice for _, notice in NOTICES]
+    found = {r.doc_id: r.license for r in find_licenses(table(spark, texts)).collect()}
+    assert found == {len(other) + i: family for i, (family, _) in enumerate(NOTICES)}
+
+
 def test_fingerprints_estimate_similarity(spark):
     words = prose(8, 800)
     pairs = [(" ".join(words), " ".join(words)), (" ".join(words), " ".join(words[:400] + prose(9, 400))),
