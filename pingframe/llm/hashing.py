@@ -13,7 +13,7 @@ import pyarrow as pa
 
 # Text is hashed in slices of about this many bytes (a longer document is a
 # slice of its own), which bounds the memory of a task.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 17
 
 _BASE = 0x9E3779B97F4A7C15
 _SHINGLE_BASE = np.uint64(0xD6E8FEB86659FD93)
@@ -56,7 +56,7 @@ class TokenHasher:
 
     def __init__(self, kinds: np.ndarray, codes: np.ndarray):
         self.kinds, self.codes = kinds, codes
-        self._grow(1 << 21)
+        self._grow(2 * SLICE_BYTES)
 
     def _grow(self, size: int) -> None:
         """Tables of the powers of an odd base and of its inverse modulo 2**64."""

@@ -56,19 +56,26 @@ def word_vectors(docs: DataFrame, text: str = "text") -> np.ndarray:
     """Context vectors of all words of the corpus, scaled to unit length."""
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, (position, sign) = TokenHasher(_KINDS, _CODES), random_index()
-        table = np.zeros(BUCKETS * DIMENSIONS)
+        table, cells, signs = np.zeros(BUCKETS * DIMENSIONS), [], []
+
+        def add_up() -> None:
+            if cells:
+                np.add(table, np.bincount(np.concatenate(cells), np.concatenate(signs), len(table)), out=table)
+                cells.clear()
+                signs.clear()
+
         for batch in batches:
             for _, _, data, offsets in text_slices(batch.column(0)):
                 words, bounds = _buckets(hasher, data, offsets)
                 row = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-                cells, signs = [], []
                 for step in range(1, REACH + 1):
                     near = np.flatnonzero(row[step:] == row[:-step])
                     for a, b in ((words[near], words[near + step]), (words[near + step], words[near])):
                         cells.append((a[:, None] * DIMENSIONS + position[b]).ravel())
                         signs.append(sign[b].ravel())
-                if cells:
-                    table += np.bincount(np.concatenate(cells), np.concatenate(signs), len(table))
+                if sum(map(len, cells)) > len(table):
+                    add_up()
+        add_up()
         yield _blocks(dict(enumerate(table.reshape(-1, BLOCK * DIMENSIONS))))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,7 +114,7 @@ def pool(texts: pa.Array, vectors: np.ndarray, hasher: TokenHasher) -> np.ndarra
         seen = vectors[words]
         n = counts[some, None]
         mean = np.add.reduceat(seen, bounds[some], axis=0) / n
-        square = np.add.reduceat(seen * seen, bounds[some], axis=0) / n
+        square = np.add.reduceat(np.square(seen, out=seen), bounds[some], axis=0) / n
         pooled[first + some] = np.hstack([
             mean, np.sqrt(np.maximum(square - mean * mean, 0)), np.linalg.norm(mean, axis=1, keepdims=True), np.log1p(n)])
     return pooled

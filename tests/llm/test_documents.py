@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pingframe.llm.decontaminate import AGREEING, MASKS, WINDOW, drop_contaminated, find_overlaps
 from pingframe.llm.fingerprints import fingerprint, likeness
 from pingframe.llm.licenses import NOTICES, find_licenses
-from pingframe.llm.mixing import mix_documents, source_targets
+from pingframe.llm.mixing import mix_documents, mixed_word_counts, source_targets
 from pingframe.llm.quality import document_quality, score_quality
 from pingframe.llm.secrets import MASK, find_secrets, remove_secrets
 from pingframe.llm.similar import group_near_duplicates, keep_one_per_group
@@ -206,6 +206,28 @@ def test_the_mix_meets_its_targets(spark):
     assert len(taken) == 3 and all(abs(sum(v) - target) <= 2 for (_, target), v in taken.items())
 
 
+def test_word_counts_of_the_mix(spark, tmp_path):
+    draw = random.Random(4)
+    rows = [(i, " ".join(prose(i, draw.choice([1, 30, 400]))), draw.choice(["a", "a", "a", "b", "c", None])) for i in range(200)]
+    rows += [rows[0], rows[0], (None, "x y z", "b"), (500, None, "c"), (501, "only one", "tiny")]
+    schema = "doc_id long, text string, source string"
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/documents.parquet")
+    counts = mixed_word_counts(spark, str(tmp_path)).collect()
+    assert sorted((str(r.doc_id), r.size) for r in counts) == sorted((str(k), len((t or "").split())) for k, t, _ in rows)
+    assert all(0 <= r.taken <= 3 * r.size for r in counts)
+    sizes = {}
+    for _, text, source in rows:
+        sizes[source] = sizes.get(source, 0) + len((text or "").split())
+    taken = {}
+    for r in counts:
+        total, target = taken.get(r.source_size, (0, 0))
+        taken[r.source_size] = (total + r.taken, r.target)
+    assert set(taken) == set(sizes.values()) and all(abs(got - target) <= len(sizes) + 1 for got, target in taken.values())
+    assert sum(r.taken for r in counts) == sum(sizes.values())
+    times = [r.finish_time for r in counts]
+    assert times == sorted(times)
+
+
 def test_held_out_quality(spark, data_root):
     scores = document_quality(spark, f"{data_root}/sf0.01")
     labels = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet")
