@@ -2,13 +2,17 @@
 
 A pattern finds values assigned to a credential's name, also in lists, and long
 tokens that hold a digit; most such tokens are harmless.
-The forest judges each by its length, its changes between letters and digits,
-how much of it dictionary words cover, the path of its document and the words
-around it. It learns from labelled findings.
+A random forest judges each by its length, its changes between letters and
+digits, how much of it words of the corpus cover, the path of its document and
+the words around it. It learns from labelled findings and alone decides.
+
+Candidates are stored only in encrypted form while a job runs.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -16,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pingframe.llm.columns import free_names, landed
+from pingframe.llm.findings import labelled_findings
 from pingframe.operators.common import lookup
 
 # Names that credentials are given, and words that mark harmless tokens.
@@ -43,18 +48,15 @@ BEFORE, AFTER, LEAST = 48, 16, 5
 # settings (NAME=value), where a word is a value like any other.
 PLAIN = r"^([A-Za-z]?[a-z]*|[a-z_]+([._][a-z_]+)*|[0-9.]{1,5}|None|True|False|NULL|\$\{?\w+|\$\(.*|<.*|[{(]+\w+|[A-Za-z_][\w.]*[(\[].*)$"
 SETTING = r"(^|\s)[A-Z0-9_]+=$"
-# Common parts of readable identifiers.
-DICTIONARY = (
-    "account", "address", "admin", "alpha", "article", "author", "backup", "beta", "build", "cache", "click", "client",
-    "code", "config", "content", "data", "date", "debug", "default", "demo", "document", "download", "example", "file",
-    "first", "group", "home", "image", "index", "item", "last", "link", "list", "local", "login", "mail", "main", "name",
-    "news", "number", "order", "page", "part", "photo", "post", "product", "public", "release", "report", "search",
-    "section", "server", "service", "session", "site", "source", "stage", "start", "status", "store", "string", "system",
-    "table", "temp", "test", "text", "time", "title", "update", "user", "value", "version", "video", "view", "week", "year",
-)
+# A word of the corpus: one that at least this many documents use.
+DOCUMENTS_WITH_WORD, LEAST_LETTERS = 2, 3
+# Documents whose words stand in labelled findings, and findings made of them.
+SAMPLE_DOCUMENTS, FINDINGS = 200, 4_000
+# Words for findings where the documents have none.
+SPARE_WORDS = ("example", "user", "name", "value", "number", "order", "page", "house", "letter", "summer")
 # The forest is fitted on at most this many findings.
 FIT_ROWS = 20_000
-TREES, DEPTH, SEED = 30, 6, 11
+TREES, DEPTH, SEED = 40, 9, 11
 LEAST_PROBABILITY = 0.5
 MASK = "[secret removed]"
 
@@ -101,15 +103,40 @@ def find_candidates(docs: DataFrame, key: str = "doc_id", text: str = "text", pa
                     F.concat("name", masked).alias("masked")))
 
 
-def describe(findings: DataFrame) -> DataFrame:
-    """Add the numbers that the forest judges findings by."""
+def sealed(df: DataFrame, *columns: str) -> DataFrame:
+    """df, checkpointed so that these columns are stored encrypted only."""
+    key = F.lit(os.urandom(16).hex())
+    hidden = df.withColumns({c: F.aes_encrypt(c, key) for c in columns}).checkpoint()
+    return hidden.withColumns({c: F.aes_decrypt(c, key).cast("string") for c in columns})
+
+
+def word_parts(value: Column) -> Column:
+    """The parts of a value that may be words: runs of letters, each of one
+    case or capitalised, in lower case."""
+    parts = F.regexp_extract_all(value, F.lit(rf"\p{{Lu}}?\p{{Ll}}{{{LEAST_LETTERS - 1},}}|\p{{Lu}}{{{LEAST_LETTERS},}}"), F.lit(0))
+    return F.transform(parts, F.lower)
+
+
+def corpus_words(docs: DataFrame, text: str, findings: DataFrame) -> DataFrame:
+    """Which parts of the findings' values are words that documents use."""
+    parts = lookup(findings.select(F.explode(F.array_distinct(word_parts(F.col("value")))).alias("part")).distinct())
+    used = docs.select(F.explode(F.array_distinct(F.split(F.lower(text), r"[\s.,;:!?()]+"))).alias("word"))
+    return lookup(used.join(parts, F.col("word") == F.col("part")).groupBy("part").agg(F.count(F.lit(1)).alias("documents"))
+                  .filter(F.col("documents") >= DOCUMENTS_WITH_WORD).select("part"))
+
+
+def describe(findings: DataFrame, words: DataFrame) -> DataFrame:
+    """Add the numbers that the forest judges findings by. words: the parts of
+    values that are words (see corpus_words)."""
     value, before, path = F.col("value"), F.col("before"), F.coalesce("path", F.lit(""))
-    plain = F.regexp_replace(F.lower(value), "|".join(DICTIONARY), "")
+    known = (findings.select("value").distinct().select("value", F.explode(word_parts(value)).alias("part")).join(words, "part")
+             .groupBy(F.sha2("value", 256).alias("value_digest")).agg(F.sum(F.length("part")).alias("letters")))
+    findings = (findings.join(known, F.sha2("value", 256) == F.col("value_digest"), "left").drop("value_digest"))
     numbers = {
         "length": F.length(value),
         "changes": F.regexp_count(value, F.lit(r"[a-z](?=[^a-z])|[A-Z](?=[^A-Z])|[0-9](?=[^0-9])")) / F.length(value),
         "digit_share": F.regexp_count(value, F.lit("[0-9]")) / F.length(value),
-        "covered": 1 - F.length(plain) / F.length(value),
+        "covered": F.col("letters") / F.length(value),
         "path_depth": F.regexp_count(path, F.lit("/")),
         "sample_path": path.rlike(r"(?i)test|example|sample|fixture|docs?/"),
         "named": before.rlike(CREDENTIAL),
@@ -119,24 +146,17 @@ def describe(findings: DataFrame) -> DataFrame:
         "plain": (value.rlike(PLAIN) | F.coalesce(F.col("after").rlike(r"^[(\[]"), F.lit(False)))
                  & ~before.rlike("[\"'`]$") & ~(before.rlike(SETTING) & value.rlike("^[A-Za-z]+$")),
     }
-    return findings.withColumns({k: F.coalesce(v.cast("double"), F.lit(0.0)) for k, v in numbers.items()})
-
+    return findings.withColumns({k: F.coalesce(v.cast("double"), F.lit(0.0)) for k, v in numbers.items()}).drop("letters")
 
-def label_clear_cases(findings: DataFrame) -> DataFrame:
-    """Label the findings whose context leaves no doubt; drop the others."""
-    return describe(findings).withColumn("is_secret", clear_case()).filter(F.col("is_secret").isNotNull())
 
-
-def clear_case() -> Column:
-    """1 or 0 for described findings whose context leaves no doubt, else null.
-
-    A value assigned to the name of a credential is a secret, unless it is a
-    plain word or code. One that is not assigned to anything, with no such
-    name near, is not.
-    """
-    named, assigned = F.col("named") == 1, F.col("assigned") == 1
-    return (F.when(named & assigned & (F.col("plain") == 1), 0.0).when(named & assigned & (F.col("harmless") == 0), 1.0)
-            .when(~named & ~assigned, 0.0))
+def made_findings(docs: DataFrame, key: str, text: str, seed: int = SEED) -> DataFrame:
+    """Labelled findings around words of a bounded sample of the documents."""
+    sample = docs.select(key, text).orderBy(F.xxhash64(F.col(key), F.lit(seed)), key).limit(SAMPLE_DOCUMENTS)
+    words = (sample.select(F.explode(F.split(F.lower(text), r"\s+")).alias("word")).filter(F.col("word").rlike(r"^\p{Ll}{3,12}$"))
+             .groupBy("word").count().orderBy(F.desc("count"), "word").limit(500))
+    rows = labelled_findings([r["word"] for r in words.collect()] or list(SPARE_WORDS), FINDINGS, seed)
+    return docs.sparkSession.createDataFrame(rows, "path string, before string, value string, after string, is_secret int").withColumns(
+        {"before": F.right("before", F.lit(BEFORE)), "after": F.left("after", F.lit(AFTER))})
 
 
 def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, key: str = "doc_id", text: str = "text",
@@ -145,32 +165,31 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, key: str =
     masked (see find_candidates).
 
     labelled: reviewed findings (path, value, before, after, is_secret as 0 or
-    1). Without them, the clear cases among the candidates are the labels, and
-    keep them; the forest judges the others.
-    With labels of one class only, the forest cannot be fitted, and the clear
-    secrets are reported. A value is reported as often as it occurs.
+    1), of which at most FIT_ROWS are used; without them, made ones (see
+    findings). Labels of one class only make every candidate that class. A
+    value is reported as often as it occurs.
     """
-    candidates = find_candidates(docs, key, text, path).checkpoint()
-    examples = label_clear_cases(candidates) if labelled is None else describe(labelled)
-    examples = (examples.select(*FEATURES, F.col("is_secret").cast("double").alias("label"))
-                .orderBy(F.xxhash64(*FEATURES, F.lit(SEED))).limit(FIT_ROWS))
+    candidates = sealed(find_candidates(docs, key, text, path), "value", "before", "after", "passage")
+    labelled = made_findings(docs, key, text) if labelled is None else labelled
+    labelled = (labelled.select(F.col("path").cast("string"), "before", "value", "after", F.col("is_secret").cast("double").alias("label"))
+                .filter(F.col("label").isNotNull()).orderBy(F.xxhash64("value", "before", F.lit(SEED)), "value", "before", "label")
+                .limit(FIT_ROWS))
+    words = corpus_words(docs, text, candidates.select("value").union(labelled.select("value")))
     gather = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    examples = gather.transform(examples).select("label", "features").checkpoint()
-    if examples.select("label").distinct().count() < 2:
-        found = label_clear_cases(candidates).withColumn("probability", F.col("is_secret"))
+    examples = gather.transform(describe(labelled, words)).select("label", "features").coalesce(2).checkpoint()
+    classes = [r["label"] for r in examples.select("label").distinct().collect()]
+    described = gather.transform(describe(candidates, words))
+    if len(classes) < 2:
+        found = described.withColumn("chance", F.lit(classes[0] if classes else 0.0))
     else:
         forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=SEED).fit(examples)
-        found = (forest.transform(gather.transform(describe(candidates)))
-                 .withColumn("chance", F.get(vector_to_array("probability"), F.lit(1)))
-                 .drop("probability").withColumnRenamed("chance", "probability"))
-        if labelled is None:
-            found = found.withColumn("probability", F.coalesce(clear_case(), "probability"))
-    return (found.filter(F.col("probability") >= LEAST_PROBABILITY)
-            .select(F.col("key").alias(key), "value", "before", "probability", "passage", "masked"))
+        found = forest.transform(described).withColumn("chance", F.get(vector_to_array("probability"), F.lit(1)))
+    return (found.filter(F.col("chance") >= LEAST_PROBABILITY)
+            .select(F.col("key").alias(key), "value", "before", F.col("chance").alias("probability"), "passage", "masked"))
 
 
 def remove_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", path: str = "source",
-                   length: str | None = None) -> DataFrame:
+                   length: str | None = None, labelled: DataFrame | None = None) -> DataFrame:
     """All documents, with every secret in their texts replaced by MASK.
 
     Long tokens are replaced wherever they occur in the document, other values
@@ -187,10 +206,13 @@ def remove_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", pat
     changes = F.array(change("passage", F.col("masked")),
                       F.when(F.col("value").rlike(f"^{TOKEN}$"), change("value", F.lit(MASK))))
     # Longest first, as a passage holds its value.
-    found = lookup(find_secrets(docs, None, key, text, path).select(F.col(key).alias(owner), F.explode(changes).alias("change"))
-                   .groupBy(owner).agg(F.sort_array(F.collect_set("change"), asc=False).alias(values)))
+    found = (find_secrets(docs, labelled, key, text, path).select(F.col(key).alias(owner), F.explode(changes).alias("change"))
+             .filter(F.col("change").isNotNull()).groupBy(owner).agg(F.sort_array(F.collect_set("change"), asc=False).alias(values)))
+    shape, secret = found.schema[values].dataType, F.lit(os.urandom(16).hex())
+    found = lookup(found.withColumn(values, F.aes_encrypt(F.to_json(values), secret)))
+    changed = F.from_json(F.aes_decrypt(values, secret).cast("string"), shape)
     cleaned = F.when(F.col(values).isNull(), F.col(text)).otherwise(
-        F.aggregate(values, F.col(text), lambda done, v: F.replace(done, v["old"], v["new"])))
+        F.aggregate(changed, F.col(text), lambda done, v: F.replace(done, v["old"], v["new"])))
     joined = docs.join(found, docs[key].eqNullSafe(found[owner]), "left").withColumn(text, cleaned)
     if length is not None:
         joined = joined.withColumn(length, F.when(F.col(values).isNull(), F.col(length))

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pingframe.llm.decontaminate import AGREEING, MASKS, WINDOW, drop_contaminated, find_overlaps
+from pingframe.llm.findings import labelled_findings
 from pingframe.llm.fingerprints import fingerprint, likeness
 from pingframe.llm.licenses import NOTICES, find_licenses
 from pingframe.llm.mixing import mix_documents, mixed_word_counts, source_targets
@@ -142,6 +143,25 @@ def test_assigned_passwords_of_any_form_are_masked(spark):
     assert [clean[len(secret) + i] for i in range(len(harmless))] == harmless
 
 
+def test_the_forest_decides_by_labelled_findings(spark):
+    words = ["river", "castle", "garden", "winter", "letter", "market"]
+    docs = table(spark, [" ".join(words)] * 3)
+    held_back = spark.createDataFrame(labelled_findings(words, 600, 99), "path string, before string, value string, after string, is_secret int")
+    texts = held_back.select(F.monotonically_increasing_id().alias("doc_id"), F.concat("before", "value", "after").alias("text"),
+                             F.col("path").alias("source"), "value", "is_secret").checkpoint()
+    found = find_secrets(texts.select("doc_id", "text", "source").unionByName(docs.select((F.col("doc_id") - 9).alias("doc_id"), "text", "source")))
+    reported = {(r.doc_id, r.value) for r in found.collect()}
+    judged = [((r.doc_id, r.value) in reported) == bool(r.is_secret) for r in texts.collect()]
+    assert sum(judged) / len(judged) > 0.95
+    # Made up: the same value is a placeholder or not, whatever the labels say.
+    text = table(spark, ['password = "river-castle-garden-winter"', 'password = "Zq8&xv2P"'])
+    for wanted in (0, 1):
+        labels = spark.createDataFrame([(None, 'token = "', word, '"', int(("-" not in word) or wanted)) for word in
+                                        ["a-b-c-d-e-f-g-h", "w-x-y-z-w-x-y-z-w-x", "Kp3!", "Qx7$Lm2"]] * 20 + [(None, "seen ", "1" * 16, "", 0)] * 20,
+                                       "path string, before string, value string, after string, is_secret int")
+        assert {r.doc_id for r in find_secrets(text, labels).collect()} == ({0, 1} if wanted else {1})
+
+
 def test_licence_notices_are_named(spark):
     ordinary = "\n".join(" ".join(prose(i, 12)) for i in range(30))
     texts = [ordinary + "\nReleased under the MIT License.", "Licensed under the Apache License, Version 2.0.\n" + ordinary,
