@@ -12,7 +12,7 @@ import hashlib
 import re
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 # A turn is "### <role>: <text></turn>" and a line end. A backslash protects
@@ -56,7 +56,7 @@ def format_conversations(events: DataFrame) -> DataFrame:
     Events are streamed in order, so a task holds one message at a time
     however long its conversation is.
     """
-    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, role, pieces = None, "", []
 
         def finished() -> tuple:
@@ -66,7 +66,7 @@ def format_conversations(events: DataFrame) -> DataFrame:
 
         for batch in batches:
             rows = []
-            for conv, message, kind, who, text in zip(*(batch[c] for c in ("conv_id", "message", "kind", "role", "text"))):
+            for conv, message, kind, who, text in _rows(batch, "conv_id", "message", "kind", "role", "text"):
                 if (conv, message) != current:
                     if current is not None:
                         rows.append(finished())
@@ -79,18 +79,24 @@ def format_conversations(events: DataFrame) -> DataFrame:
                     pieces = [text or ""]
                 elif kind == "regenerate":
                     pieces = []
-            yield _frame(rows)
+            yield _batch(rows, FORMATTED)
         if current is not None:
-            yield _frame([finished()])
+            yield _batch([finished()], FORMATTED)
 
     log = events.select("conv_id", "message", "seq", "kind", "role", "text")
     return (log.repartition("conv_id").sortWithinPartitions("conv_id", "message", "seq", "kind", "text")
-            .mapInPandas(fold, FORMATTED))
+            .mapInArrow(fold, FORMATTED))
 
 
-def _frame(rows: list[tuple]) -> pd.DataFrame:
-    names = [field.split()[0] for field in FORMATTED.split(", ")]
-    return pd.DataFrame(rows, columns=names).astype({"loss_start": "Int64", "loss_end": "Int64"})
+def _rows(batch: pa.RecordBatch, *columns: str) -> Iterator[tuple]:
+    return zip(*(batch.column(c).to_pylist() for c in columns))
+
+
+def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
+    fields = [field.split() for field in schema.split(", ")]
+    kinds = {"long": pa.int64(), "string": pa.string()}
+    return pa.RecordBatch.from_arrays([pa.array([row[i] for row in rows], kinds[kind]) for i, (_, kind) in enumerate(fields)],
+                                      names=[name for name, _ in fields])
 
 
 def read_formatted(turns: DataFrame) -> DataFrame:
@@ -102,31 +108,30 @@ def read_formatted(turns: DataFrame) -> DataFrame:
     schema = ("conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
               "formatted_chars long")
 
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current = None
 
         def finished() -> tuple:
-            return current, count, said.hexdigest(), trained_chars, trained.hexdigest(), chars
+            return *current, count, said.hexdigest(), trained_chars, trained.hexdigest(), chars
 
-        names = [field.split()[0] for field in schema.split(", ")]
         for batch in batches:
             rows = []
-            for conv, text, start, end in zip(*(batch[c] for c in ("conv_id", "formatted", "loss_start", "loss_end"))):
-                if conv != current:
+            for conv, text, start, end in _rows(batch, "conv_id", "formatted", "loss_start", "loss_end"):
+                if (conv,) != current:
                     if current is not None:
                         rows.append(finished())
-                    current, count, trained_chars, chars = conv, 0, 0, 0
+                    current, count, trained_chars, chars = (conv,), 0, 0, 0
                     said, trained = hashlib.sha256(), hashlib.sha256()
                 for turn in _TURN.finditer(text):
                     count += 1
                     said.update(f"{unescape(turn[1])}\n{unescape(turn[2])}\n".encode())
-                if not pd.isna(start):
-                    learned = unescape(text[int(start):int(end)])
+                if start is not None:
+                    learned = unescape(text[start:end])
                     trained_chars += len(learned)
                     trained.update(learned.encode())
                 chars += len(text)
-            yield pd.DataFrame(rows, columns=names)
+            yield _batch(rows, schema)
         if current is not None:
-            yield pd.DataFrame([finished()], columns=names)
+            yield _batch([finished()], schema)
 
-    return turns.repartition("conv_id").sortWithinPartitions("conv_id", "message").mapInPandas(read, schema)
+    return turns.repartition("conv_id").sortWithinPartitions("conv_id", "message").mapInArrow(read, schema)

@@ -94,9 +94,9 @@ FIT_DOCUMENTS = 500
 FEATURES = 1 << 14
 # Share of a notice's words that a passage must contain.
 RESEMBLANCE = 0.7
-# Lines of up to WRAPPED characters may go on in the next line; a notice covers
-# at most LINES lines.
-WRAPPED, LINES = 100, 6
+# A notice may be wrapped over any lines up to the next blank one; a passage
+# ends with the line in which it reaches the words of the longest notice.
+LONGEST = max(len(re.findall(r"[^\W_]+", notice)) for _, notice in NOTICES)
 
 
 def speaks_of_licensing(text: Column) -> Column:
@@ -122,23 +122,31 @@ def paragraphs(docs: DataFrame, key: str, text: str) -> DataFrame:
 def passages(docs: DataFrame, key: str, text: str) -> DataFrame:
     """key, row, paragraph (number of the first line), n_lines and passage.
 
-    One row per line that speaks of licensing and per run of wrapped lines
-    that does. row tells documents apart whose keys are equal.
+    One row per run of lines that speaks of licensing, from one line up to the
+    words of the longest notice; lines without words end a run. row tells documents apart whose keys are equal.
     """
-    def runs(lines: Column) -> Column:
-        def run(i: Column, n: int) -> Column:
-            part = F.slice(lines, i + 1, F.lit(n))
-            joined = F.array_join(part, "\n")
-            wrapped = F.forall(F.slice(part, 1, n - 1), lambda line: F.length(line) <= WRAPPED) if n > 1 else F.lit(True)
-            whole = (F.size(part) == n) & wrapped & F.forall(part, lambda line: F.trim(line) != "")
-            return F.when(whole & speaks_of_licensing(joined),
-                          F.struct(i.alias("paragraph"), F.lit(n).alias("n_lines"), joined.alias("passage")))
-
-        return F.flatten(F.transform(lines, lambda _, i: F.filter(F.array(*[run(i, n) for n in range(1, LINES + 1)]),
-                                                                  lambda found: found.isNotNull())))
+    def extent(lines: Column) -> Column:
+        """How many lines the longest passage from the first of these covers."""
+        def add(so_far: Column, line: Column) -> Column:
+            here = F.regexp_count(line, F.lit(r"[\p{L}\p{N}]+"))
+            goes_on = (so_far["words"] < LONGEST) & (here > 0) & (so_far["n"] >= 0)
+            # A number below 0 keeps the extent of a passage that has ended.
+            return F.struct(F.when(goes_on, so_far["n"] + 1).when(so_far["n"] >= 0, -so_far["n"] - 1).otherwise(so_far["n"]).alias("n"),
+                            (so_far["words"] + here).alias("words"))
+
+        n = F.aggregate(lines, F.struct(F.lit(0).alias("n"), F.lit(0).alias("words")), add)["n"]
+        return F.when(n < 0, -n - 1).otherwise(n)
 
     split = docs.select(F.col(key).alias("key"), F.monotonically_increasing_id().alias("row"), F.split(text, "\r?\n").alias("lines"))
-    return split.select("key", "row", F.explode(runs(F.col("lines"))).alias("run")).select("key", "row", "run.*")
+    split = split.withColumn("cues", F.transform("lines", speaks_of_licensing))
+    # Every line of a passage has a word, so LONGEST lines always suffice.
+    near = F.filter(F.sequence(F.lit(0), F.size("lines") - 1), lambda i: F.exists(F.slice("cues", i + 1, F.lit(LONGEST)), lambda cue: cue))
+    starts = F.transform(near, lambda i: F.struct(i.alias("paragraph"), F.slice("lines", i + 1, F.lit(LONGEST)).alias("lines")))
+    starts = split.select("key", "row", F.explode(starts).alias("start")).select("key", "row", "start.*")
+    extents = F.transform(F.sequence(F.lit(1), extent(F.col("lines"))), lambda n: F.struct(
+        n.alias("n_lines"), F.array_join(F.slice("lines", F.lit(1), n), "\n").alias("passage")))
+    return (starts.filter(extent(F.col("lines")) > 0).select("key", "row", "paragraph", F.explode(extents).alias("run"))
+            .select("key", "row", "paragraph", "run.*").filter(speaks_of_licensing(F.col("passage"))))
 
 
 def _apart(found: Column) -> Column:
@@ -168,8 +176,9 @@ def _names(text: str) -> set[str]:
 
 
 def train(docs: DataFrame, key: str = "doc_id", text: str = "text"):
-    """The model, the family names by class number, and the probability above
-    which no held-back notice of another licence would pass."""
+    """The model, the family names by class number, and the probability halfway
+    between the likeliest held-back notice of another licence and the least
+    likely known one."""
     spark = docs.sparkSession
     families = [UNKNOWN, *dict.fromkeys(family for family, _ in NOTICES)]
     told = [(float(families.index(f)), passage) for f, notice in NOTICES for passage in _without_a_word(notice)]
@@ -185,7 +194,9 @@ def train(docs: DataFrame, key: str = "doc_id", text: str = "text"):
     held = _vectors(spark.createDataFrame([(notice,) for notice in HELD_BACK], "passage string").coalesce(1))
     known_odds = F.array_max(F.slice(vector_to_array("probability"), 2, len(families)))
     doubt = model.transform(held).agg(F.max(known_odds)).first()[0]
-    return model, families, max(0.5, doubt)
+    named = _vectors(spark.createDataFrame([(notice,) for _, notice in NOTICES], "passage string").coalesce(1))
+    sure = model.transform(named).agg(F.min(known_odds)).first()[0]
+    return model, families, (doubt + sure) / 2
 
 
 def find_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

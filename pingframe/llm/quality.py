@@ -186,7 +186,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
                   labelled: DataFrame | None = None) -> tuple[DataFrame, str]:
     """Add a quality score between 0 and 1 to every document.
 
-    labels: key and quality (1 good, 0 bad; others are ignored). labelled are
+    labels: key and quality (1 good, 0 bad; others are ignored, and so are
+    documents with both). labelled are
     the documents that labels refer to, docs by default. Only texts enter the
     score; null and empty texts get a score like any other. Returns the
     documents and the score's column name.
@@ -203,8 +204,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
             yield pa.array(list(pool(texts, vectors.value, hasher)), pa.list_(pa.float32()))
 
     sample = (labels.filter(F.col("quality").isin(0, 1) & ~is_held_out(F.col(key)))
-              .select(F.col(key).alias("labelled_key"), F.col("quality").alias("good"))
-              .dropDuplicates(["labelled_key"]).orderBy(F.xxhash64("labelled_key")).limit(FIT_ROWS))
+              .groupBy(F.col(key).alias("labelled_key")).agg(F.min("quality").alias("good"), F.max("quality").alias("other"))
+              .filter(F.col("good") == F.col("other")).drop("other").orderBy(F.xxhash64("labelled_key")).limit(FIT_ROWS))
     examples = (labelled.select(F.col(key).alias("example_key"), F.col(text).alias("example"))
                 .join(F.broadcast(sample), F.col("example_key") == F.col("labelled_key"))
                 .select("example_key", "good", pooled("example").alias("x"))

@@ -240,7 +240,8 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
     links lead to, the document's own included. Texts without words, null ones
     among them, are linked with nothing. Documents with equal sets, however
     many, are joined as one. Repeated rows of a key are one document and come
-    back as often as they came; a null key gets its component but is never one.
+    back as often as they came. A document with a null key belongs to the
+    component of documents with an equal set, and has none without such.
     """
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     profile = _profile(rows).checkpoint()

@@ -3,17 +3,13 @@
 Host names run words together ("cheapflights"), so a unigram Viterbi search
 first cuts them into the likeliest words; a multinomial naive Bayes model then
 scores the words of host and path. The model learns from the addresses that
-the rules decide, so the rules are also its training labels.
+the rules decide, so the rules are also its training labels; a rule's own words
+are left out there, as they say nothing about other addresses.
 """
 
 from __future__ import annotations
 
 import math
-import re
-from collections import Counter
-from collections.abc import Iterator
-from functools import lru_cache
-from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -21,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pingframe.llm.columns import ascii_lower, free_names, landed
+from pingframe.operators.common import lookup
 
 # Rule and verdict: a host with all its subdomains, and the start of the path.
 RULES = (
@@ -31,14 +28,12 @@ RULES = (
     ("net/fr/", "block"),
 )
 
-# Longest dictionary word, and the number of words the dictionary keeps (the
-# most frequent ones of the whole corpus), which bounds what tasks hold.
-MAX_WORD = 20
-DICTIONARY_WORDS = 50_000
+# The longest label that a host name can have: no longer word can be part of one.
+LONGEST_LABEL = 63
 # The naive Bayes model counts words in this many hashed buckets.
 BUCKETS = 1 << 16
 
-_SPLIT = re.compile(r"[^0-9a-z]+")
+SPLIT = "[^0-9a-z]+"
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -60,82 +55,83 @@ def fitting_rule(host: Column, path: Column, rules=RULES) -> tuple[Column, Colum
     return rule, verdict
 
 
-def word_frequencies(texts: DataFrame, text: str, keep: int = DICTIONARY_WORDS) -> dict[str, int]:
-    """The most frequent words (a-z, up to MAX_WORD letters) of a text column."""
-    words = F.regexp_extract_all(F.lower(F.col(text)), F.lit(rf"(?<![a-z])[a-z]{{1,{MAX_WORD}}}(?![a-z])"), F.lit(0))
-    counts = (texts.select(F.explode(words).alias("word")).groupBy("word").count()
-              .orderBy(F.desc("count"), "word").limit(keep))
-    return {r["word"]: r["count"] for r in counts.collect()}
-
-
-class WordSegmenter:
-    """Cuts a run of letters into its likeliest words under a unigram model."""
-
-    def __init__(self, frequencies: dict[str, int]):
-        self.frequencies = frequencies
-        total = sum(frequencies.values()) + 1
-        self.cost = {w: math.log(total / n) for w, n in frequencies.items()}
-        # An unknown piece costs more than any known word, and more per letter.
-        self.unknown = math.log(total) + 1.0
-        self.cut = lru_cache(maxsize=100_000)(self._cut)
-
-    def __reduce__(self):
-        return WordSegmenter, (self.frequencies,)
-
-    def _cut(self, name: str) -> tuple[str, ...]:
-        best, back = [0.0], [0]
-        for end in range(1, len(name) + 1):
-            options = []
-            for start in range(max(0, end - MAX_WORD), end):
-                piece = name[start:end]
-                cost = self.cost.get(piece, self.unknown + 3.0 * len(piece))
-                options.append((best[start] + cost, start))
-            cost, start = min(options)
-            best.append(cost)
-            back.append(start)
-        words, end = [], len(name)
-        while end:
-            words.append(name[back[end]:end])
-            end = back[end]
-        return tuple(reversed(words))
-
-    def buckets(self, host: str, path: str) -> list[int]:
-        """Hashed words of an address: host words and path words apart."""
-        found = [f"h:{w}" for part in _SPLIT.split(host) if part for w in self.cut(part)]
-        found += [f"p:{w}" for w in _SPLIT.split(path.lower()) if w]
-        return [crc32(w.encode()) % BUCKETS for w in found]
-
-
-def train(judged: DataFrame, host: str, path: str, verdict: str,
-          segmenter: WordSegmenter) -> tuple[np.ndarray, float]:
+def cut_name(name: str, frequencies: dict[str, int], total: int) -> list[str]:
+    """The likeliest words of a name run together, by how often each piece of
+    it is a word of its own among total words."""
+    # An unknown piece costs more than known words for each of its letters.
+    unknown = math.log(total + 1) + 1.0
+    best, back = [0.0], [0]
+    for end in range(1, len(name) + 1):
+        options = []
+        for start in range(max(0, end - LONGEST_LABEL), end):
+            piece = name[start:end]
+            count = frequencies.get(piece)
+            options.append((best[start] + (math.log((total + 1) / count) if count else unknown * (len(piece) + 1)), start))
+        cost, start = min(options)
+        best.append(cost)
+        back.append(start)
+    words, end = [], len(name)
+    while end:
+        words.append(name[back[end]:end])
+        end = back[end]
+    return words[::-1]
+
+
+def segment_hosts(hosts: DataFrame, texts: DataFrame, text: str) -> DataFrame:
+    """host and host_words of every distinct host.
+
+    Each part of a host name gets the frequencies of just those words of the
+    texts that occur in it, so no task needs the whole dictionary, and names
+    are cut by all words, however rare.
+    """
+    labels = (hosts.select("host").distinct()
+              .select("host", F.posexplode(F.filter(F.split("host", SPLIT), lambda w: w != "")).alias("place", "label")).checkpoint())
+    starts = F.sequence(F.lit(1), F.length("label"))
+    pieces = F.flatten(F.transform(starts, lambda i: F.transform(
+        F.sequence(F.lit(1), F.least(F.lit(LONGEST_LABEL), F.length("label") - i + 1)), lambda n: F.substring(F.col("label"), i, n))))
+    pieces = labels.select("label").distinct().select("label", F.explode(F.array_distinct(pieces)).alias("word"))
+    words = F.regexp_extract_all(F.lower(F.col(text)), F.lit("(?<![a-z])[a-z]++"), F.lit(0))
+    counts = (texts.select(F.explode(words).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n")).checkpoint())
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    known = (pieces.join(counts, "word").groupBy("label")
+             .agg(F.map_from_entries(F.collect_list(F.struct("word", "n"))).alias("known")))
+
+    cut = F.udf(lambda label, frequencies: cut_name(label, frequencies or {}, total), "array<string>")
+    parts = (labels.select("label").distinct().join(known, "label", "left").select("label", cut("label", "known").alias("words")))
+    return (labels.join(parts, "label").groupBy("host")
+            .agg(F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("place", "words"))), lambda p: p["words"])).alias("host_words")))
+
+
+def word_buckets(host_words: Column, path: Column, rule: Column | None = None) -> Column:
+    """Hashed words of host and path, without those of a rule."""
+    def some(words: Column, kind: str, part: Column | None) -> Column:
+        if part is not None:
+            words = F.array_except(words, F.split(part, SPLIT))
+        return F.transform(F.filter(words, lambda w: w != ""), lambda w: (F.crc32(F.concat(F.lit(kind), w)) % BUCKETS).cast("int"))
+
+    host_part, path_part = (None, None) if rule is None else (F.split_part(rule, F.lit("/"), F.lit(i)) for i in (1, 2))
+    return F.concat(some(F.coalesce(host_words, F.array().cast("array<string>")), "h:", host_part),
+                    some(F.split(F.lower(path), SPLIT), "p:", path_part))
+
+
+def train(examples: DataFrame) -> tuple[np.ndarray, float]:
     """Log odds of "block" per word bucket, and the prior's.
 
-    Tasks count words per class; the counts (a bounded table) are then summed.
-    Without examples of both classes every word counts for nothing.
+    examples: verdict and buckets. Words that no example has count for
+    nothing, and so do all without examples of both classes.
     """
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: Counter = Counter()
-        for batch in batches:
-            for h, p, v in zip(batch["host"], batch["path"], batch["verdict"]):
-                label = int(v == "block")
-                seen[(label, -1)] += 1
-                seen.update((label, b) for b in segmenter.buckets(h, p))
-        yield pd.DataFrame([(a, b, n) for (a, b), n in seen.items()], columns=["label", "bucket", "n"])
-
-    examples = (judged.filter(F.col(verdict).isNotNull())
-                .select(F.col(host).alias("host"), F.col(path).alias("path"), F.col(verdict).alias("verdict")))
-    rows = (examples.mapInPandas(count, "label int, bucket int, n long")
-            .groupBy("label", "bucket").agg(F.sum("n").alias("n")).collect())
-    counts, urls = np.ones((2, BUCKETS)), np.ones(2)
-    for label, bucket, n in rows:
-        if bucket < 0:
-            urls[label] += n
-        else:
-            counts[label, bucket] += n
+    blocked = (F.col("verdict") == "block").cast("int").alias("label")
+    urls = np.ones(2)
+    for label, n in examples.groupBy(blocked).count().collect():
+        urls[label] += n
+    counts = np.zeros((2, BUCKETS))
+    for label, bucket, n in examples.select(blocked, F.explode("buckets").alias("bucket")).groupBy("label", "bucket").count().collect():
+        counts[label, bucket] = n
     if urls.min() == 1:
         return np.zeros(BUCKETS), float(np.log(urls[1] / urls[0]))
-    rates = np.log(counts / counts.sum(axis=1, keepdims=True))
-    return rates[1] - rates[0], float(np.log(urls[1] / urls[0]))
+    seen = counts.sum(axis=0) > 0
+    rates = np.log((counts + 1) / (counts + 1)[:, seen].sum(axis=1, keepdims=True))
+    return np.where(seen, rates[1] - rates[0], 0.0), float(np.log(urls[1] / urls[0]))
 
 
 def judge_urls(pages: DataFrame, url: str = "url", text: str = "html", rules=RULES) -> DataFrame:
@@ -152,21 +148,20 @@ def judge_urls(pages: DataFrame, url: str = "url", text: str = "html", rules=RUL
     rule_value, verdict_value = fitting_rule(F.col(host), F.col(path), rules)
     judged = (pages.withColumn(host, host_value).withColumn(path, path_value)
               .withColumn(rule, rule_value).withColumn(verdict, verdict_value))
-    segmenter = WordSegmenter(word_frequencies(pages, text))
-    weights, prior = train(judged, host, path, verdict, segmenter)
-    model = pages.sparkSession.sparkContext.broadcast((segmenter.frequencies, weights, prior))
+    segmented = lookup(segment_hosts(judged.select(F.col(host).alias("host")), pages, text))
+    own, words = free_names(judged, "segmented_host", "host_words")
+    judged = judged.join(segmented.toDF(own, words), F.col(host) == F.col(own), "left")
+    ruled = judged.filter(F.col(verdict).isNotNull())
+    weights, prior = train(ruled.select(F.col(verdict).alias("verdict"), word_buckets(F.col(words), F.col(path), F.col(rule)).alias("buckets")))
+    model = pages.sparkSession.sparkContext.broadcast(weights)
 
     @F.pandas_udf("double")
-    def block_odds(parts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        words, weight, base = model.value
-        cutter = WordSegmenter(words)
-        for hosts, paths in parts:
-            yield pd.Series([base + float(weight[cutter.buckets(h, p)].sum()) for h, p in zip(hosts, paths)],
-                            dtype="float64")
+    def block_odds(buckets: pd.Series) -> pd.Series:
+        return buckets.map(lambda found: prior + float(model.value[found].sum())).astype("float64")
 
     by_model = F.when(F.col(odds) > 0, F.lit("block")).otherwise(F.lit("allow"))
-    return (judged.withColumn(odds, block_odds(F.col(host), F.col(path)))
-            .withColumn(verdict, F.coalesce(F.col(verdict), by_model)))
+    return (judged.withColumn(odds, block_odds(word_buckets(F.col(words), F.col(path))))
+            .withColumn(verdict, F.coalesce(F.col(verdict), by_model)).drop(own, words))
 
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:

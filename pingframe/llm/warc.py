@@ -37,21 +37,22 @@ def write_archives(pages: DataFrame, folder: str, page_id: str = "page_id", url:
     The payload is the text in UTF-8, null being empty. Of equal payloads of
     REVISIT_BYTES or more, the one with the largest page_id is a response
     record and the others are revisit records that refer to it. Records with
-    a null address have no target. The text writer ends every record with the
+    a null address have no target. Of repeated rows one is the response; pages
+    are read twice for this and must come in the same order, as stored tables do. The text writer ends every record with the
     two line ends that the format asks for.
     """
     rows = pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("url"),
                         F.encode(F.coalesce(F.col(payload), F.lit("")), "UTF-8").alias("payload"))
     rows = (rows.withColumn("payload_bytes", F.octet_length("payload").cast("long"))
-            .withColumn("digest", F.sha1("payload")))
-    payloads = (rows.groupBy("digest").agg(F.max("page_id").alias("original"), F.count(F.lit(1)).alias("copies"),
+            .withColumn("digest", F.sha1("payload")).withColumn("row", F.monotonically_increasing_id()))
+    payloads = (rows.groupBy("digest").agg(F.max(F.struct("page_id", "row")).alias("original"), F.count(F.lit(1)).alias("copies"),
                                            F.max("payload_bytes").alias("bytes")).checkpoint())
     size = payloads.agg(F.sum(F.col("bytes") * F.col("copies")).alias("bytes"), F.sum("copies").alias("records")).first()
     per_file = max(1, ARCHIVE_BYTES * (size["records"] or 0) // max(size["bytes"] or 0, 1))
     repeated = (payloads.filter((F.col("copies") > 1) & (F.col("bytes") >= REVISIT_BYTES))
-                .select("digest", "original"))
+                .select("digest", F.col("original.page_id").alias("original"), F.col("original.row").alias("original_row")))
     rows = rows.join(repeated, "digest", "left")
-    is_revisit = F.col("original").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("original"))
+    is_revisit = F.col("original").isNotNull() & (F.col("row") != F.col("original_row"))
     http = F.concat(F.lit(f"HTTP/1.1 200 OK{CRLF}Content-Type: text/html; charset=utf-8{CRLF}Content-Length: "),
                     F.col("payload_bytes"), F.lit(CRLF * 2))
     target = F.regexp_replace("url", r"[\x00-\x20\x7F]", "%20")

@@ -179,7 +179,8 @@ def test_wrapped_notices_are_named(spark):
                       "Public License as published by the Free Software Foundation, either version 3 of the License",
                "MPL": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL "
                       "was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."}
-    cases = [(family, mark, width) for family in notices for mark, width in (("", 72), (" * ", 60), ("# ", 78))]
+    cases = [(family, mark, width) for family in notices
+             for mark, width in (("", 72), (" * ", 60), ("# ", 78), *(("", width) for width in (24, 31, 47, 90, 105, 110, 120, 130)))]
     texts = ["\n".join(["first line", "", *[mark + line for line in textwrap.wrap(notices[family], width)], "", *prose(15, 9)])
              for family, mark, width in cases]
     found = [(r.doc_id, r.license) for r in find_licenses(table(spark, texts)).collect()]
