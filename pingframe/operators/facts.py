@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pingframe.constants import CF_SOURCE, NDT_SOURCE
 from pingframe.functions import blank_to_null
-from pingframe.operators.common import smallest_per_key
+from pingframe.operators.common import lookup, smallest_per_key
 from pingframe.operators.constraints import Check, with_reasons
 from pingframe.operators.networks import restrict_to_asns
 from pingframe.operators.places import standardize_place
@@ -172,15 +172,27 @@ def source_rank():
     return F.when(F.col("data_source") == F.lit(NDT_SOURCE), F.lit(0)).otherwise(F.lit(1))
 
 
+def without_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows whose test id is not stored yet.
+
+    The stored ids are first reduced to those among the rows. The rows' ids are
+    broadcast where they are few enough, as in a daily load, so that the stored
+    history is scanned but never shuffled.
+    """
+    ids = lookup(rows.select("uuid").distinct())
+    known = stored.select("uuid").join(ids, "uuid", "left_semi").distinct()
+    return rows.join(known, "uuid", "left_anti")
+
+
 def pick_new_facts(accepted: DataFrame, stored: DataFrame) -> DataFrame:
     """One row per test id not yet stored.
 
     The newest landing day wins, then the first feed, then the smallest
     remaining columns with NULL lowest: the result of daily loads run newest
-    day first, each appending only unseen ids. Stored ids are removed with an
-    anti join on the key column alone.
+    day first, each appending only unseen ids. `accepted` is read twice, so
+    pass checkpointed rows.
     """
-    fresh = accepted.join(stored.select("uuid"), "uuid", "left_anti")
+    fresh = without_stored(accepted, stored)
     rest = [c for c in FACT_COLUMNS if c not in ("uuid", "data_source")]
     order = [F.datediff(F.lit("1970-01-01").cast("date"), F.col("source_date")),
              source_rank(), *rest]

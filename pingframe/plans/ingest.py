@@ -78,18 +78,18 @@ def load_days(ctx: Context, store: wh.Warehouse, days: DataFrame | dt.date,
 
     Facts are written before the ledger, and only ids, rejects and days not yet
     stored are appended, so a rerun, or a restart after a stop, ends in the
-    same tables.
+    same tables. Every row is checkpointed once; the few that staging sets
+    aside are found by another scan of these days.
     """
     span = span or (days, days)
-    flows = flows or Flows(ctx, days, starlink_only, materialize=True, span=span)
-    checked = flows.checked().checkpoint(eager=True)
+    flows = flows or Flows(ctx, days, starlink_only, span=span)
+    checked = flows.checked() if flows.counted else flows.checked().checkpoint(eager=True)
     store.add_rejects(wh.FACTS, checked.where(~F.col("accepted")), "source_date", *span)
     for feed, (_, rejected) in ((NDT_SOURCE, flows.ndt_stage), (CF_SOURCE, flows.cf_stage)):
         store.add_rejects(f"staged_{'ndt' if feed == NDT_SOURCE else 'cf'}",
                           rejected.withColumn("data_source", F.lit(feed)), "date", *span)
     accepted = checked.where(F.col("accepted")).drop("accepted", "reasons")
-    fresh = pick_new_facts(accepted, store.read(wh.FACTS)).checkpoint(eager=True)
-    store.append_facts(fresh)
+    store.append_facts(pick_new_facts(accepted, store.read(wh.FACTS)))
     if isinstance(days, dt.date):
         ledger_rows = ctx.spark.range(1).select(F.lit(days).alias("processed_date"))
     else:
@@ -105,7 +105,7 @@ def ingest_one_day(ctx: Context, store: wh.Warehouse, day: dt.date, force: bool
     store the day's per-feed stage counts. True when the day was loaded."""
     if _recorded(store, day) and not force:
         return False
-    flows = Flows(ctx, day, starlink_only, materialize=True, counted=True)
+    flows = Flows(ctx, day, starlink_only, counted=True)
     counts = stage_counts_frame(ctx, store.read(wh.FACTS), day, starlink_only, flows)
     counts.withColumn("processed_date", F.lit(day)).write.mode("append").parquet(
         store.audit_path("stage_counts"))
@@ -167,13 +167,13 @@ def backfill_range(spark: SparkSession, root: str, first: str | dt.date | None =
 
 def backfilled_facts(ctx: Context, first: dt.date | None = None,
                      last: dt.date | None = None) -> DataFrame:
-    """The fact table a default backfill leaves, as one lazy plan (no writes)."""
+    """The fact table a default backfill leaves, without storing it."""
     if first is None or last is None:
         lo, hi = ctx.feed_span()
         first, last = first or lo, last or hi
     stored = ctx.landed.table("telemetry_store").select(*FACT_COLUMNS)
     pending = pending_days(ctx.spark, ctx.landed.table("ingest_ledger"), first, last)
-    fresh = pick_new_facts(Flows(ctx, pending, span=(first, last)).accepted(), stored)
+    fresh = pick_new_facts(Flows(ctx, pending, span=(first, last)).accepted().checkpoint(), stored)
     return stored.unionByName(fresh)
 
 
@@ -182,7 +182,7 @@ def append_new_keys(spark: SparkSession, root: str) -> DataFrame:
     accepted unified rows of all landing days. Stored rows always win."""
     ctx = Context(spark, root)
     stored = ctx.landed.table("telemetry_store").select(*FACT_COLUMNS)
-    return stored.unionByName(pick_new_facts(Flows(ctx).accepted(), stored))
+    return stored.unionByName(pick_new_facts(Flows(ctx).accepted().checkpoint(), stored))
 
 
 # ---------------------------------------------------------------- audit

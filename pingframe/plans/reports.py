@@ -22,7 +22,7 @@ def _periodized(facts: DataFrame) -> DataFrame:
     })
 
 
-def _null_safe_join(a: DataFrame, b: DataFrame, keys: list[str]) -> DataFrame:
+def null_safe_join(a: DataFrame, b: DataFrame, keys: list[str]) -> DataFrame:
     renamed = b.select(*[F.col(k).alias(f"_b_{k}") for k in keys],
                        *[c for c in b.columns if c not in keys])
     cond = None
@@ -46,7 +46,7 @@ def cohort_comparison_monthly(spark: SparkSession, root: str) -> DataFrame:
         "dl_ms": "median_download_latency_ms", "ul_ms": "median_upload_latency_ms"})
     tests = (counts.where(F.col("measure") == F.lit("dl_mbps"))
              .groupBy(*keys).agg(F.sum("copies").alias("tests")))
-    return _null_safe_join(tests, medians, keys).select(
+    return null_safe_join(tests, medians, keys).select(
         *keys, "tests", "median_download_mbps", "median_upload_mbps",
         "median_download_latency_ms", "median_upload_latency_ms")
 
@@ -62,7 +62,7 @@ def city_server_latency_profile(spark: SparkSession, root: str) -> DataFrame:
                              {"dl": "median_download_latency_ms"})
     base = counts.groupBy(*keys).agg(F.sum("copies").alias("tests"),
                                      F.min("value").cast("int").alias("min_download_latency_ms"))
-    return _null_safe_join(base, medians, keys).select(
+    return null_safe_join(base, medians, keys).select(
         *keys, "tests", "min_download_latency_ms", "median_download_latency_ms")
 
 
@@ -126,6 +126,6 @@ def daily_latency_shift(spark: SparkSession, root: str, days: int = 28) -> DataF
     counts = value_counts(facts, keys, {"dl": "download_latency_ms"}).checkpoint()
     medians = pivot_measures(percentile_from_counts(counts, keys, 0.5), keys, "value_at_q",
                              {"dl": "median_download_latency_ms"})
-    daily = _null_safe_join(counts.groupBy(*keys).agg(F.sum("copies").alias("tests")), medians, keys)
+    daily = null_safe_join(counts.groupBy(*keys).agg(F.sum("copies").alias("tests")), medians, keys)
     return against_preceding_days(daily, group, days).select(
         *keys, "tests", "median_download_latency_ms", "baseline_latency_ms", "baseline_days", "latency_ratio")

@@ -172,6 +172,29 @@ class Warehouse:
             raise FileExistsError(f"table {name} already exists in {self.root}")
         self.replace(name, df)
 
+    # ------------------------------------------------------- keyed appends
+    def append_once(self, name: str, key: str, df: DataFrame) -> None:
+        """Append df under a key; a key that is already stored adds nothing.
+
+        Rows count only once the key is committed, so a job that stops half-way
+        can simply be repeated.
+        """
+        if self._current(f"appended/{name}", key) is not None:
+            return
+        version = self._new_version()
+        df.withColumn("_version", F.lit(version)).write.mode("append").parquet(f"{self.root}/appended/{name}/rows")
+        self._commit(f"appended/{name}", key, version)
+
+    def read_appended(self, name: str, schema: StructType) -> DataFrame:
+        """All rows committed under any key."""
+        try:
+            keys = self.spark.read.schema("version string").parquet(self._pointers(f"appended/{name}"))
+        except AnalysisException:
+            return self.spark.createDataFrame([], schema)
+        rows = self.spark.read.schema(StructType([*schema.fields, StructField("_version", StringType())])).parquet(
+            f"{self.root}/appended/{name}/rows")
+        return rows.join(keys.withColumnRenamed("version", "_version"), "_version", "left_semi").drop("_version")
+
     # ------------------------------------------------------------- exports
     def new_export(self, name: str) -> tuple[str, str]:
         """(version, fresh folder) for a replacing export; commit it after."""
@@ -218,17 +241,16 @@ class Warehouse:
     def append_ledger(self, days: DataFrame) -> None:
         days.select("processed_date").write.mode("append").parquet(self.path(LEDGER))
 
-    def write_rejects(self, name: str, rejected: DataFrame) -> None:
-        rejected.write.mode("append").parquet(self.rejects_path(name))
-
-    def add_rejects(self, name: str, rejected: DataFrame, day: str, first: dt.date,
-                    last: dt.date) -> None:
-        """Append what landed from `first` to `last` (column `day`) and was
-        rejected, but for rows that an earlier run of these days has stored."""
+    def add_rejects(self, name: str, rejected: DataFrame, day: str | None = None, first: dt.date | None = None,
+                    last: dt.date | None = None) -> None:
+        """Append rejected rows, but for those that an earlier run has stored.
+        With a `day` column, they are what landed from `first` to `last`."""
         if self._holds_files(self.rejects_path(name)):
-            stored = self.read_rejects(name).where(F.col(day).between(F.lit(first), F.lit(last)))
+            stored = self.read_rejects(name)
+            if day is not None:
+                stored = stored.where(F.col(day).between(F.lit(first), F.lit(last)))
             rejected = rejected.exceptAll(stored.select(*rejected.columns))
-        self.write_rejects(name, rejected)
+        rejected.write.mode("append").parquet(self.rejects_path(name))
 
     def read_rejects(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.rejects_path(name))

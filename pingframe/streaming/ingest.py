@@ -11,9 +11,12 @@ stored-id anti join already removes repeats.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import ArrayType, DateType, StringType, StructField, StructType
 
 from pingframe.constants import CF_SOURCE, NDT_SOURCE, STARLINK_ASN
 from pingframe.operators import facts, feeds
@@ -54,8 +57,14 @@ def flat_stream(ndt_raw: DataFrame, cf_raw: DataFrame) -> DataFrame:
                              feeds.cf_flatten(feeds.cf_quality_filter(cf_raw)))
 
 
+REJECTS = "streamed_rejects"
+REJECT = StructType([StructField("data_source", StringType()), StructField("step", StringType()), StructField("date", DateType()),
+                     StructField("uuid", StringType()), StructField("reasons", ArrayType(StringType())), StructField("row", StringType())])
+
+
 class BatchLoader:
-    """Runs one micro-batch of flattened rows into the fact table."""
+    """Runs micro-batches of flattened rows into the fact table, and keeps the
+    rows that the constraints set aside."""
 
     def __init__(self, ctx: Context, store: wh.Warehouse):
         self.ctx = ctx
@@ -71,41 +80,67 @@ class BatchLoader:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            ndt_flat = batch.where(F.col("feed") == F.lit(NDT_SOURCE)).select(*NDT_FLAT_COLUMNS)
-            cf_flat = batch.where(F.col("feed") == F.lit(CF_SOURCE)).select(*CF_FLAT_COLUMNS)
-            ndt_staged, _ = facts.stage_ndt(ndt_flat, self.asns)
-            cf_staged, _ = facts.stage_cf(cf_flat, self.asns)
-            unified = facts.unify(
-                facts.ndt_standardized(ndt_staged, self.ndt_map, self.client_index,
-                                       self.server_index),
-                facts.cf_standardized(cf_staged, self.cf_map, self.client_index,
-                                      self.airports))
-            checked = facts.check_facts(unified)
-            accepted = checked.where(F.col("accepted")).drop("accepted", "reasons")
-            fresh = facts.pick_new_facts(accepted, self.store.read(wh.FACTS))
-            self.store.append_facts(fresh.checkpoint(eager=True))
+            self.keep_rejects(batch, f"ingest-{batch_id}")
+            self.load(batch)
         finally:
             batch.unpersist()
 
-
-def run_incremental_ingest(ctx: Context, store: wh.Warehouse, ndt_path: str, cf_path: str,
-                           checkpoint: str, ndt_glob: str | None = None,
-                           cf_glob: str | None = None,
-                           max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Process everything landed so far, then stop (availableNow)."""
+    def _feeds(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return (batch.where(F.col("feed") == F.lit(NDT_SOURCE)).select(*NDT_FLAT_COLUMNS),
+                batch.where(F.col("feed") == F.lit(CF_SOURCE)).select(*CF_FLAT_COLUMNS))
+
+    def _checked(self, ndt_staged: DataFrame, cf_staged: DataFrame) -> DataFrame:
+        return facts.check_facts(facts.unify(
+            facts.ndt_standardized(ndt_staged, self.ndt_map, self.client_index, self.server_index),
+            facts.cf_standardized(cf_staged, self.cf_map, self.client_index, self.airports)))
+
+    def load(self, batch: DataFrame) -> None:
+        """Append the batch's test ids that are not stored yet."""
+        ndt_flat, cf_flat = self._feeds(batch)
+        checked = self._checked(facts.stage_ndt(ndt_flat, self.asns)[0], facts.stage_cf(cf_flat, self.asns)[0])
+        accepted = checked.where(F.col("accepted")).drop("accepted", "reasons").checkpoint(eager=True)
+        self.store.append_facts(facts.pick_new_facts(accepted, self.store.read(wh.FACTS)))
+
+    def keep_rejects(self, batch: DataFrame, key: str) -> None:
+        """Store the batch's rejected rows whole, with their reasons. Each row
+        is judged by itself, as if it had no copies. A replayed batch has the
+        same key and adds nothing."""
+        ndt_flat, cf_flat = self._feeds(batch)
+        ndt, ndt_rejected = facts.conform_flat(ndt_flat, self.asns, NDT_FLAT_COLUMNS, facts.NDT_STAGE_CHECKS)
+        cf, cf_rejected = facts.conform_flat(cf_flat, self.asns, CF_FLAT_COLUMNS, facts.CF_STAGE_CHECKS)
+        final = self._checked(ndt, cf).where(~F.col("accepted")).drop("accepted")
+
+        def kept(rows: DataFrame, source: Column, step: str, day: str) -> DataFrame:
+            return rows.select(source.alias("data_source"), F.lit(step).alias("step"), F.col(day).alias("date"), "uuid", "reasons",
+                               F.to_json(F.struct(*[c for c in rows.columns if c != "reasons"])).alias("row"))
+
+        self.store.append_once(REJECTS, key, kept(ndt_rejected, F.lit(NDT_SOURCE), "staging", "date")
+                               .unionByName(kept(cf_rejected, F.lit(CF_SOURCE), "staging", "date"))
+                               .unionByName(kept(final, F.col("data_source"), "facts", "source_date")))
+
+
+def run_feeds(ctx: Context, ndt_path: str, cf_path: str, checkpoint: str, each: Callable[[DataFrame, int], None],
+              ndt_glob: str | None = None, cf_glob: str | None = None,
+              max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Pass everything landed so far to `each`, batch by batch, then stop
+    (availableNow)."""
     spark = ctx.spark
     stream = flat_stream(
         feed_stream(spark, ndt_path, NDT_RAW, ndt_glob, max_files_per_trigger),
         feed_stream(spark, cf_path, CF_RAW, cf_glob, max_files_per_trigger))
-    query = (stream.select(*FEED_FLAT_COLUMNS).writeStream
-             .foreachBatch(BatchLoader(ctx, store))
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True)
-             .start())
+    query = (stream.select(*FEED_FLAT_COLUMNS).writeStream.foreachBatch(each)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     return query
 
 
+def run_incremental_ingest(ctx: Context, store: wh.Warehouse, ndt_path: str, cf_path: str, checkpoint: str,
+                           ndt_glob: str | None = None, cf_glob: str | None = None,
+                           max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Load everything landed so far into the warehouse."""
+    return run_feeds(ctx, ndt_path, cf_path, checkpoint, BatchLoader(ctx, store), ndt_glob, cf_glob, max_files_per_trigger)
+
+
 def incremental_ingest(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Stream both landed feeds into a warehouse holding the landed facts;
     returns the fact table after all landed data is processed. Given the same
@@ -118,6 +153,24 @@ def incremental_ingest(spark: SparkSession, root: str, warehouse: str | None = N
     return store.read(wh.FACTS)
 
 
+def read_stream_rejects(store: wh.Warehouse) -> DataFrame:
+    """data_source, step, date, uuid and reason of the rows set aside, each once."""
+    return (store.read_appended(REJECTS, REJECT)
+            .select("data_source", "step", "date", "uuid", F.explode("reasons").alias("reason")).distinct())
+
+
+def stream_rejected_rows(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Stream both landed feeds and keep every row that the constraints set
+    aside, whole and with its reasons, so that bad data can be traced."""
+    store = open_warehouse(spark, "stream-rejects", warehouse)
+    ctx = Context(spark, root, store)
+    loader = BatchLoader(ctx, store)
+    (ndt, ndt_glob), (cf, cf_glob) = (landed_feed(spark, ctx.landed.root, t) for t in ("ndt_raw", "cf_raw"))
+    run_feeds(ctx, ndt, cf, f"{store.root}/checkpoints/rejects",
+              lambda batch, number: loader.keep_rejects(batch, f"rejects-{number}"), ndt_glob, cf_glob)
+    return read_stream_rejects(store)
+
+
 def starlink_country_stream(ndt_raw: DataFrame, cf_raw: DataFrame) -> DataFrame:
     """The country of every satellite-network test."""
     a = (ndt_raw.where(F.col("client.Network.ASNumber") == F.lit(STARLINK_ASN))

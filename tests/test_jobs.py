@@ -241,6 +241,20 @@ def test_loads_follow_refreshed_maps(spark, small):
     assert {r.uuid for r in spark.read.parquet(f"{small}/telemetry_store.parquet").collect()} <= facts
 
 
+def test_a_repeated_refresh_and_load_adds_nothing(spark, small):
+    folder = fresh_warehouse(spark, "test-refresh-again").root
+    store = wh.Warehouse(spark, folder)
+
+    def state():
+        facts = sorted(r.uuid for r in tables.refresh_and_load(spark, small, "2024-03", "2024-03", "2024-01-01", "2024-01-20",
+                                                               warehouse=folder).collect())
+        rejects = {name: store.read_rejects(name).count() for name in (wh.FACTS, "staged_ndt", "staged_cf", wh.CITIES, wh.ASNS, wh.AIRPORTS)}
+        return facts, rejects, store.read(wh.LEDGER).count()
+
+    first = state()
+    assert sum(first[1].values()) > 0 and state() == first
+
+
 def test_reset_empties_facts_and_ledger(spark, small):
     folder = fresh_warehouse(spark, "test-reset").root
     rows = {r.table_name: r.row_count for r in tables.bootstrap_tables(spark, small, True, folder).collect()}
@@ -248,6 +262,10 @@ def test_reset_empties_facts_and_ledger(spark, small):
 
 
 def test_month_and_day_bounds_reach_the_scan(spark, small):
+    # Plans are printed with long filter lists cut off otherwise.
+    before = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+
     def plan(df):
         return df._jdf.queryExecution().executedPlan().toString()
 
@@ -255,6 +273,7 @@ def test_month_and_day_bounds_reach_the_scan(spark, small):
     assert "GreaterThanOrEqual(measurementTime" in samples and "LessThan(measurementTime" in samples
     samples = plan(servers.ndt_latency_samples(spark, small, "2024-02", "2024-02"))
     assert "GreaterThanOrEqual(date" in samples and "LessThan(date" in samples
+    spark.conf.set("spark.sql.maxMetadataStringLength", before)
 
 
 def test_only_finished_days_are_loaded(spark, small):

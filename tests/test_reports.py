@@ -1,8 +1,21 @@
 """Reports on small rows with results worked out by hand."""
 
 import datetime as dt
+import random
+import unicodedata
 
+import pytest
+from pyspark.sql import functions as F
+
+from pingframe.operators.geography import distance_km, nearest_place
+from pingframe.operators.spelling import close_pairs, tidied
 from pingframe.plans.reports import against_preceding_days
+from pingframe.plans.store import fresh_warehouse
+from pingframe.plans.trends import join_bad_days, read_summaries, split_series, summarise_periods, update_summaries
+from pingframe.schemas import FACTS
+from pingframe.sources import warehouse as wh
+
+SERIES = "data_source string, cohort string, client_country_code string, test_date date"
 
 
 def test_baseline_counts_calendar_days(spark):
@@ -21,3 +34,96 @@ def test_baseline_counts_calendar_days(spark):
         ("DE", 4): (None, 0, None),
         ("DE", 5): (0.0, 1, None),  # nothing can be compared with zero
     }
+
+
+def test_incidents_are_unbroken_runs_of_bad_days(spark):
+    ratios = {1: 1.5, 2: 2.0, 3: 2.0, 4: 1.49, 5: 9.0, 7: 1.6, 8: None, 9: 1.7}
+    daily = spark.createDataFrame([("NDT7", "starlink", "FR", dt.date(2024, 1, d), 10, r) for d, r in ratios.items()]
+                                  + [("NDT7", "starlink", "DE", dt.date(2024, 1, 2), 1, 1.5)], SERIES + ", tests long, latency_ratio double")
+    found = {(r.client_country_code, r.first_day.day): (r.last_day.day, r.days, r.tests, r.peak_ratio, r.peak_day.day)
+             for r in join_bad_days(daily, 1.5).collect()}
+    assert found == {("FR", 1): (3, 3, 30, 2.0, 2), ("FR", 5): (5, 1, 10, 9.0, 5), ("FR", 7): (7, 1, 10, 1.6, 7),
+                     ("FR", 9): (9, 1, 10, 1.7, 9), ("DE", 2): (2, 1, 1, 1.5, 2)}
+
+
+def test_series_are_split_where_their_level_changes():
+    assert split_series([10.0] * 8 + [20.0] * 8, 7, 0.25) == [8]
+    assert split_series([10.0] * 8 + [20.0] * 8 + [5.0] * 9, 7, 0.25) == [8, 16]
+    assert split_series([10.0] * 8 + [12.0] * 8, 7, 0.25) == []  # a fifth is too little
+    assert split_series([10.0] * 6 + [20.0] * 7, 7, 0.25) == []  # too short
+    assert split_series([10.0] * 3 + [20.0] * 11, 7, 0.1) == [7]  # no part is shorter than 7 days
+    assert split_series([0.0] * 7 + [1.0] * 7, 7, 0.25) == [7]
+
+
+def test_distances(spark):
+    rows = [(0.0, 0.0, 0.0, 90.0, 6371 * 3.14159265 / 2), (48.8566, 2.3522, 51.5074, -0.1278, 343.56), (10.0, 20.0, 10.0, 20.0, 0.0),
+            (0.0, 0.0, 0.0, 180.0, 6371 * 3.14159265), (None, 0.0, 1.0, 1.0, None)]
+    frame = spark.createDataFrame(rows, "a double, b double, c double, d double, km double")
+    for r in frame.withColumn("got", distance_km(*map(F.col, "abcd"))).collect():
+        assert r.got == (None if r.km is None else pytest.approx(r.km, abs=0.05))
+
+
+def test_nearest_places_equal_brute_force(spark):
+    draw = random.Random(2)
+    spots = [(draw.uniform(-90, 90), draw.uniform(-180, 180)) for _ in range(60)] + [(90.0, 0.0), (0.0, 180.0), (0.0, -180.0), (5.0, 5.0)]
+    servers = [("x", f"c{i % 7}", f"s{i:02}", *spot) for i, spot in enumerate(spots[:40] + spots[-3:])] + [("x", "c0", "twin", 5.0, 5.0), ("y", "d", "far", -5.0, -175.0)]
+    clients = [(g, i, *spot) for g in "xy" for i, spot in enumerate(spots)]
+    a = spark.createDataFrame(clients, "feed string, id int, latitude double, longitude double")
+    b = spark.createDataFrame(servers, "feed string, country string, city string, latitude double, longitude double")
+    found = {(r.feed, r.id): (r.nearest_country, r.nearest_city) for r in nearest_place(a, b, "feed", ["country", "city"]).collect()}
+    pairs = a.alias("a").join(b.alias("b"), "feed").select("feed", "id", "country", "city", distance_km(
+        F.col("a.latitude"), F.col("a.longitude"), F.col("b.latitude"), F.col("b.longitude")).alias("km")).collect()
+    expected = {}
+    for r in sorted(pairs, key=lambda r: (r.km, r.country, r.city)):
+        expected.setdefault((r.feed, r.id), (r.country, r.city))
+    assert found == expected
+
+
+def edits(a: str, b: str) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        row = [i] + [0] * len(b) if (last := row) else row
+        for j, y in enumerate(b, 1):
+            row[j] = min(last[j] + 1, row[j - 1] + 1, last[j - 1] + (x != y))
+    return row[-1]
+
+
+def test_close_spellings_equal_brute_force(spark):
+    draw = random.Random(6)
+
+    def word() -> str:
+        return "".join(draw.choices("abé", k=draw.randint(0, 7)))
+
+    texts, names = ([(g, w) for w in {word() for _ in range(60)} for g in "xy"] for _ in range(2))
+    names = [n for n in names if n[0] == "x"] + [("x", None)]
+    found = {tuple(r) for r in close_pairs(spark.createDataFrame(texts, "group string, text string"),
+                                           spark.createDataFrame(names, "group string, name string"), 2).collect()}
+    assert found == {("x", t, n, edits(t, n)) for g, t in texts for _, n in names if g == "x" and t and n and edits(t, n) <= 2}
+
+
+def test_names_are_tidied(spark):
+    rows = spark.createDataFrame([(unicodedata.normalize("NFD", " Orl\u00e9ANS\u00a0"),), (None,)], "name string")
+    assert [r[0] for r in rows.select(tidied("name")).collect()] == ["orl\u00e9ans", None]
+
+
+def test_periods_are_answered_from_daily_summaries(spark):
+    def facts(first: int, count: int, day: int):
+        rows = [(f"t{first + i}", dt.datetime(2024, 1, day, 12), f"city{i % 30}", "FR", 7, "NDT7", None if i % 10 == 0 else i)
+                for i in range(count)]
+        frame = spark.createDataFrame(rows, "uuid string, test_time timestamp, client_city string, client_country_code string, asn int, "
+                                            "data_source string, download_latency_ms int")
+        return frame.select(*[(F.col(f.name) if f.name in frame.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in FACTS.fields])
+
+    store = fresh_warehouse(spark, "test-summaries")
+    periods = spark.createDataFrame([(dt.date(2024, 1, 1), dt.date(2024, 1, 31)), (dt.date(2024, 1, 4), dt.date(2024, 1, 9))],
+                                    "period_start date, period_end date")
+    store.append_facts(facts(0, 1000, 3).union(facts(1000, 1000, 5)))
+    update_summaries(store)
+    update_summaries(store)  # adds nothing
+    store.append_facts(facts(2000, 500, 5))
+    update_summaries(store)
+    assert store.read_appended("daily_summaries", wh.SCHEMAS[wh.LEDGER]).count() == 3
+    found = {r.period_start.day: r for r in summarise_periods(read_summaries(store), periods).collect()}
+    assert (found[1].tests, found[4].tests) == (2500, 1500)
+    assert abs(found[1].client_cities - 30) <= 3 and abs(found[1].p50_download_latency_ms - 417) < 20
+    assert found[1].p99_download_latency_ms > 960

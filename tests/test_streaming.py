@@ -5,6 +5,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from pingframe.operators.facts import pick_new_facts
+from pingframe.plans import staging
 from pingframe.plans.context import Context
 from pingframe.plans.flows import Flows
 from pingframe.plans.ingest import seed_existing
@@ -82,3 +83,18 @@ def test_streams_read_feeds_stored_as_files_folders_and_partitions(spark, data_r
     found = [sorted(r.country_code for r in streams.stream_starlink_countries(spark, root).collect())
              for root in (source, f"{base}/parts", f"{base}/dated")]
     assert found[0] and found[0] == found[1] == found[2]
+
+
+def test_stream_keeps_rejected_rows_once(spark, data_root):
+    root = f"{data_root}/sf0.01"
+    folder = fresh_warehouse(spark, "test-stream-rejects").root
+    found = {tuple(r) for r in streams.stream_rejected_rows(spark, root, folder).collect()}
+    counted = {(r.data_source, r.step, r.date, r.reason) for r in staging.rejection_reasons(spark, root).collect()}
+    assert found and {(s, step, day, reason) for s, step, day, _, reason in found if step == "staging"} == {c for c in counted if c[1] == "staging"}
+    # The same files again, under another batch number and under the same one.
+    store = wh.Warehouse(spark, folder)
+    whole = store.read_appended(streams.REJECTS, streams.REJECT)
+    rows = whole.count()
+    store.append_once(streams.REJECTS, "rejects-0", whole)
+    assert store.read_appended(streams.REJECTS, streams.REJECT).count() == rows
+    assert {tuple(r) for r in streams.stream_rejected_rows(spark, root, folder).collect()} == found
