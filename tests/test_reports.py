@@ -82,7 +82,7 @@ def test_nearest_places_equal_brute_force(spark):
 def edits(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
-        row = [i] + [0] * len(b) if (last := row) else row
+        last, row = row, [i] + [0] * len(b)
         for j, y in enumerate(b, 1):
             row[j] = min(last[j] + 1, row[j - 1] + 1, last[j - 1] + (x != y))
     return row[-1]
