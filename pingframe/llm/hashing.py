@@ -34,17 +34,21 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndar
     """
     if len(texts) == 0:
         return
-    texts = texts.cast(pa.large_string()).fill_null("")
+    if texts.null_count:
+        texts = texts.fill_null("")
     buffers = texts.buffers()
-    offsets = np.frombuffer(buffers[1], dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    width = np.int64 if pa.types.is_large_string(texts.type) else np.int32
+    offsets = np.frombuffer(buffers[1], dtype=width)[texts.offset:texts.offset + len(texts) + 1]
     data = (np.frombuffer(buffers[2], dtype=np.uint8) if buffers[2] is not None and buffers[2].size
             else np.zeros(0, dtype=np.uint8))
     first = 0
     while first < len(texts):
-        end = int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, side="right")) - 1
+        end = int(np.searchsorted(offsets, int(offsets[first]) + SLICE_BYTES, side="right")) - 1
         end = min(max(end, first + 1), len(texts))
-        yield first, end, data[offsets[first]:offsets[end]], offsets[first:end + 1] - offsets[first]
+        yield first, end, data[offsets[first]:offsets[end]], (offsets[first:end + 1] - offsets[first]).astype(np.int64)
         first = end
+    # Workers are kept for later tasks, but what this batch took should not be.
+    pa.default_memory_pool().release_unused()
 
 
 class TokenHasher:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pingframe.llm.columns import free_names, landed
+from pingframe.llm.columns import free_names, landed, send_few_texts
 from pingframe.llm.hashing import TokenHasher, mix, text_slices
 
 # Words share this many hashed vectors of this many dimensions: a table of
@@ -195,6 +195,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     (score,) = free_names(docs, "score")
     labelled = docs if labelled is None else labelled
     spark = docs.sparkSession
+    send_few_texts(spark)
     vectors = spark.sparkContext.broadcast(word_vectors(labelled, text))
 
     @F.arrow_udf("array<float>")

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pingframe.llm.columns import free_names, landed
+from pingframe.llm.columns import free_names, landed, send_few_texts
 from pingframe.llm.components import connected_components
 from pingframe.llm.hashing import mix, shingle_sets
 from pingframe.operators.common import lookup
@@ -24,7 +24,7 @@ from pingframe.operators.common import lookup
 # Documents link at this similarity, in percent.
 SHARE = 75
 # Shingles whose frequencies one task counts, and shingles sent at a time.
-COUNTED_TOGETHER, SENT_TOGETHER = 2_000_000, 1_000_000
+COUNTED_TOGETHER, SENT_TOGETHER = 500_000, 500_000
 # One in so many occurrences is looked at to find the most common shingles,
 # which need so many hits there; no more than MOST_COMMON are treated as such.
 LOOKED_AT, COMMON_HITS, MOST_COMMON = 1_000, 16, 1_000_000
@@ -243,6 +243,7 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
     back as often as they came. A document with a null key belongs to the
     component of documents with an equal set, and has none without such.
     """
+    send_few_texts(docs.sparkSession)
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     profile = _profile(rows).checkpoint()
     digest = ["digest_a", "digest_b", "size"]
