@@ -19,7 +19,7 @@ from pingframe.llm.columns import free_names, landed, word_count
 
 # A source's queue is cut into slots of about this many documents by hash, so
 # that no source, however large, has to be summed up in one task.
-SLOT_DOCUMENTS = 10_000
+SLOT_DOCUMENTS = 1_000
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3),
