@@ -30,7 +30,8 @@ COUNTED_TOGETHER, SENT_TOGETHER = 500_000, 500_000
 LOOKED_AT, COMMON_HITS, MOST_COMMON = 1_000, 16, 1_000_000
 # More holders than any counted shingle has.
 ALL_OVER = 1 << 40
-# Documents compared at once are about two blocks of this size.
+# Clusters of up to so many documents are compared at once, larger ones in
+# pairs of blocks of about this size.
 BLOCK = 512
 
 
@@ -204,22 +205,43 @@ def linked_groups(sets: list[np.ndarray]) -> np.ndarray:
     return group
 
 
-def _verified_links(docs: DataFrame, clusters: DataFrame) -> DataFrame:
+def _in_blocks(members: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """node, component, low and high: the pairs of blocks in which to compare
+    the documents of large clusters.
+
+    members: node, component and members, the size of its component. Documents
+    that share a prefix token come into the same block as far as it has room,
+    and only blocks with a common prefix token are paired. So a cluster that
+    hangs together by long chains takes work by its links, not by its size
+    squared.
+    """
+    held = prefixes.join(members, F.col("key") == F.col("node")).select("node", "component", "members", "token").checkpoint()
+    first = held.groupBy("token").agg(F.min("node").alias("first"))
+    near = held.join(first, "token").groupBy("node", "component", "members").agg(F.min("first").alias("first"))
+    together = near.groupBy("first").agg(F.count(F.lit(1)).alias("together"))
+    part = F.pmod(F.xxhash64("node"), F.ceil(F.col("together") / BLOCK))
+    shared = F.pmod(F.xxhash64("first"), F.ceil(2 * F.col("members") / BLOCK))
+    blocks = near.join(together, "first").select("node", "component", F.when(
+        4 * F.col("together") >= BLOCK, F.xxhash64("first", part)).otherwise(shared).alias("block")).checkpoint()
+    meeting = held.select("node", "token").join(blocks, "node").select("component", "token", "block").distinct().checkpoint()
+    pairs = (meeting.withColumnRenamed("block", "low").join(meeting.withColumnRenamed("block", "high"), ["component", "token"])
+             .filter(F.col("low") <= F.col("high")).select("component", "low", "high").distinct())
+    sides = pairs.withColumn("block", F.explode(F.array_distinct(F.array("low", "high"))))
+    return blocks.join(sides, ["component", "block"]).select("node", "component", "low", "high")
+
+
+def _verified_links(docs: DataFrame, clusters: DataFrame, prefixes: DataFrame) -> DataFrame:
     """Links that hold a cluster's similar documents together.
 
-    Clusters are compared in pairs of blocks, each of which sees every pair of
-    its documents and returns one link per document at most.
+    Every pair of documents with a common prefix token is compared, and each
+    comparison of a cluster or of two blocks returns one link per document at
+    most.
     """
-    large = lookup(clusters.groupBy("component").agg(F.floor(F.count(F.lit(1)) / BLOCK).cast("int").alias("last"))
-                   .filter(F.col("last") > 0))
-    blocks = (clusters.join(large, "component", "left").withColumn("last", F.coalesce("last", F.lit(0)))
-              .withColumn("block", F.pmod(F.xxhash64("node"), F.col("last") + 1).cast("int")))
-    partner = F.when(F.col("last") == 0, F.array(F.lit(0))).otherwise(
-        F.array_remove(F.sequence(F.lit(0), F.col("last")), F.col("block")))
-    rows = (docs.join(lookup(blocks), docs["key"] == F.col("node"))
-            .select("key", "text", "component", "block", F.explode(partner).alias("partner"))
-            .select("key", "text", "component", F.least("block", "partner").alias("low"),
-                    F.greatest("block", "partner").alias("high")))
+    large = lookup(clusters.groupBy("component").agg(F.count(F.lit(1)).alias("members")).filter(F.col("members") > BLOCK))
+    whole = clusters.join(large, "component", "left_anti").select(
+        "node", "component", F.lit(0).cast("long").alias("low"), F.lit(0).cast("long").alias("high"))
+    places = whole.union(_in_blocks(clusters.join(large, "component"), prefixes))
+    rows = docs.join(lookup(places), docs["key"] == F.col("node")).select("key", "text", "component", "low", "high")
 
     def verify(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
@@ -253,8 +275,8 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
     distinct_rows = rows.join(firsts, F.col("key") == F.col("first_key")).select("key", "text")
     prefixes = _rare_prefixes(_shared_shingles(distinct_rows, total)).checkpoint()
     meeting = prefixes.groupBy("token").agg(F.min("key").alias("lowest"))
-    clusters = connected_components(prefixes.join(meeting, "token").select("key", "lowest").distinct())
-    components = connected_components(_verified_links(distinct_rows, clusters))
+    clusters = connected_components(prefixes.join(meeting, "token").select("key", "lowest").distinct()).checkpoint()
+    components = connected_components(_verified_links(distinct_rows, clusters, prefixes))
     named = (classes.join(components, F.col("first_key") == F.col("node"), "left")
              .select(*digest, F.coalesce("component", "first_key").alias("component_id")))
     return (profile.join(named, digest, "left")

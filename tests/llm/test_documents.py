@@ -8,6 +8,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from pingframe.llm import similar
 from pingframe.llm.decontaminate import AGREEING, MASKS, WINDOW, drop_contaminated, find_overlaps
 from pingframe.llm.findings import labelled_findings
 from pingframe.llm.fingerprints import fingerprint, likeness
@@ -62,6 +63,20 @@ def test_similarity_join_equals_brute_force(spark):
     assert kept == {k for k, (_, component) in groups.items() if k == component}
 
 
+def test_large_clusters_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(similar, "BLOCK", 4)
+    words = prose(21, 600)
+    # Two chains in which only near neighbours resemble each other, and near copies of one text.
+    texts = [" ".join(words[i:i + 150]) for i in [*range(0, 200, 10), *range(280, 420, 10)]]
+    for seed in range(12):
+        copy = prose(22, 100)
+        copy[seed * 7 % 100] = "changed"
+        texts.append(" ".join(copy))
+    expected = brute_force_groups(texts)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in group_near_duplicates(table(spark, texts)).collect()} == expected
+    assert len({component for _, component in expected.values()}) == 3
+
+
 def test_benchmark_passages_are_found_despite_substitutions(spark):
     item = prose(3, 30)
     altered = list(item)
