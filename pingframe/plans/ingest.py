@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from pingframe.constants import CF_SOURCE, NDT_SOURCE, STARLINK, TERRESTRIAL
 from pingframe.functions import day_sequence
 from pingframe.operators.common import cohort_of
-from pingframe.operators.facts import pick_new_facts
+from pingframe.operators.facts import pick_new_facts, without_stored
 from pingframe.plans.args import as_day, past_day, past_range
 from pingframe.plans.context import Context
 from pingframe.plans.flows import Flows
 from pingframe.plans.store import open_warehouse
 from pingframe.schemas import FACT_COLUMNS
 from pingframe.sources import warehouse as wh
+from pingframe.sources.feeds import between_days
 
 DEFAULT_DAY = dt.date(2024, 1, 15)
 
@@ -232,3 +233,30 @@ def stage_counts(spark: SparkSession, root: str, day: str | dt.date | None = Non
     day = as_day(day) or DEFAULT_DAY
     flows = Flows(ctx, day, starlink_only, materialize=True, counted=True)
     return stage_counts_frame(ctx, stored, day, starlink_only, flows)
+
+
+def load_gap_report(spark: SparkSession, root: str, first: str | dt.date | None = None,
+                    last: str | dt.date | None = None) -> DataFrame:
+    """Landed rows, loadable tests and those missing from the stored facts, per
+    day of [first, last] (default: the feeds' span) and feed. A day in the
+    ledger with missing tests is one that range loads skip by mistake."""
+    ctx = Context(spark, root)
+    a, b = as_day(first), as_day(last)
+    if a is None or b is None:
+        lo, hi = ctx.feed_span()
+        a, b = a or lo, b or hi
+    requested = requested_days(spark, a, b)
+    keys = ["day", "data_source"]
+    sources = F.explode(F.array(F.lit(NDT_SOURCE), F.lit(CF_SOURCE)))
+    ledger = ctx.landed.table("ingest_ledger").select(F.col("processed_date").alias("day"), F.lit(True).alias("recorded")).distinct()
+    days = requested.select(F.col("pending_date").alias("day"), sources.alias("data_source"))
+    landed = [between_days(feed, a, b).groupBy(F.col("date").alias("day")).agg(F.count(F.lit(1)).alias("landed_rows"))
+              .withColumn("data_source", F.lit(name)) for feed, name in ((ctx.ndt(), NDT_SOURCE), (ctx.cf(), CF_SOURCE))]
+    tests = (Flows(ctx, requested, span=(a, b)).accepted()
+             .select(F.col("source_date").alias("day"), "data_source", "uuid").distinct().checkpoint())
+    missing = without_stored(tests, ctx.landed.table("telemetry_store"))
+    report = days.join(ledger, "day", "left").join(landed[0].unionByName(landed[1]), keys, "left")
+    for rows, name in ((tests, "loadable_tests"), (missing, "missing_tests")):
+        report = report.join(rows.groupBy(*keys).agg(F.count(F.lit(1)).alias(name)), keys, "left")
+    return report.select(*keys, F.coalesce("recorded", F.lit(False)).alias("in_ledger"), *[
+        F.coalesce(name, F.lit(0)).cast("bigint").alias(name) for name in ("landed_rows", "loadable_tests", "missing_tests")])

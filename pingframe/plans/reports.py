@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pingframe.constants import STARLINK_ASN
 from pingframe.functions import utc_day, utc_month, utc_year
 from pingframe.operators.common import cohort_of, lookup
 from pingframe.operators.networks import asn_country_rank as rank_networks
+from pingframe.operators.pairing import nearest_in_time
 from pingframe.operators.percentiles import (
     percentile_from_counts, pivot_measures, value_counts)
 from pingframe.plans.context import Context
@@ -129,3 +131,29 @@ def daily_latency_shift(spark: SparkSession, root: str, days: int = 28) -> DataF
     daily = null_safe_join(counts.groupBy(*keys).agg(F.sum("copies").alias("tests")), medians, keys)
     return against_preceding_days(daily, group, days).select(
         *keys, "tests", "median_download_latency_ms", "baseline_latency_ms", "baseline_days", "latency_ratio")
+
+
+def paired_network_comparison(spark: SparkSession, root: str, minutes: int = 60) -> DataFrame:
+    """Satellite tests against the terrestrial test of the same city and source
+    nearest in time, at most `minutes` away, per source and country. Place and
+    time of day thus don't distort the difference."""
+    keys = ["data_source", "client_country_code", "client_city", "client_region"]
+    tests = backfilled_facts(Context(spark, root)).dropna(
+        subset=["client_city", "download_throughput_mbps", "download_latency_ms"]).select(
+        *keys, "test_time", "uuid", "asn", F.col("download_latency_ms").alias("ms"),
+        F.col("download_throughput_mbps").alias("mbps")).checkpoint()
+    satellite = F.col("asn") == F.lit(STARLINK_ASN)
+    paired = nearest_in_time(tests.where(satellite), tests.where(~satellite), keys, minutes).select(
+        *keys[:2], (F.col("ms") - F.col("other.ms")).alias("ms"), (F.col("mbps") - F.col("other.mbps")).alias("mbps"))
+    group = keys[:2]
+    counts = value_counts(paired, group, {"ms": "ms", "mbps": "mbps"}).checkpoint()
+    medians = pivot_measures(percentile_from_counts(counts, group, 0.5), group, "value_at_q", {
+        "ms": "median_latency_difference_ms", "mbps": "median_download_difference_mbps"})
+    copies, value = F.col("copies"), F.col("value")
+    tallies = counts.where(F.col("measure") == F.lit("ms")).groupBy(*group).agg(
+        F.sum("copies").alias("satellite_tests"),
+        F.sum(F.when(value.isNotNull(), copies).otherwise(0)).alias("pairs"),
+        F.sum(F.when(value < 0, copies).otherwise(0)).alias("lower"))
+    return null_safe_join(tallies, medians, group).select(
+        *group, "satellite_tests", "pairs", "median_latency_difference_ms", "median_download_difference_mbps",
+        F.when(F.col("pairs") > 0, F.col("lower") / F.col("pairs")).alias("lower_latency_share"))

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pingframe.operators.geography import distance_km, nearest_place
+from pingframe.operators.pairing import nearest_in_time
 from pingframe.operators.spelling import close_pairs, tidied
 from pingframe.plans.reports import against_preceding_days
 from pingframe.plans.store import fresh_warehouse
@@ -127,3 +128,21 @@ def test_periods_are_answered_from_daily_summaries(spark):
     assert (found[1].tests, found[4].tests) == (2500, 1500)
     assert abs(found[1].client_cities - 30) <= 3 and abs(found[1].p50_download_latency_ms - 417) < 20
     assert found[1].p99_download_latency_ms > 960
+
+
+@pytest.mark.parametrize("minutes", [0, 5, 60])
+def test_nearest_in_time_equals_brute_force(spark, minutes):
+    draw = random.Random(9)
+    start = dt.datetime(1969, 12, 31, 22, tzinfo=dt.timezone.utc)
+
+    def tests(name: str, count: int):
+        return [(draw.choice(["x", "y", None]), start + dt.timedelta(minutes=draw.randint(0, 400)), f"{name}{i:03}") for i in range(count)]
+
+    rows, others = tests("a", 120), tests("b", 60)
+    schema = "city string, test_time timestamp, uuid string"
+    found = nearest_in_time(spark.createDataFrame(rows, schema), spark.createDataFrame(others, schema), ["city"], minutes)
+    expected = {}
+    for city, at, uuid in rows:
+        near = [(abs(t - at), t, u) for c, t, u in others if c == city and abs(t - at) <= dt.timedelta(minutes=minutes)]
+        expected[uuid] = min(near)[2] if near else None
+    assert {r.uuid: r.other and r.other.uuid for r in found.collect()} == expected
