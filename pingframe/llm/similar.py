@@ -24,7 +24,7 @@ from pingframe.operators.common import lookup
 # Documents link at this similarity, in percent.
 SHARE = 75
 # Shingles whose frequencies one task counts, and shingles sent at a time.
-COUNTED_TOGETHER, SENT_TOGETHER = 500_000, 500_000
+COUNTED_TOGETHER, SENT_TOGETHER = 500_000, 1_000_000
 # One in so many occurrences is looked at to find the most common shingles,
 # which need so many hits there; no more than MOST_COMMON are treated as such.
 LOOKED_AT, COMMON_HITS, MOST_COMMON = 1_000, 16, 1_000_000
@@ -74,11 +74,54 @@ def _most_common(docs: DataFrame) -> np.ndarray:
     return np.sort(most.select("token").toPandas()["token"].to_numpy(dtype=np.int64).view(np.uint64))
 
 
+def _to_planes(values: np.ndarray) -> bytes:
+    """Whole numbers as all their first bytes, then all their second bytes and
+    so on: the upper bytes of small numbers are runs of zeros, which shuffles
+    compress away."""
+    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def _from_planes(data: pa.Scalar, kind: type) -> np.ndarray:
+    planes = np.frombuffer(data.as_buffer(), dtype=np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+def pack_shingles(keys: list[int], sets: list[np.ndarray], bits: int, common: np.ndarray) -> pa.RecordBatch:
+    """The shingles of some documents, one row per part of the hash space.
+
+    Each shingle brings its document's key, as the step from the key before it,
+    so what travels grows with the shingles alone, however many parts there
+    are. A document's size goes with its first shingle only.
+    """
+    names = np.array(keys, dtype=np.int64)
+    by_key = np.argsort(names, kind="stable")
+    names, lengths = names[by_key], np.array([len(sets[i]) for i in by_key], dtype=np.int32)
+    tokens, owner = np.concatenate([sets[i] for i in by_key]), np.repeat(np.arange(len(sets), dtype=np.int32), lengths)
+    sizes = np.zeros(len(tokens), dtype=np.int32)
+    some = lengths > 0
+    sizes[(np.cumsum(lengths) - lengths)[some]] = lengths[some]
+    part = (tokens >> np.uint64(64 - bits)).astype(np.int32)
+    short = (tokens >> np.uint64(32 - bits)).astype(np.uint32)
+    if len(common):
+        number = np.minimum(np.searchsorted(common, tokens), len(common) - 1)
+        everywhere = common[number] == tokens
+        short[everywhere] = number[everywhere]
+        part[everywhere] = (1 << bits) + int(mix(names[:1].view(np.uint64))[0] >> np.uint64(64 - bits))
+    order = np.argsort(part, kind="stable")
+    part, short, held_by, sizes = part[order], short[order], names[owner[order]], sizes[order]
+    starts = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
+    rows = [(short[a:b].tobytes(), _to_planes(np.diff(held_by[a:b], prepend=0)), _to_planes(sizes[a:b]))
+            for a, b in zip(starts, np.append(starts[1:], len(part)))]
+    return pa.RecordBatch.from_arrays([pa.array(part[starts]), *(pa.array(column, pa.binary()) for column in zip(*rows))],
+                                      names=["part", "tokens", "steps", "sizes"])
+
+
 def _shared_shingles(docs: DataFrame, total: int) -> DataFrame:
-    """key, size, token and holders for the shingles that several documents hold.
+    """key, size, token and holders for the shingles that several documents
+    hold, and for the first shingle of every document; size is 0 but there.
 
-    Shingles travel packed, thousands to a row, to the task that counts their
-    part of the hash space. Within a part 32 bits tell them apart; the few
+    Shingles travel packed, many to a row, to the task that counts their part
+    of the hash space. Within a part 32 bits tell them apart; the few
     that collide only seem more frequent than they are. The most common ones
     are not counted but put last, ALL_OVER; they are spread over parts of their
     own by where they come from, so that no task gets all holders of one.
@@ -95,38 +138,15 @@ def _shared_shingles(docs: DataFrame, total: int) -> DataFrame:
                 sets.append(tokens)
                 held += len(tokens)
                 if held >= SENT_TOGETHER:
-                    yield packed(keys, sets)
+                    yield pack_shingles(keys, sets, bits, common.value)
                     keys, sets, held = [], [], 0
         if held:
-            yield packed(keys, sets)
-
-    def packed(keys: list[int], sets: list[np.ndarray]) -> pa.RecordBatch:
-        sizes = np.array([len(s) for s in sets], dtype=np.int64)
-        tokens, owner = np.concatenate(sets), np.repeat(np.arange(len(sets), dtype=np.int32), sizes)
-        part = (tokens >> np.uint64(64 - bits)).astype(np.int64)
-        short = (tokens >> np.uint64(32 - bits)).astype(np.uint32)
-        if len(common.value):
-            number = np.minimum(np.searchsorted(common.value, tokens), len(common.value) - 1)
-            everywhere = common.value[number] == tokens
-            short[everywhere] = number[everywhere]
-            part[everywhere] = (1 << bits) + int(mix(np.array(keys[:1], dtype=np.int64).view(np.uint64))[0] >> np.uint64(64 - bits))
-        order = np.argsort(part, kind="stable")
-        tokens, owner = short[order], owner[order]
-        bounds = np.searchsorted(part[order], np.arange((2 << bits) + 1))
-        rows = [(p, tokens[a:b].tobytes(), owner[a:b].tobytes()) for p, (a, b) in enumerate(zip(bounds, bounds[1:])) if b > a]
-        who, size = np.array(keys, dtype=np.int64).tobytes(), sizes.tobytes()
-        return pa.RecordBatch.from_arrays(
-            [pa.array([r[0] for r in rows], pa.int32()), *(pa.array([r[k] for r in rows], pa.binary()) for k in (1, 2)),
-             pa.array([who] * len(rows), pa.binary()), pa.array([size] * len(rows), pa.binary())],
-            names=["part", "tokens", "owners", "keys", "sizes"])
+            yield pack_shingles(keys, sets, bits, common.value)
 
     def count(table: pa.Table) -> pa.Table:
-        def column(name: str, kind) -> list[np.ndarray]:
-            return [np.frombuffer(v.as_buffer(), dtype=kind) for v in table.column(name)]
-
-        owners, tokens = column("owners", np.int32), np.concatenate(column("tokens", np.uint32))
-        keys = np.concatenate([k[o] for k, o in zip(column("keys", np.int64), owners)])
-        sizes = np.concatenate([s[o] for s, o in zip(column("sizes", np.int64), owners)])
+        tokens = np.concatenate([np.frombuffer(v.as_buffer(), dtype=np.uint32) for v in table.column("tokens")])
+        keys = np.concatenate([np.cumsum(_from_planes(v, np.int64)) for v in table.column("steps")])
+        sizes = np.concatenate([_from_planes(v, np.int32) for v in table.column("sizes")]).astype(np.int64)
         if table.column("part")[0].as_py() >= 1 << bits:
             return pa.table({"key": keys, "size": sizes, "token": (np.int64(1 << bits) << 32) | tokens.astype(np.int64),
                              "holders": np.full(len(keys), ALL_OVER)})
@@ -135,26 +155,29 @@ def _shared_shingles(docs: DataFrame, total: int) -> DataFrame:
         starts = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1]))
         lengths = np.diff(np.append(starts, len(ranked)))
         holders = np.repeat(lengths, lengths)
-        shared = holders > 1
-        order = order[shared]
-        token = (np.int64(table.column("part")[0].as_py()) << 32) | ranked[shared].astype(np.int64)
-        return pa.table({"key": keys[order], "size": sizes[order], "token": token, "holders": holders[shared]})
+        kept = (holders > 1) | (sizes[order] > 0)
+        order = order[kept]
+        token = (np.int64(table.column("part")[0].as_py()) << 32) | ranked[kept].astype(np.int64)
+        return pa.table({"key": keys[order], "size": sizes[order], "token": token, "holders": holders[kept]})
 
-    return (docs.mapInArrow(send, "part int, tokens binary, owners binary, keys binary, sizes binary")
+    return (docs.mapInArrow(send, "part int, tokens binary, steps binary, sizes binary")
             .groupBy("part").applyInArrow(count, "key long, size long, token long, holders long"))
 
 
-def _rare_prefixes(shared: DataFrame) -> DataFrame:
+def _rare_prefixes(shingles: DataFrame) -> DataFrame:
     """key and token for shared shingles in the first places, rarest first.
 
-    Shingles of a single document come first of all. A document with too few
-    shared ones cannot resemble any other and drops out here.
+    Shingles of a single document come first of all and take no place. A
+    document with too few shared ones cannot resemble any other and drops out
+    here.
     """
-    own = Window.partitionBy("key")
-    ranked = (shared.withColumn("common", F.count(F.lit(1)).over(own))
-              .withColumn("place", F.row_number().over(own.orderBy("holders", "token"))))
-    needed = F.expr(f"({SHARE} * size + 99) div 100")
-    return ranked.filter((F.col("common") >= needed) & (F.col("place") <= F.col("common") - needed + 1)).select("key", "token")
+    own, shared = Window.partitionBy("key"), F.col("holders") > 1
+    ranked = (shingles.withColumn("common", F.count_if(shared).over(own))
+              .withColumn("own_size", F.min(F.when(F.col("size") > 0, F.col("size"))).over(own))
+              .withColumn("place", F.count_if(shared).over(
+                  own.orderBy("holders", "token").rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+    needed = F.expr(f"({SHARE} * own_size + 99) div 100")
+    return ranked.filter(shared & (F.col("common") >= needed) & (F.col("place") <= F.col("common") - needed + 1)).select("key", "token")
 
 
 def common_counts(sets: list[np.ndarray]) -> np.ndarray:

@@ -5,6 +5,7 @@ import re
 import textwrap
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -77,6 +78,15 @@ def test_large_clusters_are_compared_in_blocks(spark, monkeypatch):
     assert len({component for _, component in expected.values()}) == 3
 
 
+def test_packed_shingles_take_room_by_their_number_only():
+    draw = np.random.default_rng(3)
+    keys = [int(k) for k in draw.permutation(400)]
+    sets = [np.unique(draw.integers(0, 1 << 63, 50, dtype=np.uint64) * np.uint64(2)) for _ in keys]
+    few, many = (similar.pack_shingles(keys, sets, bits, sets[0][:1]) for bits in (4, 16))
+    assert many.num_rows > 10_000
+    assert many.nbytes < 3 * few.nbytes
+
+
 def test_benchmark_passages_are_found_despite_substitutions(spark):
     item = prose(3, 30)
     altered = list(item)
