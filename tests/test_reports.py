@@ -89,6 +89,14 @@ def edits(a: str, b: str) -> int:
     return row[-1]
 
 
+def test_pieces_of_texts_are_spread_over_tasks(spark):
+    """Made-up names; their pieces take many times the room of the texts."""
+    texts = spark.range(5_000).select(F.lit("XX").alias("group"), F.concat(F.lit("name"), "id").alias("text")).coalesce(1)
+    plan = close_pairs(texts, texts.withColumnRenamed("text", "name"), 2)._jdf.queryExecution().executedPlan().toString()
+    assert "RoundRobinPartitioning(3)" in plan
+    assert not [line for line in plan.splitlines() if "Aggregate" in line and "piece" in line]
+
+
 def test_close_spellings_equal_brute_force(spark):
     draw = random.Random(6)
 
