@@ -30,6 +30,8 @@ COUNTED_TOGETHER, SENT_TOGETHER = 500_000, 1_000_000
 LOOKED_AT, COMMON_HITS, MOST_COMMON = 1_000, 16, 1_000_000
 # More holders than any counted shingle has.
 ALL_OVER = 1 << 40
+# Bits that mark the keys of chosen documents, 64 to a row.
+MARKS = 1 << 26
 # Clusters of up to so many documents are compared at once, larger ones in
 # pairs of blocks of about this size.
 BLOCK = 512
@@ -40,6 +42,24 @@ def prefix_length(size):
     return size - (SHARE * size + 99) // 100 + 1
 
 
+def _mostly_among(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The documents whose key is among keys, and a few others.
+
+    Every key sets one of MARKS bits. These go to all tasks, however many keys
+    there are, so that texts stay where they are instead of being shuffled. More
+    keys only let more of the other documents through.
+    """
+    (key,) = keys.columns
+    place = F.pmod(F.xxhash64(key), F.lit(MARKS))
+    marks = (keys.filter(F.col(key).isNotNull()).select(place.alias("place"))
+             .groupBy(F.expr("place div 64").alias("word"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, cast(place % 64 as int))")).alias("marks")).checkpoint())
+    own = F.pmod(F.xxhash64(docs["key"]), F.lit(MARKS))
+    marked = F.getbit("marks", F.pmod(own, F.lit(64)).cast("int")) == 1
+    return (docs.filter(docs["key"].isNotNull())
+            .join(F.broadcast(marks), (own / 64).cast("long") == F.col("word")).filter(marked).select(*docs.columns))
+
+
 def _profile(docs: DataFrame) -> DataFrame:
     """key, size of its shingle set, and a 128-bit digest of the set."""
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -264,7 +284,8 @@ def _verified_links(docs: DataFrame, clusters: DataFrame, prefixes: DataFrame) -
     whole = clusters.join(large, "component", "left_anti").select(
         "node", "component", F.lit(0).cast("long").alias("low"), F.lit(0).cast("long").alias("high"))
     places = whole.union(_in_blocks(clusters.join(large, "component"), prefixes))
-    rows = docs.join(lookup(places), docs["key"] == F.col("node")).select("key", "text", "component", "low", "high")
+    clustered = _mostly_among(docs, clusters.select("node"))
+    rows = clustered.join(lookup(places), F.col("key") == F.col("node")).select("key", "text", "component", "low", "high")
 
     def verify(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
@@ -293,9 +314,9 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
     profile = _profile(rows).checkpoint()
     digest = ["digest_a", "digest_b", "size"]
     classes = profile.filter(F.col("size") > 0).groupBy(*digest).agg(F.min("key").alias("first_key")).checkpoint()
-    firsts = lookup(classes.select("first_key").filter(F.col("first_key").isNotNull()).distinct())
     total = classes.agg(F.sum("size")).first()[0] or 0
-    distinct_rows = rows.join(firsts, F.col("key") == F.col("first_key")).select("key", "text")
+    # Some copies may stay among these; they link with the first like any other text.
+    distinct_rows = _mostly_among(rows, classes.select("first_key"))
     prefixes = _rare_prefixes(_shared_shingles(distinct_rows, total)).checkpoint()
     meeting = prefixes.groupBy("token").agg(F.min("key").alias("lowest"))
     clusters = connected_components(prefixes.join(meeting, "token").select("key", "lowest").distinct()).checkpoint()

@@ -78,6 +78,28 @@ def test_large_clusters_are_compared_in_blocks(spark, monkeypatch):
     assert len({component for _, component in expected.values()}) == 3
 
 
+def test_texts_stay_in_place_however_many_documents_there_are(spark, monkeypatch):
+    plans, count = [], similar._shared_shingles
+
+    def noted(docs, total):
+        plans.append(docs._jdf.queryExecution().executedPlan().toString())
+        return count(docs, total)
+
+    # As if every lookup were too large to go to all tasks.
+    monkeypatch.setattr(similar, "lookup", lambda df: df.checkpoint())
+    monkeypatch.setattr(similar, "_shared_shingles", noted)
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        texts = [" ".join(prose(seed % 4, 40 + seed % 3)) for seed in range(12)] * 2
+        groups = {r.doc_id: (r.n_shingles, r.component_id) for r in group_near_duplicates(table(spark, texts)).collect()}
+    finally:
+        spark.conf.set(setting, before)
+    assert groups == brute_force_groups(texts)
+    assert len(plans) == 1 and "BroadcastHashJoin" in plans[0] and "SortMergeJoin" not in plans[0]
+
+
 def test_packed_shingles_take_room_by_their_number_only():
     draw = np.random.default_rng(3)
     keys = [int(k) for k in draw.permutation(400)]
