@@ -79,11 +79,11 @@ def load_days(ctx: Context, store: wh.Warehouse, days: DataFrame | dt.date,
 
     Facts are written before the ledger, and only ids, rejects and days not yet
     stored are appended, so a rerun, or a restart after a stop, ends in the
-    same tables. Every row is checkpointed once; the few that staging sets
-    aside are found by another scan of these days.
+    same tables. Staged rows are checkpointed with the rules they break, so
+    those set aside are stored without reading the feeds again.
     """
     span = span or (days, days)
-    flows = flows or Flows(ctx, days, starlink_only, span=span)
+    flows = flows or Flows(ctx, days, starlink_only, materialize=True, span=span)
     checked = flows.checked() if flows.counted else flows.checked().checkpoint(eager=True)
     store.add_rejects(wh.FACTS, checked.where(~F.col("accepted")), "source_date", *span)
     for feed, (_, rejected) in ((NDT_SOURCE, flows.ndt_stage), (CF_SOURCE, flows.cf_stage)):

@@ -17,7 +17,7 @@ from pingframe.schemas import FACT_COLUMNS
 from pingframe.sources import warehouse as wh
 from pingframe.sources.export import read_csv_text, write_csv
 from pingframe.sources.seeds import read_seed_csv
-from tests.builders import ts
+from tests.builders import cf_frame, cf_row, ndt_frame, ndt_row, ts
 
 
 def unified_row(uuid, source, day, loss="0.00100", throughput="1.00000", city="Delft"):
@@ -104,6 +104,31 @@ def test_backfill_equals_daily_loads_newest_first(spark, small):
     assert facts_of(batch) == before
 
 
+def test_rows_set_aside_are_stored_without_reading_the_feeds_again(spark, tmp_path):
+    ndt_frame(spark, [ndt_row(), ndt_row("no-country", server_country=None)]).write.parquet(f"{tmp_path}/ndt_raw.parquet")
+    cf_frame(spark, [cf_row(), cf_row("no-pop", pop=None)]).write.parquet(f"{tmp_path}/cf_raw.parquet")
+    ctx = Context(spark, str(tmp_path))
+    ctx.ingest_asns = spark.createDataFrame([(100,)], "asn bigint")
+    ctx.city_table = spark.createDataFrame([], wh.SCHEMAS[wh.CITIES])
+    ctx.airport_table = spark.createDataFrame([("AMS", "NL", "Amsterdam")], wh.SCHEMAS[wh.AIRPORTS])
+    ctx.ndt_map, ctx.cf_map = (spark.createDataFrame([], wh.SCHEMAS[name]) for name in (wh.NDT_MAP, wh.CF_MAP))
+    store = fresh_warehouse(spark, "test-one-read")
+    store.empty(wh.LEDGER)
+    add_rejects, files = store.add_rejects, {}
+
+    def noting_files(name, rejected, *days):
+        files[name] = rejected.inputFiles()
+        add_rejects(name, rejected, *days)
+
+    store.add_rejects = noting_files
+    day = dt.date(2024, 1, 15)
+    ingest.backfill(ctx, store, day, day)
+    assert files == {wh.FACTS: [], "staged_ndt": [], "staged_cf": []}
+    assert {r.uuid for r in store.read(wh.FACTS).collect()} == {"u1", "c1"}
+    assert [[r.uuid for r in store.read_rejects(name).collect()] for name in ("staged_ndt", "staged_cf")] == [
+        ["no-country"], ["no-pop"]]
+
+
 def test_backfill_lazy_plan_matches_job(spark, small):
     ctx = Context(spark, small)
     lazy = sorted(tuple(r) for r in ingest.backfilled_facts(ctx).collect())
