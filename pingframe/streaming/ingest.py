@@ -80,6 +80,9 @@ class BatchLoader:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
+            # The steps below read the batch from many scans that start together.
+            # Unless it is complete by then, every executor computes it again.
+            batch.count()
             self.keep_rejects(batch, f"ingest-{batch_id}")
             self.load(batch)
         finally:

@@ -10,7 +10,7 @@ from pingframe.plans.context import Context
 from pingframe.plans.flows import Flows
 from pingframe.plans.ingest import seed_existing
 from pingframe.plans.store import fresh_warehouse
-from pingframe.schemas import FACT_COLUMNS
+from pingframe.schemas import FACT_COLUMNS, FEED_FLAT_COLUMNS
 from pingframe.sources import warehouse as wh
 from pingframe.streaming import ingest as streams
 
@@ -52,6 +52,41 @@ def test_stream_restart_picks_up_late_files_without_duplicates(spark, data_root)
     assert store.read(wh.FACTS).count() == facts.count()
 
 
+def test_batch_is_complete_before_its_steps_read_it(spark, data_root):
+    """Its rows, a repeated one and one without an id among them, are computed
+    once, and before the first step."""
+    root = f"{data_root}/sf0.001"
+    store = fresh_warehouse(spark, "test-batch")
+    ctx = Context(spark, root, store)
+    seed_existing(ctx, store)
+    computed, seen = spark.sparkContext.accumulator(0), []
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    class Loader(streams.BatchLoader):
+        def keep_rejects(self, batch, key):
+            seen.append(computed.value)
+            super().keep_rejects(batch, key)
+
+        def load(self, batch):
+            super().load(batch)
+            seen.append(computed.value)
+
+    flat = streams.flat_stream(ctx.ndt(), ctx.cf()).select(*FEED_FLAT_COLUMNS)
+    one = flat.limit(1)
+    rows = flat.unionByName(one).unionByName(one.withColumn("uuid", F.lit(None).cast("string"))).checkpoint()
+    Loader(ctx, store)(rows.mapInArrow(counted, rows.schema), 0)
+    assert seen == [rows.count()] * 2
+    facts = store.read(wh.FACTS)
+    stored = ctx.landed.table("telemetry_store").select(*FACT_COLUMNS)
+    expected = stored.unionByName(pick_new_facts(Flows(ctx).accepted().checkpoint(), stored))
+    assert {r.uuid for r in facts.collect()} == {r.uuid for r in expected.collect()}
+    assert facts.count() == expected.count()
+
+
 def test_country_stream_restart(spark, data_root):
     root = f"{data_root}/sf0.001"
     landing = tempfile.mkdtemp(prefix="pingframe-landing-")
