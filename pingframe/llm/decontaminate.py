op3_decontamination: hash each position in its own row, in code short enough to compile

Symptom: The search for benchmark passages spent most of its time hashing words, 60 of the 63 JVM CPU seconds of its two largest stages on 0.10 GB.
Evidence: All hashes of eight positions were one expression, whose generated method had 9,163 bytes; the JVM leaves methods of over 8,000 bytes uncompiled and interprets them for every row.
Fix: Give every position a row before hashing it, so that the expression covers one position only.
Effect: at 0.6 GB of input CPU 823 -> 327 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 65 -> 18 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 7876 -> 1701 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 185 -> 41 s, peak JVM execution memory of a task 105 -> 105 MB; with hot keys, at 0.6 GB of input CPU 372 -> 202 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 28 -> 14 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -36,21 +36,23 @@ def seeds(df: DataFrame, key: str, tokens: str, place: str, seed: str, masks: di
     masks: word offsets in ascending order, by a number that is hashed with
     the words. Where a mask reaches past the end of a text, the hash is null.
     A text is first cut into short overlapping pieces, so that no row carries
-    a whole text; within a piece all hashes are one compiled expression. Outer
-    explodes keep the optimizer from computing the arrays once more to test
-    for empty ones.
+    a whole text. Positions get rows of their own before they are hashed: one
+    expression for all hashes of a piece is so long that the JVM never
+    compiles it. Outer explodes keep the optimizer from computing the arrays
+    once more to test for empty ones.
     """
     shortest, span = (pick(mask[-1] for mask in masks.values()) + 1 for pick in (min, max))
     hashed = F.transform(F.array(F.transform(tokens, lambda w: F.xxhash64(w))), lambda h: F.when(
         F.size(h) >= shortest, F.transform(F.sequence(F.lit(0), F.size(h) - shortest, F.lit(PIECE)),
                                            lambda i: F.slice(h, i + 1, PIECE + span - 1))))
     pieces = df.select(F.col(key), F.posexplode_outer(F.get(hashed, F.lit(0))).alias("piece_no", "piece"))
-    masked = [F.when(F.get("piece", F.lit(i + mask[-1])).isNotNull(),
-                     F.xxhash64(F.lit(k), *[F.get("piece", F.lit(i + offset)) for offset in mask]))
-              for i in range(PIECE) for k, mask in masks.items()]
-    return (pieces.filter(F.col("piece").isNotNull()).withColumn("hashes", F.array(*masked))
-            .select(key, "piece_no", F.posexplode_outer("hashes").alias("within", seed))
-            .select(key, (F.col("piece_no") * PIECE + F.expr(f"within div {len(masks)}")).cast("int").alias(place), seed))
+    positions = (pieces.filter(F.col("piece").isNotNull())
+                 .select("*", F.explode(F.sequence(F.lit(0), F.lit(PIECE - 1))).alias("within")))
+    masked = [F.when(F.get("piece", F.col("within") + mask[-1]).isNotNull(),
+                     F.xxhash64(F.lit(k), *[F.get("piece", F.col("within") + offset) for offset in mask]))
+              for k, mask in masks.items()]
+    return positions.select(key, (F.col("piece_no") * PIECE + F.col("within")).cast("int").alias(place),
+                            F.explode_outer(F.array(*masked)).alias(seed))
 
 
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pingframe.llm import similar
-from pingframe.llm.decontaminate import AGREEING, MASKS, WINDOW, drop_contaminated, find_overlaps
+from pingframe.llm.decontaminate import AGREEING, MASKS, WINDOW, drop_contaminated, find_overlaps, seeds
 from pingframe.llm.findings import labelled_findings
 from pingframe.llm.fingerprints import fingerprint, likeness
 from pingframe.llm.licenses import NOTICES, find_licenses
@@ -109,6 +109,30 @@ def test_packed_shingles_take_room_by_their_number_only():
     assert many.nbytes < 3 * few.nbytes
 
 
+def test_every_position_is_hashed_in_code_short_enough_to_compile(spark, capsys):
+    """The JVM leaves methods of over 8,000 bytes uncompiled."""
+    words = prose(31, 40)
+    texts = [(1, words), (1, words), (2, words[3:12]), (None, words[:21]), (3, words[:8]), (4, []), (5, None)]
+    docs = spark.createDataFrame(texts, "key long, tokens array<string>")
+    found = seeds(docs, "key", "tokens", "place", "seed", dict(enumerate(MASKS)))
+    hashed = docs.select("key", F.posexplode("tokens").alias("place", "word"), "tokens")
+    expected = [hashed.filter(F.col("place") + mask[-1] < F.size("tokens")).select(
+        "key", "place", F.xxhash64(F.lit(k), *[F.xxhash64(F.get("tokens", F.col("place") + offset)) for offset in mask]).alias("seed"))
+        for k, mask in enumerate(MASKS)]
+    expected = expected[0].unionByName(expected[1]).unionByName(expected[2])
+    rows = found.filter(F.col("seed").isNotNull())
+    assert rows.count() == expected.count() > 0
+    assert rows.exceptAll(expected).count() == 0
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found.explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8_000
+
+
 def test_benchmark_passages_are_found_despite_substitutions(spark):
     item = prose(3, 30)
     altered = list(item)
