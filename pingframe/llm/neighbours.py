op13_neighbours: find the prefix length of a query by halving

Symptom: Answering queries from the forest took 34 of the 35 task seconds of the two largest stages on 51,282 vectors, nearly all in Python.
Evidence: Each query went up the trees one bit at a time, with up to 33 steps and a separate array access for each of 48 trees in every step.
Fix: Shorter prefixes only ever find more vectors, so the length at which to stop is now found by halving; the trees lie in one sorted array and are searched together.
Effect: at 0.6 GB of input CPU 185 -> 198 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 7421 -> 4419 s, shuffle 1.16 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 89 -> 55 s, peak JVM execution memory of a task 102 -> 102 MB; with hot keys, at 0.6 GB of input CPU 224 -> 179 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -3,14 +3,14 @@
 Every tree of the forest gives each vector a long string of bits, one for the
 side of each random plane that it lies on, and keeps the strings in a sorted
 array, so that all vectors sharing a prefix are neighbours in it. A query
-descends each tree to its longest matching prefix. Then it ascends in all
-trees together, one bit at a time, and looks at the vectors that come within
-reach, until a vector nearer than those found would most probably have been
-among them.
+looks at the vectors that share a prefix with it in some tree. The prefix is
+the longest for which a vector nearer than those found would most probably
+have been among them.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Callable
 
 import numpy as np
@@ -41,41 +41,51 @@ class Forest:
         self.unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
         self.planes = np.random.default_rng(SEED).normal(size=(vectors.shape[1], TREES * BITS))
         strings = self.strings(vectors)
-        self.order = np.argsort(strings, axis=0, kind="stable").T.copy()
-        self.sorted = np.take_along_axis(strings.T, self.order, axis=1)
+        order = np.argsort(strings, axis=0, kind="stable")
+        self.order, self.sorted = order.T.ravel(), np.take_along_axis(strings, order, axis=0).T.ravel()
 
     def strings(self, vectors: np.ndarray) -> np.ndarray:
-        """The hash string of each vector in each tree, as a number."""
+        """The hash string of each vector in each tree, as a number that begins
+        with the tree's, so that the trees lie one after another when sorted."""
         sides = (vectors @ self.planes > 0).reshape(len(vectors), TREES, BITS)
-        return sides @ (np.int64(1) << np.arange(BITS - 1, -1, -1, dtype=np.int64))
+        return (np.arange(TREES) << BITS) + (sides @ 2.0 ** np.arange(BITS - 1, -1, -1)).astype(np.int64)
 
-    def ranges(self, strings: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """Where each query's prefix of this length begins and ends in each tree."""
+    def sharing(self, strings: np.ndarray, length: int) -> np.ndarray:
+        """Whether each vector shares a prefix of this length with one query's
+        strings in some tree."""
         low = strings >> (BITS - length) << (BITS - length)
-        ends = [np.searchsorted(tree, [first, first + (1 << (BITS - length))]) for tree, first in zip(self.sorted, low.T)]
-        return tuple(np.stack([end[i] for end in ends], axis=1) for i in (0, 1))
+        start, end = np.searchsorted(self.sorted, [low, low + (1 << (BITS - length))])
+        sizes = end - start
+        places = np.repeat(end - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
+        shared = np.zeros(len(self.keys), dtype=bool)
+        shared[self.order[places]] = True
+        return shared
+
+    def candidates(self, strings: np.ndarray, unit: np.ndarray, others: np.ndarray, most: int) -> np.ndarray:
+        """The vectors among which one query's nearest are, of those in others."""
+        cosine = np.full(len(self.keys), np.nan)
+
+        def reach(length: int) -> tuple[np.ndarray, float | None]:
+            """The vectors within reach and the cosine of the last one wanted."""
+            found = np.flatnonzero(self.sharing(strings, length) & others)
+            new = found[np.isnan(cosine[found])]
+            cosine[new] = self.unit[new] @ unit
+            return found, np.partition(cosine[found], -most)[-most] if len(found) >= most else None
+
+        def suffices(length: int) -> bool:
+            last = reach(length)[1]
+            return last is not None and chance(last, length) >= CERTAINTY
+
+        # A shorter prefix finds more vectors, and each more probably, so the
+        # longest one that suffices is found by halving.
+        found, last = reach(bisect_left(range(1, BITS + 1), True, key=lambda length: not suffices(length)))
+        return found if last is None else found[cosine[found] >= last - NEAR]
 
     def nearest(self, keys: np.ndarray, vectors: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Query number, key and cosine of the nearest vectors of other keys."""
         strings, results = self.strings(vectors), []
-        levels = [self.ranges(strings, length) for length in range(BITS + 1)]
         for query, vector in enumerate(vectors):
-            unit = vector / np.linalg.norm(vector)
-            new, seen = np.zeros(len(self.keys), dtype=bool), self.keys == keys[query]
-            found, near = np.zeros(0, dtype=np.int64), np.zeros(0)
-            for length in range(BITS, -1, -1):
-                start, end = levels[length][0][query], levels[length][1][query]
-                for tree in np.flatnonzero(end > start):
-                    new[self.order[tree, start[tree]:end[tree]]] = True
-                fresh = np.flatnonzero(new & ~seen)
-                seen[fresh] = True
-                found, near = np.append(found, fresh), np.append(near, self.unit[fresh] @ unit)
-                if len(found) >= most:
-                    last = np.partition(near, -most)[-most]
-                    kept = near >= last - NEAR
-                    found, near = found[kept], near[kept]
-                    if chance(last, length) >= CERTAINTY:
-                        break
+            found = self.candidates(strings[query], vector / np.linalg.norm(vector), self.keys != keys[query], most)
             exact = cosines(self.vectors[found], vector)
             best = np.lexsort((self.keys[found], -exact))[:most]
             results.append((np.full(len(best), query), self.keys[found[best]], exact[best]))

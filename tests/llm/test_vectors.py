@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pingframe.llm import vectors as blocks
 from pingframe.llm.centroids import cluster_vectors
 from pingframe.llm.negatives import mine_negatives
-from pingframe.llm.neighbours import nearest_vectors
+from pingframe.llm.neighbours import BITS, CERTAINTY, NEAR, Forest, chance, cosines, nearest_vectors
 
 SCHEMA = "vec_id long, embedding array<float>, label int, query string, rank string, cluster string"
 
@@ -107,6 +107,45 @@ def test_neighbours_are_exact_in_score_and_mostly_found(spark, in_blocks):
     assert len(found) == 20 and hits >= 0.9 * 100
 
 
+def ascended(forest, key, vector, most):
+    """The nearest vectors by going up the trees one bit at a time."""
+    differing = (forest.strings(vector[None]) ^ forest.strings(forest.vectors)).min(axis=1)
+    near = forest.unit @ (vector / np.linalg.norm(vector))
+    for length in range(BITS, -1, -1):
+        found = np.flatnonzero((differing >> (BITS - length) == 0) & (forest.keys != key))
+        if len(found) >= most:
+            last = np.sort(near[found])[-most]
+            if chance(last, length) >= CERTAINTY:
+                found = found[near[found] >= last - NEAR]
+                break
+    exact = cosines(forest.vectors[found], vector)
+    best = np.lexsort((forest.keys[found], -exact))[:most]
+    return forest.keys[found[best]].tolist(), exact[best].tolist()
+
+
+@pytest.mark.parametrize("count", [1, 4, 900])
+def test_few_prefixes_of_a_query_are_looked_up(count):
+    """Whatever their number of bits, among scattered, close and repeated vectors."""
+    draw = np.random.default_rng(17)
+    scattered = draw.normal(size=(300, 16))
+    close = scattered[:1] + 0.05 * draw.normal(size=(300, 16))
+    vectors = np.concatenate([scattered, close, scattered[:150], np.repeat(close[:1], 150, axis=0)])[:count]
+    keys = np.concatenate([np.arange(600), np.arange(150), np.full(150, 700)])[:count]
+    looked = []
+
+    class Counted(Forest):
+        def sharing(self, strings, length):
+            looked.append(length)
+            return super().sharing(strings, length)
+
+    forest = Counted(keys, vectors)
+    asked = np.arange(0, count, 7)
+    query, found, score = forest.nearest(keys[asked], vectors[asked], 5)
+    assert 0 < len(looked) <= 7 * len(asked)
+    for i, row in enumerate(asked):
+        assert (found[query == i].tolist(), score[query == i].tolist()) == ascended(forest, keys[row], vectors[row], 5)
+
+
 def test_few_vectors_are_all_neighbours(spark):
     rows = [(k, [1.0, float(k)], None) for k in (0, 1, 2)] + [(4, [1.0, 2.0], None), (4, [1.0, 2.0], None)]
     found = nearest_vectors(table(spark, rows), lambda key: key == 0, components=2).collect()
